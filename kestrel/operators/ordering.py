@@ -40,3 +40,31 @@ def with_global_position(df: DataFrame, order: Sequence[str | Column], pos_col:
     return (tagged.join(F.broadcast(offsets), "__pid")
             .withColumn(pos_col, (F.col("__off") + F.col("__mid") - F.col("__first") + 1).cast("bigint"))
             .drop("__pid", "__mid", "__first", "__off"))
+
+
+def running_count(df: DataFrame, key: str, order: Sequence[str], out: str = "rc") -> DataFrame:
+    """1-based running count of each row within its key, in ``order``.
+
+    Rows are range-partitioned on (key, order), so a hot key is split over
+    several tasks; inside a task its rows are contiguous. Each (key, task)
+    segment is numbered locally and shifted by the sizes of the key's
+    earlier segments (a small table of segment sizes), so no task holds a
+    whole key.
+    """
+    ranged = (df.repartitionByRange(key, *order)
+              .sortWithinPartitions(key, *order)
+              .withColumn("__pid", F.spark_partition_id())
+              .withColumn("__mid", F.monotonically_increasing_id())
+              .checkpoint())
+    seg = ranged.groupBy(key, "__pid").agg(F.count("*").alias("__n"), F.min("__mid").alias("__first"))
+    w = Window.partitionBy(key).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    seg = seg.withColumn("__off", F.coalesce(F.sum("__n").over(w), F.lit(0)))
+    return (ranked_join(ranged, seg, key)
+            .withColumn(out, (F.col("__off") + F.col("__mid") - F.col("__first") + 1).cast("bigint"))
+            .drop("__pid", "__mid", "__first", "__off", "__n"))
+
+
+def ranked_join(rows: DataFrame, seg: DataFrame, key: str) -> DataFrame:
+    """Join rows to their (key, task) segment; null keys match each other."""
+    cond = rows[key].eqNullSafe(seg[key]) & (rows["__pid"] == seg["__pid"])
+    return rows.join(seg, cond, "inner").drop(seg[key]).drop(seg["__pid"])
