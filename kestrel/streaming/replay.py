@@ -15,15 +15,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def land_in_time_order(df: DataFrame, time_col: str, out: str, pieces: int = 4,
-                       align_seconds: int = 10, drop: Sequence[str] = ()) -> list[int]:
-    """Write ``df`` to ``out`` as ``pieces`` files split on aligned time bounds."""
+def time_pieces(df: DataFrame, time_col: str, pieces: int = 4, align_seconds: int = 10,
+                drop: Sequence[str] = ()) -> list[DataFrame]:
+    """Split ``df`` into ``pieces`` consecutive time ranges on aligned bounds."""
     unit = align_seconds * 1_000_000
     b = F.floor(F.unix_micros(time_col) / F.lit(unit)).cast("bigint")
     lo, hi = df.agg(F.min(b), F.max(b)).first()
     step = max(1, -(-(hi - lo + 1) // pieces))
     bounds = [lo + i * step for i in range(pieces)] + [hi + 1]
-    for i in range(pieces):
-        part = df.where((b >= bounds[i]) & (b < bounds[i + 1])).drop(*drop)
+    return [df.where((b >= bounds[i]) & (b < bounds[i + 1])).drop(*drop) for i in range(pieces)]
+
+
+def land(parts: Sequence[DataFrame], out: str) -> None:
+    """Append each piece to ``out`` as one file, in order."""
+    for part in parts:
         part.coalesce(1).write.mode("append").parquet(out)
-    return bounds
+
+
+def land_in_time_order(df: DataFrame, time_col: str, out: str, pieces: int = 4,
+                       align_seconds: int = 10, drop: Sequence[str] = ()) -> None:
+    """Write ``df`` to ``out`` as ``pieces`` files split on aligned time bounds."""
+    land(time_pieces(df, time_col, pieces, align_seconds, drop), out)
