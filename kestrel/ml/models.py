@@ -331,3 +331,12 @@ def frequent_itemsets(spark: SparkSession, folder: str, support: float = 0.5) ->
     baskets = details.groupBy("order_id").agg(F.collect_set("item_id").alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(baskets)
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"))
+
+
+def libsvm_roundtrip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the labelled points as LIBSVM text and read the folder back (10 features)."""
+    from kestrel.sources.text import read_libsvm, write_libsvm
+    out = out or run_folder(spark, "libsvm")
+    pts = load_points(spark, folder)
+    write_libsvm(pts, out, "label", "features")
+    return read_libsvm(spark, out, 10)

@@ -1,7 +1,9 @@
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 
 from kestrel.ml import models, stats
+from tests.conftest import rows_of
 
 
 def _points(spark, folder):
@@ -165,3 +167,10 @@ def test_frequent_itemsets_brute_force(spark, sf001):
     want = {k: v for k, v in counts.items() if v >= need}
     got = {tuple(r.items): r.freq for r in models.frequent_itemsets(spark, sf001, 0.05).collect()}
     assert {k: v for k, v in got.items() if len(k) <= 2} == want
+
+
+def test_libsvm_roundtrip_exact(spark, sf001):
+    got = rows_of(models.libsvm_roundtrip(spark, sf001))
+    pts = models.load_points(spark, sf001).select(
+        F.col("label").cast("double"), F.transform("features", lambda v: v + 0.0).alias("features"))
+    assert got == rows_of(pts)
