@@ -1,0 +1,65 @@
+"""Extension points for caller-supplied logic.
+
+Prefer column expressions (they stay in the JVM and in generated code). When
+logic must be Python, these run it over Arrow batches, never row by row.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def map_rows(df: DataFrame, out: str, fn: Callable[[pd.Series], pd.Series] | Column,
+             input_col: str | None = None, return_type: str = "string") -> DataFrame:
+    """Add column ``out`` computed per row: a Column as is, or a vectorised pandas function."""
+    if isinstance(fn, Column):
+        return df.withColumn(out, fn)
+    udf = F.pandas_udf(fn, return_type)
+    return df.withColumn(out, udf(F.col(input_col)))
+
+
+def flat_map_rows(df: DataFrame, out: str, fn: Callable[[pd.Series], pd.Series] | Column,
+                  input_col: str | None = None, element_type: str = "string") -> DataFrame:
+    """Zero or more output rows per input row: ``fn`` returns a list per row, which is exploded."""
+    if isinstance(fn, Column):
+        return df.withColumn(out, F.explode(fn))
+    udf = F.pandas_udf(fn, f"array<{element_type}>")
+    return df.withColumn(out, F.explode(udf(F.col(input_col))))
+
+
+def map_partitions(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
+                   schema: str) -> DataFrame:
+    """Iterator-to-iterator function over each partition's Arrow batches."""
+    return df.mapInPandas(fn, schema)
+
+
+def reduce_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
+                  schema: str) -> DataFrame:
+    """A caller's reduction per key over pandas frames.
+
+    Each group is handed to Python whole, so use it only where groups are
+    bounded; merges that built-in aggregates express should use ``groupBy.agg``.
+    """
+    return df.groupBy(*keys).applyInPandas(fn, schema)
+
+
+def foreach_partition(df: DataFrame, fn: Callable) -> None:
+    """Run a side effect once per partition (for example a batched write to a service)."""
+    df.foreachPartition(fn)
+
+
+def tag_partition(df: DataFrame, col: str = "partition") -> DataFrame:
+    """Pair each row with the index of the partition holding it."""
+    return df.withColumn(col, F.spark_partition_id())
+
+
+def repartition_by(df: DataFrame, n: int | None = None, keys: Sequence[str] = ()) -> DataFrame:
+    """Redistribute rows evenly (no keys) or by key hash; contents do not change."""
+    cols = [F.col(k) for k in keys]
+    if n is None:
+        return df.repartition(*cols) if cols else df
+    return df.repartition(n, *cols)
