@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators.ordering import with_global_position
 from kestrel.plans import ratings as R
-from kestrel.session import run_folder
+from kestrel.session import cut_lineage, run_folder
 from kestrel.sources.tables import bounded_broadcast, read_table
 
 GRID_RANKS = (8, 12)
@@ -43,8 +43,8 @@ class Indexed:
 
 
 def index_ratings(clean_df: DataFrame) -> Indexed:
-    users = dense_index(clean_df, "user_id", "u").checkpoint()
-    films = dense_index(clean_df, "movie_id", "i").checkpoint()
+    users = cut_lineage(dense_index(clean_df, "user_id", "u"))
+    films = cut_lineage(dense_index(clean_df, "movie_id", "i"))
     rated = (clean_df.join(users, "user_id").join(bounded_broadcast(films), "movie_id"))
     return Indexed(rated, users, films)
 
@@ -154,7 +154,7 @@ def movie_recommend(spark: SparkSession, folder: str, target: int | None = None,
     validation error and the baseline comparison.
     """
     out = out or run_folder(spark, "movie_recommend")
-    clean_df = R.ratings_clean(spark, folder, quarantine=f"{out}/quarantine").checkpoint()
+    clean_df = cut_lineage(R.ratings_clean(spark, folder, quarantine=f"{out}/quarantine"))
     R.ratings_summary(spark, folder).write.mode("overwrite").parquet(f"{out}/summary")
     split_df = R.split_modulo_of(clean_df)
     rows, model, idx = grid_search(split_df)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from kestrel.ml import stats
 from kestrel.plans import sales
-from kestrel.session import run_folder
+from kestrel.session import cut_lineage, run_folder
 from kestrel.sources.tables import read_table
 
 SEED = 11
@@ -223,7 +223,7 @@ def logistic_regression(spark: SparkSession, folder: str, max_iter: int = 50,
     scored = pts.where(~is_train).select(
         "point_id", "label", prob.alias("probability"),
         F.when(prob > 0.5, 1).otherwise(0).cast("int").alias("prediction"))
-    scored = scored.checkpoint()
+    scored = cut_lineage(scored)
     acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a")).first().a
     case = new_case or [1.0] * len(w)
     p_new = 1.0 / (1.0 + math.exp(-float(np.dot(w, case))))

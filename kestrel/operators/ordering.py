@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from kestrel.session import cut_lineage
 
 
 def sort_global(df: DataFrame, cols: Sequence[str | Column], ascending: bool = True) -> DataFrame:
@@ -31,8 +32,8 @@ def with_global_position(df: DataFrame, order: Sequence[str | Column], pos_col:
     sorted_df = df.orderBy(*order)
     tagged = (sorted_df
               .withColumn("__pid", F.spark_partition_id())
-              .withColumn("__mid", F.monotonically_increasing_id())
-              .checkpoint())
+              .withColumn("__mid", F.monotonically_increasing_id()))
+    tagged = cut_lineage(tagged)
     counts = tagged.groupBy("__pid").agg(F.count("*").alias("__n"), F.min("__mid").alias("__first"))
     w = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__pid", "__first",
@@ -54,8 +55,8 @@ def running_count(df: DataFrame, key: str, order: Sequence[str], out: str = "rc"
     ranged = (df.repartitionByRange(key, *order)
               .sortWithinPartitions(key, *order)
               .withColumn("__pid", F.spark_partition_id())
-              .withColumn("__mid", F.monotonically_increasing_id())
-              .checkpoint())
+              .withColumn("__mid", F.monotonically_increasing_id()))
+    ranged = cut_lineage(ranged)
     seg = ranged.groupBy(key, "__pid").agg(F.count("*").alias("__n"), F.min("__mid").alias("__first"))
     w = Window.partitionBy(key).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     seg = seg.withColumn("__off", F.coalesce(F.sum("__n").over(w), F.lit(0)))

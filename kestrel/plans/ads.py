@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.relational import join_salted, top_k
-from kestrel.session import run_folder
+from kestrel.session import cut_lineage, run_folder
 from kestrel.sources.tables import bounded_broadcast, read_table
 
 BATCH_SECONDS = 10
@@ -190,8 +190,8 @@ def ad_blacklist_update(spark: SparkSession, folder: str, threshold: int = BAN_T
     """
     blacklist = load_blacklist(spark, folder)
     daily = ad_user_daily_clicks(spark, folder)
-    new = (daily.where(F.col("n") > threshold).select("user_id").distinct()
-           .join(banned_users(blacklist), "user_id", "left_anti")).checkpoint()
+    new = cut_lineage(daily.where(F.col("n") > threshold).select("user_id").distinct()
+                      .join(banned_users(blacklist), "user_id", "left_anti"))
     out = out or run_folder(spark, "ban_list")
     (new.select("user_id", F.current_timestamp().alias("listed_at"),
                 F.lit("click threshold").alias("reason"))
@@ -211,12 +211,14 @@ def ad_region_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def ban_feedback(clicks: DataFrame, blacklist: DataFrame, threshold: int = BAN_THRESHOLD,
                  batch_seconds: int = BATCH_SECONDS,
-                 prior_daily: DataFrame | None = None) -> dict[str, DataFrame]:
+                 prior_daily: DataFrame | None = None, reuse=None) -> dict[str, DataFrame]:
     """The whole ban loop over arrival batches, as one plan.
 
     ``clicks`` must have a known user. ``prior_daily`` (day, user_id, ad_id, n)
     holds daily counts accumulated before these clicks (used when the loop
-    runs batch by batch on a stream). Returns:
+    runs batch by batch on a stream). ``reuse`` may materialise an
+    intermediate that several outputs read (for example ``cut_lineage``).
+    Returns:
 
     * ``passing`` - clicks that pass the ban filter, with ``__batch``,
     * ``daily_delta`` - per (day, user_id, ad_id) the new counts from these clicks,
@@ -226,6 +228,7 @@ def ban_feedback(clicks: DataFrame, blacklist: DataFrame, threshold: int = BAN_T
     per-batch counts; those are pre-aggregated, so even the hottest user has
     one row per batch and key.
     """
+    reuse = reuse or (lambda df: df)
     c = (drop_banned(clicks, blacklist)
          .withColumn("__batch", arrival_batch("arrived", batch_seconds)))
     singles = (c.groupBy("__batch", *CLICK_FIELDS).agg(F.count("*").alias("__k"))
@@ -236,11 +239,12 @@ def ban_feedback(clicks: DataFrame, blacklist: DataFrame, threshold: int = BAN_T
                        ["day", "user_id", "ad_id"], "left")
     else:
         per = per.withColumn("__prior", F.lit(0).cast("bigint"))
+    per = reuse(per)
     w = (Window.partitionBy("user_id", "day", "ad_id").orderBy("__batch")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     cum = per.withColumn("__cum", F.coalesce(F.col("__prior"), F.lit(0)) + F.sum("m").over(w))
-    bans = (cum.where(F.col("__cum") > threshold)
-            .groupBy("user_id").agg(F.min("__batch").alias("ban_batch")))
+    bans = reuse(cum.where(F.col("__cum") > threshold)
+                 .groupBy("user_id").agg(F.min("__batch").alias("ban_batch")))
     kept = (per.join(bans, "user_id", "left")
             .where(F.col("ban_batch").isNull() | (F.col("__batch") <= F.col("ban_batch"))))
     daily_delta = kept.groupBy("day", "user_id", "ad_id").agg(F.sum("m").alias("n"))

@@ -19,7 +19,7 @@ from kestrel.functions.logs import (ANONYMOUS_USERS, access_fields, record_field
 from kestrel.functions.text import (field, fields, is_integer_text, split_keep_empty,
                                     strip_brackets, tokens_space_tab, words)
 from kestrel.operators.ordering import with_global_position
-from kestrel.session import run_folder
+from kestrel.session import cut_lineage, run_folder
 from kestrel.sources.sinks import lines_sink, text_sink
 from kestrel.sources.tables import bounded_broadcast, read_table
 
@@ -48,7 +48,7 @@ def traffic_rollup(spark: SparkSession, folder: str, out: str | None = None) ->
     compute it twice.
     """
     result = traffic_rollup_of(feed_lines(spark, folder, "traffic"))
-    result = result.checkpoint()
+    result = cut_lineage(result)
     text_sink(result, out or run_folder(spark, "traffic_rollup"), ["phone", "up", "down", "total"])
     return result
 
@@ -201,7 +201,7 @@ def log_line_validation(spark: SparkSession, folder: str, out: str | None = None
     The check is computed once (checkpointed) and reused by the writes and
     the returned flags.
     """
-    checked = validate_lines(feed_lines(spark, folder)).checkpoint()
+    checked = cut_lineage(validate_lines(feed_lines(spark, folder)))
     out = out or run_folder(spark, "log_line_validation")
     for feed in FEEDS:
         typed_feed(checked, feed).write.mode("overwrite").parquet(f"{out}/{feed}")

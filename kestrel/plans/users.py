@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.relational import cogroup
-from kestrel.session import run_folder
+from kestrel.session import cut_lineage, run_folder
 from kestrel.sources.catalog import save_as_table, unique_name
 from kestrel.sources.sinks import json_sink
 from kestrel.sources.tables import bounded_broadcast, read_table
@@ -61,7 +61,7 @@ def member_view_report(spark: SparkSession, folder: str, members_table: str | No
         FROM `{members_table}` m JOIN `{view}` v ON m.user_id = v.user_id
         GROUP BY m.user_id, m.name
         ORDER BY views DESC, m.user_id ASC""")
-    report = report.checkpoint()
+    report = cut_lineage(report)
     json_sink(report, out or run_folder(spark, "member_view_report"))
     return report
 

@@ -62,20 +62,21 @@ def _is_local(spark: SparkSession) -> bool:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir``. Only a local session without one gets
-    a fresh temporary folder; a cluster session must name shared storage.
+    Taken from ``spark.checkpoint.dir`` (or a checkpoint folder already set
+    on the context). Only a local session without either gets a fresh
+    temporary folder; a cluster session must name shared storage.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; name a folder on shared storage")
         root = tempfile.mkdtemp(prefix="kestrel-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 
@@ -88,3 +89,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
     elif path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the checkpoint folder and return it with a short lineage.
+
+    Used where a result feeds several writes or a later stage re-reads it:
+    it is computed once, and a lost executor does not force a recomputation
+    from the sources.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators.relational import join_on
 from kestrel.plans import ads as A
-from kestrel.session import run_folder
+from kestrel.session import cut_lineage, run_folder
 from kestrel.sources.sinks import latest_per_key
 from kestrel.sources.tables import read_table
 from kestrel.streaming.replay import land, time_pieces
@@ -73,23 +73,22 @@ class AdClickJob:
         earlier = self.bans(before=batch_id)
         if earlier is not None:
             banned = banned.unionByName(earlier.select("user_id"))
+        banned = cut_lineage(banned.distinct())
         prior_daily = self.state("daily", DAILY_KEYS, before=batch_id)
-        out = A.ban_feedback(clicks, banned, self.threshold, prior_daily=prior_daily)
-        new_bans = out["bans"].checkpoint()
-        passing = (clicks.join(F.broadcast(new_bans), "user_id", "left")
-                   .withColumn("__batch", A.arrival_batch("arrived"))
-                   .where(F.col("ban_batch").isNull() | (F.col("__batch") <= F.col("ban_batch"))))
-        passing = A.drop_banned(passing, banned)
+        out = A.ban_feedback(clicks, banned, self.threshold, prior_daily=prior_daily,
+                             reuse=cut_lineage)
         self.job.write(_plus_prior(out["daily_delta"], prior_daily, DAILY_KEYS), "daily", batch_id)
+        per_interval = cut_lineage(out["passing"].groupBy("__batch", *REGION_KEYS)
+                                   .agg(F.count("*").alias("n")))
         prior_region = self.state("regional", REGION_KEYS, before=batch_id)
-        self.job.write(_plus_prior(A.region_totals_of(passing), prior_region, REGION_KEYS),
-                       "regional", batch_id)
-        per_interval = (passing.groupBy("__batch", *REGION_KEYS).agg(F.count("*").alias("n"))
-                        .select(A.batch_start(F.col("__batch")).alias("batch_start"), *REGION_KEYS, "n",
-                                F.current_timestamp().alias("inserted_at")))
-        self.job.write(per_interval, "regional_batches", batch_id)
-        self.job.write(new_bans.select("user_id", "ban_batch",
-                                       A.batch_start(F.col("ban_batch") + 1).alias("listed_at")),
+        region_delta = per_interval.groupBy(*REGION_KEYS).agg(F.sum("n").alias("n"))
+        self.job.write(_plus_prior(region_delta, prior_region, REGION_KEYS), "regional", batch_id)
+        self.job.write(per_interval.select(A.batch_start(F.col("__batch")).alias("batch_start"),
+                                           *REGION_KEYS, "n",
+                                           F.current_timestamp().alias("inserted_at")),
+                       "regional_batches", batch_id)
+        self.job.write(out["bans"].select("user_id", "ban_batch",
+                                          A.batch_start(F.col("ban_batch") + 1).alias("listed_at")),
                        "bans", batch_id)
         clicks.unpersist()
 

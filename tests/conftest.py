@@ -30,8 +30,8 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true")
                .getOrCreate())
     prepare(session)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="kestrel-test-"))
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kestrel-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -1,5 +1,7 @@
 """The ad-click stream job against its batch plan and its SQL, with replays and restarts."""
 
+import os
+
 import pytest
 
 from kestrel.plans import ads
@@ -40,9 +42,10 @@ def test_replayed_batch_changes_nothing(spark, landed, tmp_path):
     job = stream_ads.AdClickJob(spark, landed, 3, str(tmp_path / "job"))
     job.run(max_files_per_trigger=1)
     before = (rows_of(job.daily()), rows_of(job.regional()), rows_of(job.bans().drop("listed_at")))
-    last = spark.read.parquet(f"{landed}/adclick_log.parquet")
-    files = sorted(last.inputFiles())
-    batch = spark.read.parquet(files[-1])
+    folder = f"{landed}/adclick_log.parquet"
+    files = [os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".parquet")]
+    newest = max(files, key=os.path.getmtime)
+    batch = spark.read.parquet(newest)
     n = job.job.read("daily").agg({"batch_id": "max"}).first()[0]
     job.process(batch, n)
     job.process(batch, n)
