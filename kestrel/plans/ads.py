@@ -359,3 +359,19 @@ FROM b LEFT JOIN bans ON b.user_id = bans.user_id
 WHERE bans.ban_batch IS NULL OR b.batch <= bans.ban_batch
 GROUP BY b.day, b.ad_id, b.province, b.city
 """
+
+
+def click_group_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per user (null as one user) with the number of users on every row."""
+    from kestrel.operators.aggregates import group_size_profile
+    return group_size_profile(load_clicks(spark, folder), "user_id")
+
+
+CLICK_GROUP_SIZES_SQL = """
+WITH s AS (SELECT user_id, count(*) AS size FROM adclick_log GROUP BY user_id)
+SELECT user_id, size, (SELECT count(*) FROM s) AS groups FROM s
+"""
+
+AD_CLICK_STREAM_BANS_SQL = AD_CLICK_STREAM_SQL.split("SELECT per.day")[0] + """
+SELECT user_id, make_timestamp(CAST((ban_batch + 1) * 10000000 AS BIGINT)) AS banned_from FROM bans
+"""

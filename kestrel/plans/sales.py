@@ -42,9 +42,11 @@ def clean_lines_with_orders(orders: DataFrame, details: DataFrame) -> DataFrame:
     """Deduplicated lines joined to deduplicated headers on order_id.
 
     Both sides are hash-partitioned on order_id once; deduplication and the
-    join reuse that partitioning.
+    join reuse that partitioning. Header rows equal in order_id are copies,
+    so headers are deduplicated on order_id alone and unused header columns
+    are never read.
     """
-    o = distinct_on_key_partitions(orders, "order_id")
+    o = orders.repartition("order_id").dropDuplicates(["order_id"])
     d = distinct_on_key_partitions(details, "order_id")
     return d.join(o, "order_id", "inner")
 

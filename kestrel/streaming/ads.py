@@ -171,3 +171,22 @@ def ad_stream_restart(spark: SparkSession, folder: str, threshold: int = A.BAN_T
     resumed = AdClickJob(spark, landing, threshold, f"{root}/job")
     resumed.run(max_files_per_trigger=1)
     return resumed.daily()
+
+
+def ad_click_stream_regional(spark: SparkSession, folder: str, threshold: int = A.BAN_THRESHOLD,
+                             max_files_per_trigger: int | None = None, root: str | None = None) -> DataFrame:
+    """Final regional totals of the ad-click job: bans applied over time, no burst filter."""
+    job = AdClickJob(spark, folder, threshold, root)
+    job.run(max_files_per_trigger=max_files_per_trigger)
+    return job.regional()
+
+
+def ad_click_stream_bans(spark: SparkSession, folder: str, threshold: int = A.BAN_THRESHOLD,
+                         max_files_per_trigger: int | None = None, root: str | None = None) -> DataFrame:
+    """Users banned by the ad-click job, with the start of the first arrival batch they are banned from."""
+    job = AdClickJob(spark, folder, threshold, root)
+    job.run(max_files_per_trigger=max_files_per_trigger)
+    bans = job.bans()
+    if bans is None:
+        return spark.createDataFrame([], "user_id bigint, banned_from timestamp")
+    return bans.select("user_id", F.col("listed_at").alias("banned_from"))

@@ -211,6 +211,15 @@ def dropped_total(spark: SparkSession, root: str) -> int:
     return 0 if d is None else int(d.agg(F.coalesce(F.sum("dropped"), F.lit(0))).first()[0])
 
 
+def stream_blocklist_dropped(spark: SparkSession, folder: str, blocklist: Sequence[str] = BLOCKLIST,
+                             max_files_per_trigger: int | None = None, root: str | None = None) -> DataFrame:
+    """The running total of blocked message occurrences after the stream has caught up."""
+    from kestrel.session import run_folder
+    root = root or run_folder(spark, "stream_blocklist_dropped")
+    stream_blocklist_count(spark, folder, blocklist, max_files_per_trigger, root)
+    return spark.createDataFrame([(dropped_total(spark, root),)], "dropped bigint")
+
+
 def stream_batch_sql(spark: SparkSession, folder: str,
                      sql: str = "SELECT feed, count(*) AS lines FROM batch GROUP BY feed",
                      fn: Callable[[DataFrame], DataFrame] | None = None, view: str = "batch",
@@ -566,3 +575,9 @@ SELECT window_start, window_end, CAST(r AS INTEGER) AS rank, query, searches FRO
     SELECT window_start, window_end, query, count(*) AS searches FROM {_SRCH} GROUP BY ALL))
 WHERE r <= 3
 """
+
+STREAM_BLOCKLIST_DROPPED_SQL = """
+SELECT count(*) AS dropped FROM log_lines
+WHERE feed = 'message' AND line IN ('cheap', 'flight', 'weather')
+"""
+

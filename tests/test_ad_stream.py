@@ -57,3 +57,15 @@ def test_restart_resumes(spark, sf001, tmp_path):
     resumed = stream_ads.ad_stream_restart(spark, sf001, threshold=3, root=str(tmp_path / "r"))
     want = ads.ad_click_stream_batch(spark, sf001, 3)["daily"]
     assert rows_of(resumed) == rows_of(want)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_regional_and_bans_match_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    assert rows_of(stream_ads.ad_click_stream_regional(spark, path)) == sql_rows(
+        path, ads.AD_CLICK_STREAM_REGIONAL_SQL)
+    assert rows_of(stream_ads.ad_click_stream_bans(spark, path)) == sql_rows(path, ads.AD_CLICK_STREAM_BANS_SQL)
+
+
+def test_group_sizes(spark, sf001):
+    assert rows_of(ads.click_group_sizes(spark, sf001)) == sql_rows(sf001, ads.CLICK_GROUP_SIZES_SQL)

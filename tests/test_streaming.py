@@ -85,3 +85,7 @@ def test_blocklist_dropped_total_survives_restart(spark, sf001, landed, tmp_path
     lines = spark.read.parquet(f"{sf001}/log_lines.parquet")
     want = lines.where((F.col("feed") == "message") & F.col("line").isin(*jobs.BLOCKLIST)).count()
     assert first == want
+
+
+def test_blocklist_dropped(spark, sf001):
+    assert rows_of(jobs.stream_blocklist_dropped(spark, sf001)) == sql_rows(sf001, jobs.STREAM_BLOCKLIST_DROPPED_SQL)
