@@ -102,15 +102,26 @@ def factor_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, GRID_SCHEMA)
 
 
+def factor_recommend_of(clean_df: DataFrame, rank: int = 2, reg: float = 0.01, iterations: int = 5):
+    """Fit the small model on all clean ratings; per user the best-scored film.
+
+    Returns (result, model, indexed ids). ``recommendForAllUsers`` scores
+    blocks of users against blocks of films and keeps a top-1 per user, so
+    no table of all pairs is built.
+    """
+    idx = index_ratings(clean_df)
+    model = als(rank, reg, iterations).fit(idx.ratings)
+    top = model.recommendForAllUsers(1).select("u", F.col("recommendations")[0].alias("r"))
+    result = (top.join(idx.users, "u")
+              .join(bounded_broadcast(idx.films), F.col("r.i") == F.col("i"))
+              .select("user_id", "movie_id", F.col("r.rating").cast("double").alias("score")))
+    return result, model, idx
+
+
 def factor_recommend(spark: SparkSession, folder: str, rank: int = 2, reg: float = 0.01,
                      iterations: int = 5) -> DataFrame:
     """Per user, the film with the highest predicted score, rated films included."""
-    idx = index_ratings(R.clean(spark, folder))
-    model = als(rank, reg, iterations).fit(idx.ratings)
-    top = model.recommendForAllUsers(1).select("u", F.col("recommendations")[0].alias("r"))
-    return (top.join(idx.users, "u")
-            .join(bounded_broadcast(idx.films), F.col("r.i") == F.col("i"))
-            .select("user_id", "movie_id", F.col("r.rating").cast("double").alias("score")))
+    return factor_recommend_of(R.clean(spark, folder), rank, reg, iterations)[0]
 
 
 def recommend_unseen_of(model: ALSModel, idx: Indexed, clean_df: DataFrame, titles: DataFrame,

@@ -299,3 +299,24 @@ WITH t AS (SELECT CAST(coalesce(sum(len(list_filter(regexp_split_to_array(line,
            FROM log_lines)
 SELECT n AS before, n AS after, true AS agree FROM t
 """
+
+LOG_LINE_VALIDATION_SQL = r"""
+WITH t AS (
+  SELECT line_id, feed, line,
+         string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS tr,
+         string_split(line, chr(9)) AS se,
+         string_split(line, ',') AS rc
+  FROM log_lines)
+SELECT line_id, feed, coalesce(CASE feed
+  WHEN 'access' THEN regexp_matches(line, '^([0-9.]+) (\S+) (\S+) \[(.*?) ([+-][0-9]{4})\] "(.*?)" ([0-9]{3}) ([0-9]+|-) "(.*?)" "(.*?)"')
+  WHEN 'traffic' THEN len(tr) >= 6 AND regexp_matches(tr[1], '^-?[0-9]+$')
+                      AND regexp_matches(tr[len(tr) - 2], '^-?[0-9]+$') AND regexp_matches(tr[len(tr) - 1], '^-?[0-9]+$')
+  WHEN 'search' THEN len(se) = 5 AND starts_with(se[3], '[') AND ends_with(se[3], ']')
+                     AND regexp_matches(se[4], '^-?[0-9]+ -?[0-9]+$')
+  WHEN 'record' THEN len(rc) = 4 AND rc[1] IN ('D', 'H', 'T') AND regexp_matches(rc[2], '^-?[0-9]+$')
+                     AND regexp_matches(rc[4], '^-?[0-9]+$') AND regexp_matches(rc[3], '^[0-9]{8}$')
+                     AND strftime(try_strptime(rc[3], '%Y%m%d'), '%Y%m%d') = rc[3]
+  WHEN 'message' THEN true
+  ELSE false END, false) AS ok
+FROM t
+"""

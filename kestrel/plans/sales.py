@@ -275,3 +275,20 @@ WHERE NOT EXISTS (SELECT 1 FROM stock_details d WHERE d.order_id = o.order_id)
 """
 
 SALES_CATALOG_LOAD_SQL = "SELECT * FROM stock_orders"
+
+ITEM_TOP_AMOUNTS_SQL = """
+SELECT item_id,
+       list_resize(coalesce(list_sort(list(item_amount) FILTER (WHERE item_amount IS NOT NULL), 'DESC'),
+                            []::DOUBLE[]), 5) AS top5
+FROM stock_details GROUP BY item_id
+"""
+
+ORDER_LINES_COGROUP_SQL = """
+WITH k AS (SELECT order_id FROM stock_orders UNION SELECT order_id FROM stock_details),
+     l AS (SELECT order_id, list_sort(list(order_location), 'ASC', 'NULLS FIRST') AS locations
+           FROM stock_orders GROUP BY order_id),
+     i AS (SELECT order_id, list_sort(list(item_id), 'ASC', 'NULLS FIRST') AS items
+           FROM stock_details GROUP BY order_id)
+SELECT k.order_id, coalesce(l.locations, []::VARCHAR[]) AS locations, coalesce(i.items, []::BIGINT[]) AS items
+FROM k LEFT JOIN l ON k.order_id = l.order_id LEFT JOIN i ON k.order_id = i.order_id
+"""

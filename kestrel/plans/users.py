@@ -97,3 +97,16 @@ SELECT m.user_id, m.name, count(*) AS views
 FROM site_members m JOIN page_views v ON m.user_id = v.user_id
 GROUP BY m.user_id, m.name
 """
+
+USER_ACTIVITY_COGROUP_SQL = """
+WITH k AS (SELECT user_id FROM page_views WHERE user_id IS NOT NULL
+           UNION SELECT user_id FROM forum_log WHERE user_id IS NOT NULL
+           UNION SELECT user_id FROM site_members WHERE user_id IS NOT NULL),
+     v AS (SELECT user_id, list_sort(list(view_id), 'ASC', 'NULLS FIRST') AS views FROM page_views GROUP BY user_id),
+     f AS (SELECT user_id, list_sort(list(msg_offset), 'ASC', 'NULLS FIRST') AS messages FROM forum_log GROUP BY user_id),
+     m AS (SELECT user_id, list_sort(list(name), 'ASC', 'NULLS FIRST') AS names FROM site_members GROUP BY user_id)
+SELECT k.user_id, coalesce(v.views, []::BIGINT[]) AS views, coalesce(f.messages, []::BIGINT[]) AS messages,
+       coalesce(m.names, []::VARCHAR[]) AS names
+FROM k LEFT JOIN v ON k.user_id = v.user_id LEFT JOIN f ON k.user_id = f.user_id
+LEFT JOIN m ON k.user_id = m.user_id
+"""

@@ -24,6 +24,7 @@ CASES = [
     (users.users_in_both, users.USERS_IN_BOTH_SQL),
     (users.page_views_with_members, users.PAGE_VIEWS_WITH_MEMBERS_SQL),
     (users.member_view_report, users.MEMBER_VIEW_REPORT_SQL),
+    (users.user_activity_cogroup, users.USER_ACTIVITY_COGROUP_SQL),
 ]
 
 

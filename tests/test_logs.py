@@ -14,6 +14,7 @@ CASES = [
     ("message_words_not_searched", logs.MESSAGE_WORDS_NOT_SEARCHED_SQL),
     ("record_secondary_sort", logs.RECORD_SECONDARY_SORT_SQL),
     ("text_roundtrip_audit", logs.TEXT_ROUNDTRIP_AUDIT_SQL),
+    ("log_line_validation", logs.LOG_LINE_VALIDATION_SQL),
 ]
 
 

@@ -136,10 +136,23 @@ def test_chi2_sf_known_values():
     assert abs(stats.chi2_sf(2.0, 2) - np.exp(-1.0)) < 1e-12
 
 
-def test_chi_square_select_shape(spark, sf001):
-    rows = models.chi_square_select(spark, sf001).collect()
-    assert len(rows) == 1000 or len(rows) > 0
-    assert all(len(r.selected) == 2 for r in rows)
+def test_chi_square_matches_brute_force(spark, sf001):
+    import pandas as pd
+    ids, X, y, _ = _points(spark, sf001)
+    want = {}
+    for j in range(X.shape[1]):
+        table = pd.crosstab(X[:, j] / 2, y).to_numpy().astype(float)
+        e = table.sum(axis=1, keepdims=True) * table.sum(axis=0, keepdims=True) / table.sum()
+        want[j] = (((table - e) ** 2) / e).sum()
+    scores = models.chi_square_scores(models.load_points(spark, sf001))
+    for j, stat, dof, p in scores:
+        assert np.isclose(stat, want[j], rtol=1e-9)
+        assert dof == (len(np.unique(X[:, j] / 2)) - 1) * (len(np.unique(y)) - 1)
+        assert 0.0 <= p <= 1.0
+    chosen = sorted(j for j, _, _, _ in sorted(scores, key=lambda s: (s[3], s[0]))[:2])
+    rows = {r.point_id: r.selected for r in models.chi_square_select(spark, sf001).collect()}
+    for pid, x in zip(ids, X):
+        assert np.allclose(rows[pid], x[chosen] / 2)
 
 
 def test_split_random_repeatable(spark, sf001):

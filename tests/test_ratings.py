@@ -47,8 +47,29 @@ def test_recommend_unseen_laws(spark, sf001):
     assert not rated & {r.movie_id for r in recs}
 
 
-def test_factor_recommend_is_argmax(spark, sf0001):
-    got = {r.user_id: (r.movie_id, r.score) for r in factors.factor_recommend(spark, sf0001).collect()}
-    clean = ratings.clean(spark, sf0001)
+def test_factor_recommend_is_argmax(spark, sf001):
+    clean = ratings.clean(spark, sf001)
+    result, model, idx = factors.factor_recommend_of(clean)
+    got = {r.user_id: (r.movie_id, r.score) for r in result.collect()}
     assert set(got) == {r.user_id for r in clean.select("user_id").distinct().collect()}
-    assert all(np.isfinite(s) for _, s in got.values())
+    users = {r.u: r.user_id for r in idx.users.collect()}
+    films = {r.i: r.movie_id for r in idx.films.collect()}
+    uf = {users[r.id]: np.array(r.features) for r in model.userFactors.collect()}
+    items = [(films[r.id], np.array(r.features)) for r in model.itemFactors.collect()]
+    for user, (movie, score) in got.items():
+        best = max(float(uf[user] @ v) for _, v in items)
+        assert score >= best - 1e-4 * max(1.0, abs(best))
+        assert movie in films.values()
+
+
+def test_movie_recommend_laws_and_reports(spark, sf001, tmp_path):
+    out = str(tmp_path / "reports")
+    recs = factors.movie_recommend(spark, sf001, out=out).collect()
+    assert [r.rank for r in recs] == list(range(1, 11))
+    assert [r.score for r in recs] == sorted((r.score for r in recs), reverse=True)
+    for part in ("quarantine", "summary", "grid", "baseline"):
+        assert spark.read.parquet(f"{out}/{part}") is not None
+    grid = spark.read.parquet(f"{out}/grid").collect()
+    best = [g for g in grid if g.best][0]
+    base = spark.read.parquet(f"{out}/baseline").first()
+    assert abs(base.gain_pct - (base.baseline_rmse - best.test_rmse) / base.baseline_rmse * 100) < 1e-9

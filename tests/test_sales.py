@@ -14,6 +14,8 @@ CASES = [
     ("order_items_collect", sales.ORDER_ITEMS_COLLECT_SQL),
     ("orders_without_lines", sales.ORDERS_WITHOUT_LINES_SQL),
     ("sales_catalog_load", sales.SALES_CATALOG_LOAD_SQL),
+    ("item_top_amounts", sales.ITEM_TOP_AMOUNTS_SQL),
+    ("order_lines_cogroup", sales.ORDER_LINES_COGROUP_SQL),
 ]
 
 
