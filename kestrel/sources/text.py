@@ -62,3 +62,32 @@ def read_ratings(spark: SparkSession, path: str, sep: str = "::") -> DataFrame:
     """Ratings 'user::item::rating::timestamp' with typed columns."""
     schema = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
     return delimited_scan(spark, path, schema, sep)
+
+
+def read_titles(spark: SparkSession, path: str, sep: str = "::") -> DataFrame:
+    """Film titles 'item::title'; the title keeps any later separators."""
+    import re
+    parts = F.split(F.col("value"), re.escape(sep), 2)
+    return spark.read.text(path).select(parts[0].try_cast("bigint").alias("movie_id"),
+                                        parts[1].alias("title"))
+
+
+def inline_table(spark: SparkSession, rows, schema: StructType | str, slices: int | None = None) -> DataFrame:
+    """Distribute a small local list of rows, optionally over ``slices`` partitions."""
+    df = spark.createDataFrame(list(rows), schema)
+    return df.repartition(slices) if slices else df
+
+
+def records_to_table(spark: SparkSession, records) -> DataFrame:
+    """A table from dataclass instances or named tuples; columns keep the declared order."""
+    import dataclasses
+    from pyspark.sql import Row
+    rows = []
+    for rec in records:
+        if dataclasses.is_dataclass(rec):
+            rows.append(Row(**dataclasses.asdict(rec)))
+        elif hasattr(rec, "_asdict"):
+            rows.append(Row(**rec._asdict()))
+        else:
+            rows.append(rec)
+    return spark.createDataFrame(rows)

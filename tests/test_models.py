@@ -187,3 +187,16 @@ def test_libsvm_roundtrip_exact(spark, sf001):
     pts = models.load_points(spark, sf001).select(
         F.col("label").cast("double"), F.transform("features", lambda v: v + 0.0).alias("features"))
     assert got == rows_of(pts)
+
+
+def test_svd_left_factor(spark, sf001, tmp_path):
+    ids, X, _, _ = _points(spark, sf001)
+    out = str(tmp_path / "u")
+    rows = sorted(models.svd(spark, sf001, out=out).collect(), key=lambda r: r.idx)
+    U, s, Vt = np.linalg.svd(X, full_matrices=False)
+    u = {r.point_id: (r.u1, r.u2) for r in spark.read.parquet(out).collect()}
+    for i, r in enumerate(rows):
+        v = np.array(r.v)
+        assert np.isclose(abs(v @ Vt[i]), 1.0, atol=1e-8)
+        col = np.array([u[p][i] for p in ids])
+        assert np.isclose(abs(col @ U[:, i]), 1.0, atol=1e-6)

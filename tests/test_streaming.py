@@ -89,3 +89,10 @@ def test_blocklist_dropped_total_survives_restart(spark, sf001, landed, tmp_path
 
 def test_blocklist_dropped(spark, sf001):
     assert rows_of(jobs.stream_blocklist_dropped(spark, sf001)) == sql_rows(sf001, jobs.STREAM_BLOCKLIST_DROPPED_SQL)
+
+
+def test_stream_batch_sql_and_function(spark, sf001):
+    got = jobs.stream_batch_sql(spark, sf001).drop("batch_id")
+    assert rows_of(got) == sql_rows(sf001, "SELECT feed, count(*) AS lines FROM log_lines GROUP BY feed")
+    fn = jobs.stream_batch_sql(spark, sf001, fn=lambda b: b.where(F.col("feed") == "record").select("line_id"))
+    assert fn.count() == sql_rows(sf001, "SELECT count(*) FROM log_lines WHERE feed = 'record'")[0][0]
