@@ -13,9 +13,9 @@ Clicks are read as a stream in arrival order. Per micro-batch the job
 All writes go to the micro-batch's own ``batch_id`` partition and all reads
 of earlier state exclude it, so replaying a batch (after a crash, even one
 in the middle of its writes) leaves every table as it was. Offsets live in
-the checkpoint, so a stopped job resumes with the next batch. A micro-batch
-must hold whole arrival intervals (files cut on 10-second arrival bounds, as
-``kestrel.streaming.replay`` lands them).
+the checkpoint, so a stopped job resumes with the next batch. Micro-batch
+boundaries need not follow arrival intervals: the newest interval of each
+micro-batch is held back and finished with the next one.
 
 The changelog tables are merge-on-read: the current value of a key is its
 row from the latest batch; ``compact`` writes a plain snapshot.
@@ -67,6 +67,42 @@ class AdClickJob:
 
     # one micro-batch --------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Handle one micro-batch: complete arrival intervals now, the last one later.
+
+        The newest arrival interval of the micro-batch may continue in the
+        next one, so its rows are held in ``pending`` and processed with the
+        next micro-batch (or by ``flush`` when a finite replay ends).
+        """
+        spark = batch.sparkSession
+        rows = batch.select(*A.CLICK_COLUMNS)
+        held = self.job.read("pending")
+        if held is not None:
+            rows = rows.unionByName(held.where(F.col("batch_id") == batch_id - 1).select(*A.CLICK_COLUMNS))
+        rows = cut_lineage(rows.withColumn("__interval", A.arrival_batch("arrived")))
+        last = rows.agg(F.max("__interval")).first()[0]
+        self.job.write(spark.createDataFrame([(int(batch_id),)], "epoch bigint"), "epochs", batch_id)
+        if last is None:
+            return
+        self.job.write(rows.where(F.col("__interval") == last).drop("__interval"), "pending", batch_id)
+        self._process_rows(rows.where(F.col("__interval") < last).drop("__interval"), batch_id)
+
+    def flush(self) -> None:
+        """Process the rows still held after the last micro-batch (end of a finite replay).
+
+        Written under the next batch id, so a later run that resumes the stream
+        replaces these rows with its own first batch.
+        """
+        epochs = self.job.read("epochs")
+        if epochs is None:
+            return
+        last = int(epochs.agg(F.max("batch_id")).first()[0])
+        held = self.job.read("pending")
+        if held is None:
+            return
+        rows = held.where(F.col("batch_id") == last).select(*A.CLICK_COLUMNS)
+        self._process_rows(rows, last + 1)
+
+    def _process_rows(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         clicks = batch.where(F.col("user_id").isNotNull()).persist()
         banned = read_table(spark, self.folder, "ad_blacklist").select("user_id")
@@ -92,10 +128,14 @@ class AdClickJob:
                        "bans", batch_id)
         clicks.unpersist()
 
-    def run(self, source_folder: str | None = None, max_files_per_trigger: int | None = None) -> None:
+    def run(self, source_folder: str | None = None, max_files_per_trigger: int | None = None,
+            flush: bool = True) -> None:
+        """Process what has landed; with ``flush`` also the rows held at the end."""
         stream = stream_table(self.spark, source_folder or self.folder, "adclick_log",
                               max_files_per_trigger)
         run_batches(stream, self.job, self.process)
+        if flush:
+            self.flush()
 
     # final tables -----------------------------------------------------------
     def daily(self) -> DataFrame:

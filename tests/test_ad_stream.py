@@ -19,6 +19,25 @@ def landed(spark, sf001, tmp_path_factory):
     return out
 
 
+@pytest.fixture(scope="module")
+def landed_unaligned(spark, sf001, tmp_path_factory):
+    """Files cut on one-second bounds, so arrival intervals straddle micro-batches."""
+    out = str(tmp_path_factory.mktemp("clicks_unaligned"))
+    clicks = spark.read.parquet(f"{sf001}/adclick_log.parquet")
+    land_in_time_order(clicks, "arrived", f"{out}/adclick_log.parquet", pieces=7, align_seconds=1)
+    spark.read.parquet(f"{sf001}/ad_blacklist.parquet").write.parquet(f"{out}/ad_blacklist.parquet")
+    return out
+
+
+def test_unaligned_batches_equal_batch_plan(spark, sf001, landed_unaligned, tmp_path):
+    job = stream_ads.AdClickJob(spark, landed_unaligned, 3, str(tmp_path / "job"))
+    job.run(max_files_per_trigger=1)
+    want = ads.ad_click_stream_batch(spark, sf001, 3)
+    assert rows_of(job.daily()) == rows_of(want["daily"])
+    assert rows_of(job.regional()) == rows_of(want["regional"])
+    assert rows_of(job.bans().select("user_id", "ban_batch")) == rows_of(want["bans"])
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_one_batch_matches_sql(spark, request, folder):
     path = request.getfixturevalue(folder)
@@ -46,7 +65,7 @@ def test_replayed_batch_changes_nothing(spark, landed, tmp_path):
     files = [os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".parquet")]
     newest = max(files, key=os.path.getmtime)
     batch = spark.read.parquet(newest)
-    n = job.job.read("daily").agg({"batch_id": "max"}).first()[0]
+    n = job.job.read("epochs").agg({"batch_id": "max"}).first()[0]
     job.process(batch, n)
     job.process(batch, n)
     after = (rows_of(job.daily()), rows_of(job.regional()), rows_of(job.bans().drop("listed_at")))
