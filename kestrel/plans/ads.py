@@ -176,10 +176,17 @@ def daily_clicks_of(clicks: DataFrame) -> DataFrame:
     return clicks.groupBy("day", "user_id", "ad_id").agg(F.count("*").alias("n"))
 
 
+def single_click_groups(clicks: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
+    """(batch, six fields) groups holding exactly one click: the burst filter's survivors,
+    without carrying the rest of each row."""
+    return (clicks.groupBy(arrival_batch("arrived", batch_seconds).alias("__batch"), *CLICK_FIELDS)
+            .agg(F.count("*").alias("__k")).where(F.col("__k") == 1))
+
+
 def ad_user_daily_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per (day, user, ad) after the stored ban list and the burst filter."""
     clicks = drop_banned(known_user_clicks(spark, folder), load_blacklist(spark, folder))
-    return daily_clicks_of(drop_bursts(clicks))
+    return daily_clicks_of(single_click_groups(clicks.select("arrived", *CLICK_FIELDS)))
 
 
 def ad_blacklist_update(spark: SparkSession, folder: str, threshold: int = BAN_THRESHOLD,

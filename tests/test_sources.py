@@ -13,6 +13,7 @@ def _write(path, lines):
 
 
 def test_text_and_delimited(spark, tmp_path):
+    # made-up people rows for the test, one with a bad age
     p = _write(tmp_path / "people.txt", ["1,ann,22", "2,bob,33", "3,cy,notanumber"])
     df = text.delimited_scan(spark, p, "id int, name string, age int", ",")
     assert [(r.id, r.age) for r in df.orderBy("id").collect()] == [(1, 22), (2, 33), (3, None)]
