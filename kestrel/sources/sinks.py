@@ -44,21 +44,25 @@ def json_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 # --- replay-safe tables keyed by batch -------------------------------------
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as the rows of ``batch_id``, replacing that batch's earlier rows.
 
-    Only the ``batch_id`` partition is replaced (dynamic overwrite), so a
-    replayed batch leaves the table as it was and other batches are untouched.
+    Only the partitions this write produces are replaced (dynamic overwrite),
+    so a replayed batch leaves the table as it was and other batches are
+    untouched. Extra ``partition_by`` columns (a day, an hour of window ends)
+    let readers prune to the part of the table they need.
     """
     (df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("batch_id").parquet(path))
+       .partitionBy("batch_id", *partition_by).parquet(path))
 
 
 def read_batches(spark: SparkSession, path: str, schema=None,
                  before: int | None = None) -> DataFrame | None:
     """All batches written so far (optionally only those before ``before``).
 
+    Pass ``schema`` (including the partition columns) when a partition
+    column holds text that partition discovery would read as another type.
     Returns None when nothing has been written yet.
     """
     import os
@@ -66,7 +70,7 @@ def read_batches(spark: SparkSession, path: str, schema=None,
     if local.startswith("/") and not os.path.isdir(local):
         return None
     try:
-        df = spark.read.parquet(path)
+        df = spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
     except Exception as err:  # an empty or missing folder on shared storage
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None

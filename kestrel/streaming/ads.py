@@ -36,6 +36,11 @@ from kestrel.streaming.runner import StreamJob, run_batches, stream_table
 
 DAILY_KEYS = ["day", "user_id", "ad_id"]
 REGION_KEYS = ["day", "ad_id", "province", "city"]
+# Stored schemas of the keyed tables, which are partitioned by batch and day.
+TABLE_SCHEMAS = {
+    "daily": "user_id bigint, ad_id bigint, n bigint, batch_id bigint, day string",
+    "regional": "ad_id bigint, province string, city string, n bigint, batch_id bigint, day string",
+}
 
 
 def _plus_prior(delta: DataFrame, prior: DataFrame | None, keys: list[str]) -> DataFrame:
@@ -58,9 +63,19 @@ class AdClickJob:
         self.job = StreamJob(spark, "ad_click_stream", root)
 
     # current values ---------------------------------------------------------
-    def state(self, name: str, keys: list[str], before: int | None = None) -> DataFrame | None:
-        changes = self.job.read(name, before=before)
-        return None if changes is None else latest_per_key(changes.drop("inserted_at"), keys)
+    def state(self, name: str, keys: list[str], before: int | None = None,
+              days: list[str] | None = None) -> DataFrame | None:
+        """Current values of a keyed changelog, optionally only for some days.
+
+        The keyed tables are partitioned by day, so a batch that touches a
+        few days reads only those partitions, however old the stream is.
+        """
+        changes = self.job.read(name, before=before, schema=TABLE_SCHEMAS.get(name))
+        if changes is None:
+            return None
+        if days is not None:
+            changes = changes.where(F.col("day").isin(days))
+        return latest_per_key(changes.drop("inserted_at"), keys)
 
     def bans(self, before: int | None = None) -> DataFrame | None:
         return self.job.read("bans", before=before)
@@ -110,15 +125,18 @@ class AdClickJob:
         if earlier is not None:
             banned = banned.unionByName(earlier.select("user_id"))
         banned = cut_lineage(banned.distinct())
-        prior_daily = self.state("daily", DAILY_KEYS, before=batch_id)
+        days = [r.day for r in clicks.select("day").distinct().collect()]
+        prior_daily = self.state("daily", DAILY_KEYS, before=batch_id, days=days)
         out = A.ban_feedback(clicks, banned, self.threshold, prior_daily=prior_daily,
                              reuse=cut_lineage)
-        self.job.write(_plus_prior(out["daily_delta"], prior_daily, DAILY_KEYS), "daily", batch_id)
+        self.job.write(_plus_prior(out["daily_delta"], prior_daily, DAILY_KEYS), "daily", batch_id,
+                       ["day"])
         per_interval = cut_lineage(out["passing"].groupBy("__batch", *REGION_KEYS)
                                    .agg(F.count("*").alias("n")))
-        prior_region = self.state("regional", REGION_KEYS, before=batch_id)
+        prior_region = self.state("regional", REGION_KEYS, before=batch_id, days=days)
         region_delta = per_interval.groupBy(*REGION_KEYS).agg(F.sum("n").alias("n"))
-        self.job.write(_plus_prior(region_delta, prior_region, REGION_KEYS), "regional", batch_id)
+        self.job.write(_plus_prior(region_delta, prior_region, REGION_KEYS), "regional", batch_id,
+                       ["day"])
         self.job.write(per_interval.select(A.batch_start(F.col("__batch")).alias("batch_start"),
                                            *REGION_KEYS, "n",
                                            F.current_timestamp().alias("inserted_at")),

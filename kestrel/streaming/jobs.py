@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators.ordering import running_count
 from kestrel.operators.relational import join_on
+from kestrel.session import cut_lineage
 from kestrel.sources.sinks import latest_per_key
 from kestrel.sources.tables import bounded_broadcast, read_table
 from kestrel.streaming import metrics as M
@@ -356,6 +357,13 @@ def stream_count_per_record(spark: SparkSession, folder: str, seed=DEFAULT_SEED,
 
 # --- ranked windows emitted when closed ------------------------------------
 
+HOUR_US = 3_600_000_000
+
+
+def _end_hour():
+    return F.floor(F.unix_micros("window_end") / F.lit(HOUR_US)).cast("bigint")
+
+
 def ranked_window_job(spark: SparkSession, folder: str, source: str, name: str,
                       prep: Callable[[DataFrame], DataFrame],
                       partial: Callable[[DataFrame], DataFrame], group: Sequence[str],
@@ -364,14 +372,18 @@ def ranked_window_job(spark: SparkSession, folder: str, source: str, name: str,
                       root: str | None = None) -> DataFrame:
     """Top ``k`` keys per (window, group), written when each window closes.
 
-    Returns each window's latest ranked rows with the time they were written.
+    Partials are partitioned by batch and by the hour of the window end, so
+    each batch reads only the hours holding windows it closes or updates,
+    not the whole history. Returns each window's latest ranked rows with the
+    time they were written.
     """
     job = StreamJob(spark, name, root)
     group = list(group)
     late_us = int(lateness_seconds * 1_000_000)
+    floor = -(1 << 62)
 
-    def emit(all_parts: DataFrame, windows: DataFrame, batch_id: int) -> None:
-        chosen = all_parts.join(windows, W, "left_semi")
+    def emit(parts: DataFrame, windows: DataFrame, batch_id: int) -> None:
+        chosen = parts.join(windows, W, "left_semi")
         ranked = M.ranked_finish(chosen, group, key, count, k).withColumn(
             "inserted_at", F.current_timestamp())
         job.write(ranked, "ranked", batch_id)
@@ -389,16 +401,22 @@ def ranked_window_job(spark: SparkSession, folder: str, source: str, name: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = prep(batch).persist()
-        job.write(partial(batch), "partials", batch_id)
+        mine = cut_lineage(partial(batch).withColumn("end_hour", _end_hour()))
+        job.write(mine, "partials", batch_id, ["end_hour"])
         job.write(batch.agg(F.max(F.unix_micros(time_col)).alias("max_us")), "clock", batch_id)
         batch.unpersist()
         prev_wm, wm = clock(before=batch_id), clock(upto=batch_id)
         if wm is None:
             return
-        parts = job.read("partials").where(F.col("batch_id") <= batch_id)
+        lo = floor if prev_wm is None else prev_wm
+        touched_hours = [r.end_hour for r in mine.where(F.unix_micros("window_end") <= wm)
+                         .select("end_hour").distinct().collect()]
+        hours = ((F.col("end_hour") >= F.lit(lo // HOUR_US)) & (F.col("end_hour") <= F.lit(wm // HOUR_US))
+                 | F.col("end_hour").isin(touched_hours))
+        parts = job.read("partials").where((F.col("batch_id") <= batch_id) & hours)
         end_us = F.unix_micros("window_end")
-        newly = parts.where((end_us <= wm) & (end_us > F.lit(prev_wm if prev_wm is not None else -(1 << 62))))
-        touched = parts.where((F.col("batch_id") == batch_id) & (end_us <= wm))
+        newly = parts.where((end_us <= wm) & (end_us > F.lit(lo)))
+        touched = mine.where(end_us <= wm)
         windows = newly.select(*W).unionByName(touched.select(*W)).distinct()
         emit(parts, windows, batch_id)
 
@@ -411,8 +429,9 @@ def ranked_window_job(spark: SparkSession, folder: str, source: str, name: str,
         return empty.withColumn("inserted_at", F.current_timestamp())
     last = int(parts.agg(F.max("batch_id")).first()[0])
     wm = clock(upto=last)
-    open_windows = parts.where(F.unix_micros("window_end") > F.lit(wm)).select(*W).distinct()
-    emit(parts, open_windows, last + 1)
+    still_open = parts.where(F.col("end_hour") >= F.lit(wm // HOUR_US))
+    open_windows = still_open.where(F.unix_micros("window_end") > F.lit(wm)).select(*W).distinct()
+    emit(still_open, open_windows, last + 1)
     ranked = job.read("ranked")
     latest = ranked.groupBy(*group).agg(F.max("batch_id").alias("batch_id"))
     return join_on(ranked, latest, group + ["batch_id"], "left_semi", null_safe=True).drop("batch_id")

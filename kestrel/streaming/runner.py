@@ -32,11 +32,11 @@ class StreamJob:
     def table(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        write_batch(df, self.table(name), batch_id)
+    def write(self, df: DataFrame, name: str, batch_id: int, partition_by=()) -> None:
+        write_batch(df, self.table(name), batch_id, partition_by)
 
-    def read(self, name: str, before: int | None = None) -> DataFrame | None:
-        return read_batches(self.spark, self.table(name), before=before)
+    def read(self, name: str, before: int | None = None, schema=None) -> DataFrame | None:
+        return read_batches(self.spark, self.table(name), schema=schema, before=before)
 
 
 def run_batches(stream: DataFrame, job: StreamJob,
