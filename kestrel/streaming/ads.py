@@ -23,12 +23,13 @@ row from the latest batch; ``compact`` writes a plain snapshot.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.relational import join_on
 from kestrel.plans import ads as A
-from kestrel.session import cut_lineage, run_folder
+from kestrel.session import run_folder
 from kestrel.sources.sinks import latest_per_key
 from kestrel.sources.tables import read_table
 from kestrel.streaming.replay import land, time_pieces
@@ -93,13 +94,13 @@ class AdClickJob:
         held = self.job.read("pending")
         if held is not None:
             rows = rows.unionByName(held.where(F.col("batch_id") == batch_id - 1).select(*A.CLICK_COLUMNS))
-        rows = cut_lineage(rows.withColumn("__interval", A.arrival_batch("arrived")))
+        rows = rows.withColumn("__interval", A.arrival_batch("arrived")).persist(StorageLevel.MEMORY_AND_DISK)
         last = rows.agg(F.max("__interval")).first()[0]
         self.job.write(spark.createDataFrame([(int(batch_id),)], "epoch bigint"), "epochs", batch_id)
-        if last is None:
-            return
-        self.job.write(rows.where(F.col("__interval") == last).drop("__interval"), "pending", batch_id)
-        self._process_rows(rows.where(F.col("__interval") < last).drop("__interval"), batch_id)
+        if last is not None:
+            self.job.write(rows.where(F.col("__interval") == last).drop("__interval"), "pending", batch_id)
+            self._process_rows(rows.where(F.col("__interval") < last).drop("__interval"), batch_id)
+        rows.unpersist()
 
     def flush(self) -> None:
         """Process the rows still held after the last micro-batch (end of a finite replay).
@@ -119,20 +120,25 @@ class AdClickJob:
 
     def _process_rows(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        clicks = batch.where(F.col("user_id").isNotNull()).persist()
+        kept: list[DataFrame] = []
+
+        def keep(df: DataFrame) -> DataFrame:
+            kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+            return kept[-1]
+
+        clicks = keep(batch.where(F.col("user_id").isNotNull()))
         banned = read_table(spark, self.folder, "ad_blacklist").select("user_id")
         earlier = self.bans(before=batch_id)
         if earlier is not None:
             banned = banned.unionByName(earlier.select("user_id"))
-        banned = cut_lineage(banned.distinct())
+        banned = keep(banned.distinct())
         days = [r.day for r in clicks.select("day").distinct().collect()]
         prior_daily = self.state("daily", DAILY_KEYS, before=batch_id, days=days)
-        out = A.ban_feedback(clicks, banned, self.threshold, prior_daily=prior_daily,
-                             reuse=cut_lineage)
+        out = A.ban_feedback(clicks, banned, self.threshold, prior_daily=prior_daily, reuse=keep)
         self.job.write(_plus_prior(out["daily_delta"], prior_daily, DAILY_KEYS), "daily", batch_id,
                        ["day"])
-        per_interval = cut_lineage(out["passing"].groupBy("__batch", *REGION_KEYS)
-                                   .agg(F.count("*").alias("n")))
+        per_interval = keep(out["passing"].groupBy("__batch", *REGION_KEYS)
+                            .agg(F.count("*").alias("n")))
         prior_region = self.state("regional", REGION_KEYS, before=batch_id, days=days)
         region_delta = per_interval.groupBy(*REGION_KEYS).agg(F.sum("n").alias("n"))
         self.job.write(_plus_prior(region_delta, prior_region, REGION_KEYS), "regional", batch_id,
@@ -144,7 +150,8 @@ class AdClickJob:
         self.job.write(out["bans"].select("user_id", "ban_batch",
                                           A.batch_start(F.col("ban_batch") + 1).alias("listed_at")),
                        "bans", batch_id)
-        clicks.unpersist()
+        for df in kept:
+            df.unpersist()
 
     def run(self, source_folder: str | None = None, max_files_per_trigger: int | None = None,
             flush: bool = True) -> None:

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from kestrel.operators.ordering import running_count
 from kestrel.operators.relational import join_on
-from kestrel.session import cut_lineage
 from kestrel.sources.sinks import latest_per_key
 from kestrel.sources.tables import bounded_broadcast, read_table
 from kestrel.streaming import metrics as M
@@ -401,12 +400,13 @@ def ranked_window_job(spark: SparkSession, folder: str, source: str, name: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = prep(batch).persist()
-        mine = cut_lineage(partial(batch).withColumn("end_hour", _end_hour()))
+        mine = partial(batch).withColumn("end_hour", _end_hour()).persist()
         job.write(mine, "partials", batch_id, ["end_hour"])
         job.write(batch.agg(F.max(F.unix_micros(time_col)).alias("max_us")), "clock", batch_id)
         batch.unpersist()
         prev_wm, wm = clock(before=batch_id), clock(upto=batch_id)
         if wm is None:
+            mine.unpersist()
             return
         lo = floor if prev_wm is None else prev_wm
         touched_hours = [r.end_hour for r in mine.where(F.unix_micros("window_end") <= wm)
@@ -419,6 +419,7 @@ def ranked_window_job(spark: SparkSession, folder: str, source: str, name: str,
         touched = mine.where(end_us <= wm)
         windows = newly.select(*W).unionByName(touched.select(*W)).distinct()
         emit(parts, windows, batch_id)
+        mine.unpersist()
 
     stream = stream_table(spark, folder, source, max_files_per_trigger)
     run_batches(stream, job, process)
