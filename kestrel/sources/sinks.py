@@ -44,17 +44,21 @@ def json_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 # --- replay-safe tables keyed by batch -------------------------------------
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = (),
+                cluster: bool = False) -> None:
     """Write ``df`` as the rows of ``batch_id``, replacing that batch's earlier rows.
 
     Only the partitions this write produces are replaced (dynamic overwrite),
     so a replayed batch leaves the table as it was and other batches are
-    untouched. Extra ``partition_by`` columns (a day, an hour of window ends)
-    let readers prune to the part of the table they need.
+    untouched. Extra ``partition_by`` columns (a day, the day of window ends)
+    let readers prune to the part of the table they need; ``cluster`` writes
+    one file per partition value instead of one per task and value.
     """
-    (df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("batch_id", *partition_by).parquet(path))
+    out = df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+    if partition_by:
+        out = out.repartition(*partition_by) if cluster else out
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id", *partition_by).parquet(path))
 
 
 def read_batches(spark: SparkSession, path: str, schema=None,

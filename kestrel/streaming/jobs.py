@@ -356,11 +356,11 @@ def stream_count_per_record(spark: SparkSession, folder: str, seed=DEFAULT_SEED,
 
 # --- ranked windows emitted when closed ------------------------------------
 
-HOUR_US = 3_600_000_000
+DAY_US = 86_400_000_000
 
 
-def _end_hour():
-    return F.floor(F.unix_micros("window_end") / F.lit(HOUR_US)).cast("bigint")
+def _end_day():
+    return F.floor(F.unix_micros("window_end") / F.lit(DAY_US)).cast("bigint")
 
 
 def ranked_window_job(spark: SparkSession, folder: str, source: str, name: str,
@@ -371,8 +371,8 @@ def ranked_window_job(spark: SparkSession, folder: str, source: str, name: str,
                       root: str | None = None) -> DataFrame:
     """Top ``k`` keys per (window, group), written when each window closes.
 
-    Partials are partitioned by batch and by the hour of the window end, so
-    each batch reads only the hours holding windows it closes or updates,
+    Partials are partitioned by batch and by the day of the window end, so
+    each batch reads only the days holding windows it closes or updates,
     not the whole history. Returns each window's latest ranked rows with the
     time they were written.
     """
@@ -400,8 +400,8 @@ def ranked_window_job(spark: SparkSession, folder: str, source: str, name: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = prep(batch).persist()
-        mine = partial(batch).withColumn("end_hour", _end_hour()).persist()
-        job.write(mine, "partials", batch_id, ["end_hour"])
+        mine = partial(batch).withColumn("end_day", _end_day()).persist()
+        job.write(mine, "partials", batch_id, ["end_day"], cluster=True)
         job.write(batch.agg(F.max(F.unix_micros(time_col)).alias("max_us")), "clock", batch_id)
         batch.unpersist()
         prev_wm, wm = clock(before=batch_id), clock(upto=batch_id)
@@ -409,11 +409,11 @@ def ranked_window_job(spark: SparkSession, folder: str, source: str, name: str,
             mine.unpersist()
             return
         lo = floor if prev_wm is None else prev_wm
-        touched_hours = [r.end_hour for r in mine.where(F.unix_micros("window_end") <= wm)
-                         .select("end_hour").distinct().collect()]
-        hours = ((F.col("end_hour") >= F.lit(lo // HOUR_US)) & (F.col("end_hour") <= F.lit(wm // HOUR_US))
-                 | F.col("end_hour").isin(touched_hours))
-        parts = job.read("partials").where((F.col("batch_id") <= batch_id) & hours)
+        touched_days = [r.end_day for r in mine.where(F.unix_micros("window_end") <= wm)
+                         .select("end_day").distinct().collect()]
+        days = ((F.col("end_day") >= F.lit(lo // DAY_US)) & (F.col("end_day") <= F.lit(wm // DAY_US))
+                 | F.col("end_day").isin(touched_days))
+        parts = job.read("partials").where((F.col("batch_id") <= batch_id) & days)
         end_us = F.unix_micros("window_end")
         newly = parts.where((end_us <= wm) & (end_us > F.lit(lo)))
         touched = mine.where(end_us <= wm)
@@ -430,7 +430,7 @@ def ranked_window_job(spark: SparkSession, folder: str, source: str, name: str,
         return empty.withColumn("inserted_at", F.current_timestamp())
     last = int(parts.agg(F.max("batch_id")).first()[0])
     wm = clock(upto=last)
-    still_open = parts.where(F.col("end_hour") >= F.lit(wm // HOUR_US))
+    still_open = parts.where(F.col("end_day") >= F.lit(wm // DAY_US))
     open_windows = still_open.where(F.unix_micros("window_end") > F.lit(wm)).select(*W).distinct()
     emit(still_open, open_windows, last + 1)
     ranked = job.read("ranked")

@@ -32,8 +32,9 @@ class StreamJob:
     def table(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, df: DataFrame, name: str, batch_id: int, partition_by=()) -> None:
-        write_batch(df, self.table(name), batch_id, partition_by)
+    def write(self, df: DataFrame, name: str, batch_id: int, partition_by=(),
+              cluster: bool = False) -> None:
+        write_batch(df, self.table(name), batch_id, partition_by, cluster)
 
     def read(self, name: str, before: int | None = None, schema=None) -> DataFrame | None:
         return read_batches(self.spark, self.table(name), schema=schema, before=before)
