@@ -1,0 +1,43 @@
+"""Live windowed counts on Spark's state store, for low-latency outputs.
+
+The exact jobs in ``kestrel.streaming.jobs`` count every row however late it
+arrives. Dashboards that prefer a final value as soon as a window closes can
+instead keep windows in the state store with a watermark: a window is
+emitted once (append mode) when the latest event time seen, minus
+``lateness``, passes its end, and its state is then dropped. Rows later than
+that are not counted, which is the price of bounded state and early output.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from kestrel.sources.sinks import write_batch
+from kestrel.streaming.windows import sliding
+
+
+def live_window_counts(stream: DataFrame, ts: str, length: int, step: int | None = None,
+                       keys: Sequence[str] = (), lateness: str = "10 minutes",
+                       name: str = "n") -> DataFrame:
+    """Rows per (window, keys) with a watermark on ``ts``; emitted when the window closes."""
+    w = sliding(ts, length, step or length)
+    return (stream.withWatermark(ts, lateness)
+            .groupBy(w.alias("w"), *keys)
+            .agg(F.count("*").alias(name))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    *keys, name))
+
+
+def start_live(counts: DataFrame, path: str, checkpoint: str, available_now: bool = False,
+               processing_time: str = "10 seconds") -> StreamingQuery:
+    """Append closed windows to a batch table at ``path`` (replay-safe by batch id)."""
+    writer = (counts.writeStream.outputMode("append")
+              .foreachBatch(lambda df, bid: write_batch(df, path, bid))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=processing_time)
+    return writer.start()

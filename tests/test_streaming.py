@@ -96,3 +96,19 @@ def test_stream_batch_sql_and_function(spark, sf001):
     assert rows_of(got) == sql_rows(sf001, "SELECT feed, count(*) AS lines FROM log_lines GROUP BY feed")
     fn = jobs.stream_batch_sql(spark, sf001, fn=lambda b: b.where(F.col("feed") == "record").select("line_id"))
     assert fn.count() == sql_rows(sf001, "SELECT count(*) FROM log_lines WHERE feed = 'record'")[0][0]
+
+
+def test_live_counts_emit_exact_closed_windows(spark, sf001, landed, tmp_path):
+    from kestrel.sources.sinks import read_batches
+    from kestrel.sources.tables import read_stream_table
+    from kestrel.streaming import live
+    stream = read_stream_table(spark, landed, "page_views", max_files_per_trigger=1)
+    counts = live.live_window_counts(stream, "ts", 10, 2, ["url"], lateness="1 hour", name="views")
+    q = live.start_live(counts, str(tmp_path / "out"), str(tmp_path / "ck"), available_now=True)
+    q.awaitTermination()
+    got = read_batches(spark, str(tmp_path / "out"))
+    assert got is not None and got.count() > 0
+    exact = jobs.page_counts_sliding(spark, sf001)
+    emitted = got.drop("batch_id")
+    want = exact.join(emitted.select("window_start", "url"), ["window_start", "url"], "left_semi")
+    assert rows_of(emitted) == rows_of(want.select(*emitted.columns))
