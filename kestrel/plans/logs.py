@@ -21,7 +21,7 @@ from kestrel.functions.text import (field, fields, is_integer_text, split_keep_e
 from kestrel.operators.ordering import with_global_position
 from kestrel.session import cut_lineage, run_folder
 from kestrel.sources.sinks import lines_sink, text_sink
-from kestrel.sources.tables import bounded_broadcast, read_table
+from kestrel.sources.tables import read_table
 
 
 def feed_lines(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
@@ -143,14 +143,15 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
 def message_words_not_searched(spark: SparkSession, folder: str) -> DataFrame:
     """Message word occurrences whose word is in no search query; duplicates kept.
 
-    The query vocabulary is deduplicated first and broadcast when its size is
-    checked small; otherwise the anti join shuffles.
+    The query vocabulary is deduplicated first. It is a computed table, so
+    adaptive execution decides from its measured size whether to broadcast
+    it or shuffle both sides (and splits a hot word's partition if skewed).
     """
     msgs = feed_lines(spark, folder, "message").select(F.explode(words("line")).alias("word"))
     q = strip_brackets(field(fields(F.col("line"), "\t"), 2))
     vocab = (feed_lines(spark, folder, "search")
              .select(F.explode(words(q)).alias("word")).distinct())
-    return msgs.join(bounded_broadcast(vocab), "word", "left_anti")
+    return msgs.join(vocab, "word", "left_anti")
 
 
 # --- validation ------------------------------------------------------------

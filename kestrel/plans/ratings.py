@@ -104,9 +104,10 @@ def most_active_user(clean_df: DataFrame) -> DataFrame:
 def user_cosine_similarity_of(clean_df: DataFrame, target: int | None = None) -> DataFrame:
     """Cosine between the target user's rating vector and every user's.
 
-    Only the target's ratings are broadcast (one user's films, bounded by the
-    catalogue), so no pairs of other users are formed. Norms cover each
-    user's own films; no shared film gives 0.
+    Only the target's ratings meet every user's ratings (one user's films,
+    bounded by the catalogue, which adaptive execution broadcasts when
+    small), so no pairs of other users are formed. Norms cover each user's
+    own films; no shared film gives 0.
     """
     if target is None:
         t = most_active_user(clean_df)
@@ -115,7 +116,6 @@ def user_cosine_similarity_of(clean_df: DataFrame, target: int | None = None) ->
     t = F.broadcast(t.select(F.col("user_id").alias("user_a")))
     target_ratings = (clean_df.join(t, clean_df.user_id == t.user_a)
                       .select("user_a", "movie_id", F.col("rating").alias("r_a")))
-    target_ratings = bounded_broadcast(target_ratings)
     dots = (clean_df.join(target_ratings, "movie_id")
             .groupBy("user_a", "user_id").agg(F.sum(F.col("rating") * F.col("r_a")).alias("dot")))
     norms = clean_df.groupBy("user_id").agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm"))
