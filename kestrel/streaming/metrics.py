@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.text import field, fields, strip_brackets, words
 from kestrel.operators.relational import top_n_per_group
-from kestrel.streaming.windows import with_window
+from kestrel.streaming.windows import bucket_index, bucket_seconds, expand_buckets, with_window
 
 W = ["window_start", "window_end"]
 
@@ -31,10 +31,33 @@ def _count(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def windowed_sums(df: DataFrame, ts: str, length: int, step: int | None, keys: Sequence[str],
+                  measures: dict) -> DataFrame:
+    """Additive measures per (window, keys), pre-aggregated per time bucket.
+
+    ``measures`` maps output names to aggregate columns (counts, conditional
+    counts, sums). Rows are first aggregated per bucket of
+    gcd(length, step) seconds, and only those partial rows are copied into
+    the windows that contain them.
+    """
+    width = bucket_seconds(length, step)
+    pre = (df.groupBy(bucket_index(ts, width).alias("__b"), *keys)
+           .agg(*[agg.alias(name) for name, agg in measures.items()]))
+    return sum_by(expand_buckets(pre, "__b", width, length, step), W + list(keys), list(measures))
+
+
+def windowed_distinct(df: DataFrame, ts: str, length: int, step: int | None,
+                      cols: Sequence[str]) -> DataFrame:
+    """Distinct (window, cols) rows, deduplicated per time bucket before expanding."""
+    width = bucket_seconds(length, step)
+    pre = df.select(bucket_index(ts, width).alias("__b"), *cols).distinct()
+    return expand_buckets(pre, "__b", width, length, step).select(*W, *cols).distinct()
+
+
 # --- page views ------------------------------------------------------------
 
 def page_counts_partial(views: DataFrame, length: int = 1, step: int | None = None) -> DataFrame:
-    return _count(with_window(views, "ts", length, step), W + ["url"], "views")
+    return windowed_sums(views, "ts", length, step, ["url"], {"views": F.count("*")})
 
 
 def page_counts_finish(parts: DataFrame) -> DataFrame:
@@ -42,9 +65,8 @@ def page_counts_finish(parts: DataFrame) -> DataFrame:
 
 
 def error_rate_partial(views: DataFrame, length: int = 30, step: int = 2) -> DataFrame:
-    return (with_window(views, "ts", length, step).groupBy(*W, "zip")
-            .agg(F.count("*").alias("views"),
-                 F.count_if(F.col("status") != 200).alias("errors")))
+    return windowed_sums(views, "ts", length, step, ["zip"],
+                         {"views": F.count("*"), "errors": F.count_if(F.col("status") != 200)})
 
 
 def error_rate_finish(parts: DataFrame, threshold: float = 0.05) -> DataFrame:
@@ -56,7 +78,7 @@ def error_rate_finish(parts: DataFrame, threshold: float = 0.05) -> DataFrame:
 
 def active_users_partial(views: DataFrame, length: int = 15, step: int = 2) -> DataFrame:
     signed = views.where(F.col("user_id").isNotNull())
-    return with_window(signed, "ts", length, step).select(*W, "user_id").distinct()
+    return windowed_distinct(signed, "ts", length, step, ["user_id"])
 
 
 def active_users_finish(parts: DataFrame) -> DataFrame:
@@ -157,7 +179,7 @@ def message_words(lines: DataFrame) -> DataFrame:
 
 
 def word_counts_partial(lines: DataFrame, length: int = 1, step: int | None = None) -> DataFrame:
-    return _count(with_window(message_words(lines), "received", length, step), W + ["word"], "n")
+    return windowed_sums(message_words(lines), "received", length, step, ["word"], {"n": F.count("*")})
 
 
 def word_counts_finish(parts: DataFrame) -> DataFrame:
@@ -174,7 +196,7 @@ def record_count_finish(parts: DataFrame) -> DataFrame:
 
 def line_counts_partial(lines: DataFrame, length: int, step: int | None = None,
                         key: str = "line") -> DataFrame:
-    return _count(with_window(lines, "received", length, step), W + [key], "n")
+    return windowed_sums(lines, "received", length, step, [key], {"n": F.count("*")})
 
 
 def ranked_finish(parts: DataFrame, group: Sequence[str], key: str, count: str, k: int) -> DataFrame:
@@ -222,4 +244,4 @@ def trending_finish(parts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def clicks_per_province_ad_partial(clicks: DataFrame, length: int = 60, step: int = 20) -> DataFrame:
-    return _count(with_window(clicks, "ts", length, step), W + ["province", "ad_id"], "clicks")
+    return windowed_sums(clicks, "ts", length, step, ["province", "ad_id"], {"clicks": F.count("*")})
