@@ -28,6 +28,7 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="kestrel-warehouse-"))
                .getOrCreate())
     prepare(session)
     if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
