@@ -253,31 +253,36 @@ def _word_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
     return lines.select(F.explode(M.words("line")).alias("word"))
 
 
-def _latest_snapshot(job: StreamJob, name: str, empty: DataFrame) -> DataFrame:
-    snaps = job.read(name)
-    if snaps is None:
-        return empty
-    last = snaps.agg(F.max("batch_id").alias("batch_id"))
-    return snaps.join(F.broadcast(last), "batch_id").drop("batch_id")
+def _current_totals(job: StreamJob, name: str, key: str, value: str) -> DataFrame | None:
+    changes = job.read(name)
+    return None if changes is None else latest_per_key(changes, [key]).select(key, value)
+
+
+def _run_totals(job: StreamJob, totals: DataFrame) -> None:
+    """Run an update-mode aggregate; each batch writes the keys it changed."""
+    query = (totals.writeStream.outputMode("update")
+             .foreachBatch(lambda df, bid: job.write(df, "totals", bid))
+             .option("checkpointLocation", job.checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 def stream_running_count(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
                          root: str | None = None) -> DataFrame:
     """Running total per word since the stream began, never expired.
 
-    A complete-mode streaming aggregate: the state store keeps every word,
-    and after each batch the full table of totals is written as that
-    batch's snapshot. The state lives in the checkpoint, so totals resume
-    after a restart. State grows with the vocabulary and is never expired.
+    An update-mode streaming aggregate: the state store keeps every word
+    (its state grows with the vocabulary and is never expired, by design),
+    and each batch writes the new totals of the words it changed. The
+    table after any batch, newest row per word, reports every word seen so
+    far; state and offsets live in the checkpoint, so totals resume after a
+    restart.
     """
     job = StreamJob(spark, "stream_running_count", root)
     totals = _word_stream(spark, folder, max_files_per_trigger).groupBy("word").agg(
         F.count("*").alias("total"))
-    query = (totals.writeStream.outputMode("complete")
-             .foreachBatch(lambda df, bid: job.write(df, "snapshots", bid))
-             .option("checkpointLocation", job.checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return _latest_snapshot(job, "snapshots", spark.createDataFrame([], "word string, total bigint"))
+    _run_totals(job, totals)
+    current = _current_totals(job, "totals", "word", "total")
+    return current if current is not None else spark.createDataFrame([], "word string, total bigint")
 
 
 DEFAULT_SEED = (("hello", 1), ("world", 1))
@@ -294,20 +299,15 @@ def stream_seeded_count(spark: SparkSession, folder: str, seed=DEFAULT_SEED,
     """Running word totals that start from ``seed`` counts; seed words always appear."""
     job = StreamJob(spark, "stream_seeded_count", root)
     seed_df = _seed_df(spark, seed, "word")
-    totals = _word_stream(spark, folder, max_files_per_trigger).groupBy("word").agg(
+    seen = _word_stream(spark, folder, max_files_per_trigger).groupBy("word").agg(
         F.count("*").alias("seen"))
-
-    def with_seed(df: DataFrame) -> DataFrame:
-        return (df.join(seed_df, "word", "full_outer")
-                .select("word", (F.coalesce("seed", F.lit(0)) + F.coalesce("seen", F.lit(0)))
-                        .cast("bigint").alias("total")))
-
-    query = (totals.writeStream.outputMode("complete")
-             .foreachBatch(lambda df, bid: job.write(with_seed(df), "snapshots", bid))
-             .option("checkpointLocation", job.checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    empty = with_seed(spark.createDataFrame([], "word string, seen bigint"))
-    return _latest_snapshot(job, "snapshots", empty)
+    _run_totals(job, seen)
+    current = _current_totals(job, "totals", "word", "seen")
+    if current is None:
+        current = spark.createDataFrame([], "word string, seen bigint")
+    return (current.join(seed_df, "word", "full_outer")
+            .select("word", (F.coalesce("seed", F.lit(0)) + F.coalesce("seen", F.lit(0)))
+                    .cast("bigint").alias("total")))
 
 
 def count_per_record_of(rows: DataFrame, prior: DataFrame) -> tuple[DataFrame, DataFrame]:

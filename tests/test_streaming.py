@@ -112,3 +112,15 @@ def test_live_counts_emit_exact_closed_windows(spark, sf001, landed, tmp_path):
     emitted = got.drop("batch_id")
     want = exact.join(emitted.select("window_start", "url"), ["window_start", "url"], "left_semi")
     assert rows_of(emitted) == rows_of(want.select(*emitted.columns))
+
+
+def test_running_count_resumes_from_checkpoint(spark, sf001, tmp_path):
+    from kestrel.streaming.replay import land, time_pieces
+    lines = spark.read.parquet(f"{sf001}/log_lines.parquet")
+    parts = time_pieces(lines, "received", 4, 10)
+    src, root = str(tmp_path / "src"), str(tmp_path / "job")
+    land(parts[:2], f"{src}/log_lines.parquet")
+    jobs.stream_running_count(spark, src, max_files_per_trigger=1, root=root)
+    land(parts[2:], f"{src}/log_lines.parquet")
+    resumed = jobs.stream_running_count(spark, src, max_files_per_trigger=1, root=root)
+    assert rows_of(resumed) == sql_rows(sf001, jobs.STREAM_RUNNING_COUNT_SQL)
