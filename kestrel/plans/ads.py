@@ -121,15 +121,20 @@ def join_salted_members(spark: SparkSession, folder: str, salts: int = 32,
         "click_id", "user_id", "ad_id", "name")
 
 
-def click_archive_write(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def click_archive_write(spark: SparkSession, folder: str, out: str | None = None,
+                        files_per_day: int = 16) -> DataFrame:
     """Archive deduplicated clicks as Parquet partitioned by day, replacing the folder.
 
-    Read back with the click schema so that ``day`` stays text.
+    Rows are clustered by (day, hash bucket of click_id) before writing, so
+    each day gets at most ``files_per_day`` files instead of one file per
+    task and day. Read back with the click schema so that ``day`` stays text.
     """
     clicks = click_dedup(spark, folder)
     schema = clicks.schema
     out = out or run_folder(spark, "click_archive")
-    (clicks.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    bucket = F.pmod(F.xxhash64("click_id"), F.lit(files_per_day))
+    (clicks.repartition(F.col("day"), bucket)
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("day").parquet(out))
     return spark.read.schema(schema).parquet(out).select(*CLICK_COLUMNS)
 
