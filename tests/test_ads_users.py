@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import Row
@@ -70,3 +71,13 @@ def test_burst_drops_every_copy(spark):
     rows = [_click(1, 1), _click(2, 2), _click(3, 15), _click(4, 3, ip=None), _click(5, 4, ip=None)]
     got = sorted(r.click_id for r in ads.drop_bursts(spark.createDataFrame(rows)).collect())
     assert got == [3]
+
+
+def test_archive_twice_same_rows(spark, sf001, tmp_path):
+    out = str(tmp_path / "archive")
+    first = ads.click_archive_write(spark, sf001, out).count()
+    again = ads.click_archive_write(spark, sf001, out)
+    assert again.count() == first
+    assert dict(again.dtypes)["day"] == "string"
+    days = [d for d in os.listdir(out) if d.startswith("day=")]
+    assert len(days) == again.select("day").distinct().count()
