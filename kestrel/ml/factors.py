@@ -89,6 +89,7 @@ def grid_search(split_df: DataFrame, ranks=GRID_RANKS, regs=GRID_REGS, iters=GRI
     test_rmse = rmse_of(best_model, test)[0] if best_model else None
     rows = [(r[0], float(r[1]), r[2], int(r[3]), r[4], r is best, test_rmse if r is best else None)
             for r in results]
+    data.unpersist()
     return rows, best_model, idx
 
 
