@@ -124,3 +124,19 @@ def test_running_count_resumes_from_checkpoint(spark, sf001, tmp_path):
     land(parts[2:], f"{src}/log_lines.parquet")
     resumed = jobs.stream_running_count(spark, src, max_files_per_trigger=1, root=root)
     assert rows_of(resumed) == sql_rows(sf001, jobs.STREAM_RUNNING_COUNT_SQL)
+
+
+def test_late_rows_still_count(spark, sf001, tmp_path):
+    from kestrel.streaming.replay import land, time_pieces
+    src = str(tmp_path / "late")
+    for name, col in [("page_views", "ts"), ("adclick_log", "arrived")]:
+        df = spark.read.parquet(f"{sf001}/{name}.parquet")
+        parts = time_pieces(df, col, 4, 10)
+        key = df.columns[0]
+        late = parts[0].where(F.pmod(F.col(key), F.lit(7)) == 0)
+        parts = [parts[0].join(late.select(key), key, "left_anti").select(*df.columns),
+                 parts[1], parts[2], parts[3].unionByName(late)]
+        land(parts, f"{src}/{name}.parquet")
+    for fn in (jobs.page_counts_sliding, jobs.stream_category_top_n):
+        streamed = fn(spark, src, max_files_per_trigger=1)
+        assert rows_of(streamed) == rows_of(fn(spark, sf001))
