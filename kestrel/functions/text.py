@@ -5,6 +5,8 @@ All of them run inside the JVM (no Python per row) and keep whole lines.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,7 +31,6 @@ def split_keep_empty(col: str | Column, sep: str = " ") -> Column:
     Empty pieces between adjacent separators (and before a leading one) are
     kept; a line of only separators gives no pieces. ``sep`` is literal.
     """
-    import re
     lit = re.escape(sep)
     trimmed = F.regexp_replace(_c(col), f"(?:{lit})+$", "")
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
@@ -38,7 +39,6 @@ def split_keep_empty(col: str | Column, sep: str = " ") -> Column:
 
 def fields(col: str | Column, sep: str) -> Column:
     """All fields between literal separators, trailing empty fields included."""
-    import re
     return F.split(_c(col), re.escape(sep), -1)
 
 

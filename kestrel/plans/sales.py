@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kestrel.operators.relational import (collect_sorted, cogroup,
                                           distinct_on_key_partitions, top_n_per_group,
                                           top_n_values)
-from kestrel.sources.catalog import save_as_table
+from kestrel.sources.catalog import catalog_load, save_as_table, unique_name
 from kestrel.sources.tables import bounded_broadcast, read_table
 
 MONEY = "decimal(18,2)"
@@ -194,9 +194,7 @@ def order_lines_cogroup(spark: SparkSession, folder: str) -> DataFrame:
 def sales_catalog_load(spark: SparkSession, folder: str, table_name: str | None = None,
                        location: str | None = None) -> DataFrame:
     """Create the order-header catalog table if absent, append the orders, return it."""
-    from kestrel.sources.catalog import catalog_load
     orders = read_table(spark, folder, "stock_orders")
-    from kestrel.sources.catalog import unique_name
     return catalog_load(spark, orders, table_name or unique_name("stock_orders"), location)
 
 

@@ -9,6 +9,7 @@ merge.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,7 +70,6 @@ def read_batches(spark: SparkSession, path: str, schema=None,
     column holds text that partition discovery would read as another type.
     Returns None when nothing has been written yet.
     """
-    import os
     local = path[len("file:"):] if path.startswith("file:") else path
     if local.startswith("/") and not os.path.isdir(local):
         return None

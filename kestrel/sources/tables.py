@@ -7,6 +7,8 @@ so callers select only what they need.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +37,6 @@ def read_stream_table(spark: SparkSession, folder: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    import os
     local = path[len("file:"):] if path.startswith("file:") else path
     if os.path.isfile(local):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import dataclasses
+import re
+
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,7 +51,6 @@ def read_vectors(spark: SparkSession, path: str, sep: str = " ", label_sep: str
 
     Returns ``features array<double>`` and, with a label, ``label double``.
     """
-    import re
     lines = spark.read.text(path).where(F.trim("value") != "")
     if label_sep is not None:
         parts = F.split("value", re.escape(label_sep), 2)
@@ -66,7 +68,6 @@ def read_ratings(spark: SparkSession, path: str, sep: str = "::") -> DataFrame:
 
 def read_titles(spark: SparkSession, path: str, sep: str = "::") -> DataFrame:
     """Film titles 'item::title'; the title keeps any later separators."""
-    import re
     parts = F.split(F.col("value"), re.escape(sep), 2)
     return spark.read.text(path).select(parts[0].try_cast("bigint").alias("movie_id"),
                                         parts[1].alias("title"))
@@ -80,8 +81,6 @@ def inline_table(spark: SparkSession, rows, schema: StructType | str, slices: in
 
 def records_to_table(spark: SparkSession, records) -> DataFrame:
     """A table from dataclass instances or named tuples; columns keep the declared order."""
-    import dataclasses
-    from pyspark.sql import Row
     rows = []
     for rec in records:
         if dataclasses.is_dataclass(rec):

@@ -8,6 +8,8 @@ offset is ``(-length) mod step``. A row at time t is in every window with
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,6 @@ def with_window(df: DataFrame, ts: str | Column, length: int, step: int | None =
 
 def bucket_seconds(length: int, step: int | None = None) -> int:
     """Width of the time buckets whose rows all belong to the same windows."""
-    import math
     return math.gcd(int(length), int(step or length))
 
 
