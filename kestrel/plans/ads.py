@@ -385,5 +385,5 @@ SELECT user_id, size, (SELECT count(*) FROM s) AS groups FROM s
 """
 
 AD_CLICK_STREAM_BANS_SQL = AD_CLICK_STREAM_SQL.split("SELECT per.day")[0] + """
-SELECT user_id, make_timestamp(CAST((ban_batch + 1) * 10000000 AS BIGINT)) AS banned_from FROM bans
+SELECT user_id, to_timestamp(CAST((ban_batch + 1) * 10 AS BIGINT)) AS banned_from FROM bans
 """

@@ -464,7 +464,8 @@ def stream_top_search_terms(spark: SparkSession, folder: str, k: int = 3,
 
 def _windows_sql(table: str, t_us: str, length: int, step: int, where: str = "TRUE") -> str:
     L, S = length * 1_000_000, step * 1_000_000
-    return (f"(SELECT *, make_timestamp(e - {L}) AS window_start, make_timestamp(e) AS window_end "
+    return (f"(SELECT *, to_timestamp((e - {L}) // 1000000) AS window_start, "
+            f"to_timestamp(e // 1000000) AS window_end "
             f"FROM (SELECT *, unnest(range(({t_us} // {S} + 1) * {S}, (({t_us} + {L}) // {S}) * {S} + 1, {S})) AS e "
             f"FROM {table} WHERE {where}))")
 
