@@ -324,28 +324,31 @@ def count_per_record_of(rows: DataFrame, prior: DataFrame) -> tuple[DataFrame, D
 
 
 def stream_count_per_record(spark: SparkSession, folder: str, seed=DEFAULT_SEED,
-                            max_files_per_trigger: int | None = None, root: str | None = None) -> DataFrame:
-    """For each message, the running count of that exact message, once per record.
+                            max_files_per_trigger: int | None = None, root: str | None = None,
+                            snapshot_every: int = 10) -> DataFrame:
+    """For each incoming message, the running count of that exact message, once per record.
 
     Each batch numbers its rows per message in (received, line_id) order and
     adds the totals reached in earlier batches (or the seed count); hot
-    messages are numbered in ranges across tasks, not in one task.
+    messages are numbered in ranges across tasks, not in one task. Earlier
+    totals come from the newest snapshot plus the batches after it.
     """
     job = StreamJob(spark, "stream_count_per_record", root)
     seed_df = _seed_df(spark, seed, "line")
     stream = _messages(stream_table(spark, folder, "log_lines", max_files_per_trigger))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        done = job.read("totals", before=batch_id)
-        if done is None:
+        latest = job.state("totals", ["line"], batch_id)
+        if latest is None:
             prior = seed_df.select("line", F.col("seed").alias("base"))
         else:
-            latest = latest_per_key(done, ["line"]).select("line", F.col("total").alias("base"))
-            prior = (seed_df.join(latest, "line", "full_outer")
+            prior = (seed_df.join(latest.select("line", F.col("total").alias("base")), "line", "full_outer")
                      .select("line", F.coalesce("base", "seed").alias("base")))
-        records, totals = count_per_record_of(batch, prior)
+        lines = batch.select("line").distinct()
+        records, totals = count_per_record_of(batch, prior.join(lines, "line", "left_semi"))
         job.write(records, "records", batch_id)
         job.write(totals, "totals", batch_id)
+        job.maybe_snapshot("totals", ["line"], batch_id, snapshot_every)
 
     run_batches(stream, job, process)
     out = job.read("records")

@@ -140,3 +140,8 @@ def test_late_rows_still_count(spark, sf001, tmp_path):
     for fn in (jobs.page_counts_sliding, jobs.stream_category_top_n):
         streamed = fn(spark, src, max_files_per_trigger=1)
         assert rows_of(streamed) == rows_of(fn(spark, sf001))
+
+
+def test_count_per_record_with_snapshots(spark, sf001, landed):
+    many = jobs.stream_count_per_record(spark, landed, max_files_per_trigger=1, snapshot_every=2)
+    assert rows_of(many) == sql_rows(sf001, jobs.STREAM_COUNT_PER_RECORD_SQL)
