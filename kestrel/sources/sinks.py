@@ -9,12 +9,13 @@ merge.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.sources.fs import exists
+
 
 def text_sink(df: DataFrame, path: str, cols: Sequence[str] | None = None,
               sep: str = "\t", mode: str = "overwrite") -> None:
@@ -70,13 +71,12 @@ def read_batches(spark: SparkSession, path: str, schema=None,
     column holds text that partition discovery would read as another type.
     Returns None when nothing has been written yet.
     """
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if local.startswith("/") and not os.path.isdir(local):
+    if not exists(spark, path):
         return None
     try:
         df = spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
-    except Exception as err:  # an empty or missing folder on shared storage
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+    except Exception as err:  # a folder with no data files yet
+        if "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
     if before is not None:

@@ -7,11 +7,11 @@ so callers select only what they need.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.sources.fs import is_file
+
 # Rows above which a side is not broadcast; above it the join shuffles.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -37,8 +37,7 @@ def read_stream_table(spark: SparkSession, folder: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isfile(local):
+    if is_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     return reader.parquet(path)
 

@@ -57,10 +57,11 @@ class AdClickJob:
     """One ad-click stream job and its tables under ``root``."""
 
     def __init__(self, spark: SparkSession, folder: str, threshold: int = A.BAN_THRESHOLD,
-                 root: str | None = None):
+                 root: str | None = None, snapshot_every: int = 20):
         self.spark = spark
         self.folder = folder
         self.threshold = threshold
+        self.snapshot_every = snapshot_every
         self.job = StreamJob(spark, "ad_click_stream", root)
 
     # current values ---------------------------------------------------------
@@ -68,15 +69,15 @@ class AdClickJob:
               days: list[str] | None = None) -> DataFrame | None:
         """Current values of a keyed changelog, optionally only for some days.
 
-        The keyed tables are partitioned by day, so a batch that touches a
-        few days reads only those partitions, however old the stream is.
+        The keyed tables are partitioned by day and snapshotted every
+        ``snapshot_every`` batches, so a batch reads the newest snapshot and
+        the later batches of the days it touches, however old the stream is.
         """
-        changes = self.job.read(name, before=before, schema=TABLE_SCHEMAS.get(name))
-        if changes is None:
-            return None
-        if days is not None:
-            changes = changes.where(F.col("day").isin(days))
-        return latest_per_key(changes.drop("inserted_at"), keys)
+        if before is None:
+            changes = self.job.read(name, schema=TABLE_SCHEMAS.get(name))
+            return None if changes is None else latest_per_key(changes.drop("inserted_at"), keys)
+        where = None if days is None else F.col("day").isin(days)
+        return self.job.state(name, keys, before, TABLE_SCHEMAS.get(name), where)
 
     def bans(self, before: int | None = None) -> DataFrame | None:
         return self.job.read("bans", before=before)
@@ -150,6 +151,8 @@ class AdClickJob:
         self.job.write(out["bans"].select("user_id", "ban_batch",
                                           A.batch_start(F.col("ban_batch") + 1).alias("listed_at")),
                        "bans", batch_id)
+        for name, keys in (("daily", DAILY_KEYS), ("regional", REGION_KEYS)):
+            self.job.maybe_snapshot(name, keys, batch_id, self.snapshot_every, TABLE_SCHEMAS[name])
         for df in kept:
             df.unpersist()
 

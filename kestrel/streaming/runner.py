@@ -10,7 +10,6 @@ folder holds the source offsets, so a stopped job resumes where it left off.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.session import run_folder
+from kestrel.sources.fs import list_subfolders
 from kestrel.sources.sinks import latest_per_key, read_batches, write_batch
 from kestrel.sources.tables import read_stream_table
 
@@ -41,42 +41,43 @@ class StreamJob:
         return read_batches(self.spark, self.table(name), schema=schema, before=before)
 
     # keyed state with periodic snapshots ---------------------------------
-    def _snapshot_ids(self) -> list[int]:
-        path = self.table("snapshots")
-        local = path[len("file:"):] if path.startswith("file:") else path
-        if not os.path.isdir(local):
-            return []
-        return sorted(int(d.split("=", 1)[1]) for d in os.listdir(local) if d.startswith("upto="))
-
-    def state(self, name: str, keys: list[str], before: int) -> DataFrame | None:
+    def _snapshot_ids(self, name: str) -> list[int]:
+        names = list_subfolders(self.spark, self.table(f"{name}_snapshots"))
+        return sorted(int(d.split("=", 1)[1]) for d in names if d.startswith("upto="))
+
+    def state(self, name: str, keys: list[str], before: int, schema=None,
+              where=None) -> DataFrame | None:
         """Current value per key from changelog ``name``, as of the start of batch ``before``.
 
         Reads the newest snapshot taken before that batch plus only the
         changelog batches after it, so the cost does not grow with the
-        stream's age.
+        stream's age. ``where`` (a column condition) narrows both.
         """
-        snaps = [i for i in self._snapshot_ids() if i < before]
-        changes = self.read(name, before=before)
+        snaps = [i for i in self._snapshot_ids(name) if i < before]
+        changes = self.read(name, before=before, schema=schema)
         if snaps:
             upto = snaps[-1]
-            snap = self.spark.read.parquet(f"{self.table('snapshots')}/upto={upto}")
+            snap = self.spark.read.parquet(f"{self.table(name + '_snapshots')}/upto={upto}")
             newer = None if changes is None else changes.where(F.col("batch_id") > upto)
-            changes = snap if newer is None else snap.unionByName(newer)
+            changes = snap if newer is None else snap.unionByName(newer, allowMissingColumns=True)
         if changes is None:
             return None
+        if where is not None:
+            changes = changes.where(where)
         return latest_per_key(changes, keys)
 
-    def maybe_snapshot(self, name: str, keys: list[str], batch_id: int, every: int) -> None:
+    def maybe_snapshot(self, name: str, keys: list[str], batch_id: int, every: int,
+                       schema=None) -> None:
         """After every ``every``-th batch, write the current values as a snapshot.
 
         A snapshot for a batch id is rewritten whole if the batch is replayed.
         """
         if every <= 0 or (batch_id + 1) % every:
             return
-        current = self.state(name, keys, batch_id + 1)
+        current = self.state(name, keys, batch_id + 1, schema)
         if current is not None:
             current.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).write.mode(
-                "overwrite").parquet(f"{self.table('snapshots')}/upto={batch_id}")
+                "overwrite").parquet(f"{self.table(name + '_snapshots')}/upto={batch_id}")
 
 
 def run_batches(stream: DataFrame, job: StreamJob,

@@ -30,7 +30,7 @@ def landed_unaligned(spark, sf001, tmp_path_factory):
 
 
 def test_unaligned_batches_equal_batch_plan(spark, sf001, landed_unaligned, tmp_path):
-    job = stream_ads.AdClickJob(spark, landed_unaligned, 3, str(tmp_path / "job"))
+    job = stream_ads.AdClickJob(spark, landed_unaligned, 3, str(tmp_path / "job"), snapshot_every=2)
     job.run(max_files_per_trigger=1)
     want = ads.ad_click_stream_batch(spark, sf001, 3)
     assert rows_of(job.daily()) == rows_of(want["daily"])
