@@ -137,10 +137,10 @@ def recommend_unseen_of(model: ALSModel, idx: Indexed, clean_df: DataFrame, titl
         t = R.most_active_user(clean_df)
     else:
         t = spark.createDataFrame([(int(target),)], "user_id bigint")
-    tu = t.join(idx.users, "user_id").select("u")
+    tu = t.join(idx.users, "user_id").select("u").scalar()
     rated = clean_df.join(F.broadcast(t), "user_id").select("movie_id")
     films = idx.films.join(rated, "movie_id", "left_anti")
-    pairs = F.broadcast(tu).crossJoin(films)
+    pairs = films.where(tu.isNotNull()).withColumn("u", tu)
     scored = model.transform(pairs).where(~F.isnan("prediction"))
     ranked = (scored.orderBy(F.col("prediction").desc(), F.col("movie_id").asc()).limit(n)
               .withColumn("rank", F.row_number().over(

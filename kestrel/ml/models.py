@@ -117,6 +117,18 @@ def kmeans_assign(spark: SparkSession, folder: str, k: int = 2, max_iter: int =
     return assigned.select("point_id", "cluster", "dist2")
 
 
+def kmeans_cost(spark: SparkSession, folder: str, k: int = 2, max_iter: int = 20) -> DataFrame:
+    """The clustering cost as one row: points, clusters and total squared distance.
+
+    The sum of every point's squared distance to its own centre (the
+    ``dist2`` of ``kmeans_assign``), aggregated on the executors.
+    """
+    assigned, _ = stable_kmeans(load_points(spark, folder), "features", k, max_iter)
+    return assigned.agg(F.count("*").alias("points"),
+                        F.countDistinct("cluster").cast("int").alias("clusters"),
+                        F.coalesce(F.sum("dist2"), F.lit(0.0)).alias("cost"))
+
+
 def segment_locations(spark: SparkSession, folder: str, k: int = 3, max_iter: int = 20) -> DataFrame:
     """Order locations clustered by unscaled (total quantity, total amount)."""
     orders, details, _ = sales.load_star(spark, folder)

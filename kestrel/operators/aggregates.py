@@ -38,8 +38,7 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 def group_size_profile(df: DataFrame, key: str) -> DataFrame:
     """Number of groups and the size of each: per-key counts combine per task first."""
     sizes = df.groupBy(key).agg(F.count("*").alias("size"))
-    groups = sizes.agg(F.count("*").alias("groups"))
-    return sizes.crossJoin(F.broadcast(groups))
+    return sizes.withColumn("groups", sizes.agg(F.count("*")).scalar())
 
 
 def latest_value_per_key(df: DataFrame, key: str, value: str | Column, order: str) -> DataFrame:

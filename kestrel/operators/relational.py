@@ -51,9 +51,18 @@ def join_on(left: DataFrame, right: DataFrame, keys: str | Sequence[str],
     return out
 
 
-def join_cross(left: DataFrame, right: DataFrame) -> DataFrame:
-    """All pairs of two inputs. Only for inputs of known small size."""
-    return left.crossJoin(right)
+def join_cross(left: DataFrame, right: DataFrame, max_right_rows: int = 10_000) -> DataFrame:
+    """All pairs of two inputs, for a right side of checked small size.
+
+    The output has ``len(left) * len(right)`` rows, so the right side is
+    counted first (reading at most ``max_right_rows + 1`` rows) and
+    broadcast; a larger right side is refused rather than shuffled into a
+    product that grows with the square of the data.
+    """
+    n = right.limit(max_right_rows + 1).count()
+    if n > max_right_rows:
+        raise ValueError(f"right side has more than {max_right_rows} rows; join on a key instead")
+    return left.crossJoin(F.broadcast(right))
 
 
 def join_salted(skewed: DataFrame, other: DataFrame, keys: str | Sequence[str],

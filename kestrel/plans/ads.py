@@ -115,8 +115,8 @@ def join_salted_members(spark: SparkSession, folder: str, salts: int = 32,
     clicks = load_clicks(spark, folder).select("click_id", "user_id", "ad_id")
     members = read_table(spark, folder, "site_members").select("user_id", "name")
     counts = clicks.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count("*").alias("n"))
-    total = clicks.agg(F.count("*").alias("total"))
-    hot = (counts.crossJoin(total).where(F.col("n") > F.col("total") * F.lit(hot_share))
+    total = clicks.agg(F.count("*")).scalar()
+    hot = (counts.where(F.col("n") > total * F.lit(hot_share))
            .orderBy(F.col("n").desc()).limit(max_hot).select("user_id"))
     return join_salted(clicks, members, "user_id", salts, hot_keys=hot).select(
         "click_id", "user_id", "ad_id", "name")

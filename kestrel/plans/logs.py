@@ -224,9 +224,8 @@ def text_roundtrip_audit(spark: SparkSession, folder: str, out: str | None = Non
     lines_sink(lines, out)
     back = spark.read.text(out)
     before = token_total(lines, "line").withColumnRenamed("n", "before")
-    after = token_total(back, "value").withColumnRenamed("n", "after")
-    return (before.crossJoin(after)
-            .withColumn("agree", F.col("before") == F.col("after")))
+    after = token_total(back, "value").scalar()
+    return before.select("before", after.alias("after"), (F.col("before") == after).alias("agree"))
 
 
 # Exact DuckDB statements of the same reports, used by the tests.

@@ -72,12 +72,10 @@ def ratings_split_modulo(spark: SparkSession, folder: str) -> DataFrame:
 
 def baseline_rmse_of(split_df: DataFrame, model_rmse: float | None = None) -> DataFrame:
     """RMSE of predicting the train-plus-validation mean on test, and a model's gain."""
-    mean = split_df.where(F.col("split") != "test").agg(F.avg("rating").alias("mean_rating"))
+    mean = split_df.where(F.col("split") != "test").agg(F.avg("rating")).scalar()
     test = split_df.where(F.col("split") == "test")
-    scored = (test.crossJoin(F.broadcast(mean))
-              .agg(F.first("mean_rating").alias("m2"), F.count("*").alias("test_ratings"),
-                   F.sqrt(F.avg(F.pow(F.col("rating") - F.col("mean_rating"), 2))).alias("baseline_rmse")))
-    out = mean.crossJoin(scored).drop("m2")
+    out = test.agg(mean.alias("mean_rating"), F.count("*").alias("test_ratings"),
+                   F.sqrt(F.avg(F.pow(F.col("rating") - mean, 2))).alias("baseline_rmse"))
     gain = (F.lit(None).cast("double") if model_rmse is None else
             (F.col("baseline_rmse") - F.lit(float(model_rmse))) / F.col("baseline_rmse") * 100)
     return out.select("mean_rating", "test_ratings", "baseline_rmse", gain.alias("gain_pct"))
@@ -119,12 +117,12 @@ def user_cosine_similarity_of(clean_df: DataFrame, target: int | None = None) ->
     dots = (clean_df.join(target_ratings, "movie_id")
             .groupBy("user_a", "user_id").agg(F.sum(F.col("rating") * F.col("r_a")).alias("dot")))
     norms = clean_df.groupBy("user_id").agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm"))
-    target_norm = (norms.join(t, norms.user_id == t.user_a)
-                   .select("user_a", F.col("norm").alias("norm_a")))
-    return (norms.crossJoin(F.broadcast(target_norm))
+    user_a = t.select("user_a").scalar()
+    norm_a = norms.join(t, norms.user_id == t.user_a).select("norm").scalar()
+    return (norms.where(norm_a.isNotNull()).withColumn("user_a", user_a)
             .join(dots, ["user_a", "user_id"], "left")
             .select(F.col("user_a"), F.col("user_id").alias("user_b"),
-                    F.coalesce(F.col("dot") / (F.col("norm_a") * F.col("norm")), F.lit(0.0)).alias("cosine")))
+                    F.coalesce(F.col("dot") / (norm_a * F.col("norm")), F.lit(0.0)).alias("cosine")))
 
 
 def user_cosine_similarity(spark: SparkSession, folder: str, target: int | None = None) -> DataFrame:

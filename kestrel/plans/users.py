@@ -66,6 +66,20 @@ def member_view_report(spark: SparkSession, folder: str, members_table: str | No
     return report
 
 
+def forum_page_uv_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct viewers per forum page per day of the feed; anonymous viewers are one user (-1).
+
+    The daily counterpart of the five-second stream metric. The distinct
+    count is planned as an aggregation on (day, page, user) followed by a
+    count per (day, page), both combined per task before the shuffle, so a
+    hot page spreads over its users rather than landing in one task.
+    """
+    views = read_table(spark, folder, "forum_log").where(F.col("action") == "View")
+    viewer = F.coalesce(F.col("user_id"), F.lit(-1).cast("bigint"))
+    return (views.groupBy("day", "page_id")
+            .agg(F.count_distinct(viewer).alias("uv")))
+
+
 def user_activity_cogroup(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: their view ids, forum message offsets and member names, side by side."""
     views = read_table(spark, folder, "page_views").where(F.col("user_id").isNotNull())
@@ -110,3 +124,9 @@ SELECT k.user_id, coalesce(v.views, []::BIGINT[]) AS views, coalesce(f.messages,
 FROM k LEFT JOIN v ON k.user_id = v.user_id LEFT JOIN f ON k.user_id = f.user_id
 LEFT JOIN m ON k.user_id = m.user_id
 """
+
+FORUM_PAGE_UV_DAILY_SQL = """
+SELECT day, page_id, count(DISTINCT coalesce(user_id, -1)) AS uv
+FROM forum_log WHERE action = 'View'
+GROUP BY day, page_id
+"""

@@ -26,6 +26,7 @@ CASES = [
     (users.page_views_with_members, users.PAGE_VIEWS_WITH_MEMBERS_SQL),
     (users.member_view_report, users.MEMBER_VIEW_REPORT_SQL),
     (users.user_activity_cogroup, users.USER_ACTIVITY_COGROUP_SQL),
+    (users.forum_page_uv_daily, users.FORUM_PAGE_UV_DAILY_SQL),
 ]
 
 

@@ -31,6 +31,15 @@ def test_kmeans_stable(spark, sf001):
         assert np.allclose(members.mean(axis=0), m, rtol=1e-6, atol=1e-9)
 
 
+def test_kmeans_cost_is_sum_of_distances(spark, sf001):
+    ids, X, _, _ = _points(spark, sf001)
+    fit = [np.array(r.centre) for r in models.kmeans_fit(spark, sf001).collect()]
+    brute = sum(min(np.sum((x - m) ** 2) for m in fit) for x in X)
+    row = models.kmeans_cost(spark, sf001).first()
+    assert row.points == len(X) and row.clusters == len(fit)
+    assert abs(row.cost - brute) <= 1e-6 * max(1.0, brute)
+
+
 def test_segment_locations_stable(spark, sf001):
     rows = models.segment_locations(spark, sf001).collect()
     P = np.array([[r.qty, r.amount] for r in rows], dtype=float)

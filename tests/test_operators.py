@@ -96,3 +96,16 @@ def test_collect_as_map_and_profile(spark):
     assert agg.collect_as_map(df, "k", "v", "t") == {"a": 2, "b": 5}
     prof = agg.group_size_profile(df, "k").collect()
     assert {r.k: r.size for r in prof} == {"a": 2, "b": 1} and prof[0].groups == 2
+
+
+def test_cross_join_checks_right_size(spark):
+    a = _kv(spark, [(1, "a"), (2, "b"), (None, "n")])
+    b = _kv(spark, [(7, "x"), (8, "y")], "other string")
+    pairs = rel.join_cross(a, b.select(F.col("key").alias("k2"), "other")).collect()
+    assert len(pairs) == 6
+    try:
+        rel.join_cross(a, b, max_right_rows=1)
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("a right side over the bound must be refused")
