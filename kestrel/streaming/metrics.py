@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import field, fields, strip_brackets, words
@@ -236,11 +236,14 @@ def trending_partial(lines: DataFrame, lengths: Sequence[int] = (60, 10)) -> Dat
 
 def trending_finish(parts: DataFrame, k: int = 10) -> DataFrame:
     totals = sum_by(parts, ["length_s"] + W + ["word"], ["n"])
-    w = Window.partitionBy("length_s", *W)
-    with_distinct = totals.withColumn("distinct", F.count("*").over(w))
-    ranked = top_n_per_group(with_distinct, ["length_s"] + W,
+    # Words per window as a grouped count (combined per task), not a window
+    # over each whole group, so only the top k rows per task and window and
+    # one count row per window are shuffled.
+    distinct = totals.groupBy("length_s", *W).agg(F.count("*").alias("distinct"))
+    ranked = top_n_per_group(totals, ["length_s"] + W,
                              [F.col("n").desc(), F.col("word").asc()], k)
-    return ranked.select("length_s", *W, F.col("rank").cast("int"), "word", "n", "distinct")
+    return (ranked.join(distinct, ["length_s", *W])
+            .select("length_s", *W, F.col("rank").cast("int"), "word", "n", "distinct"))
 
 
 def clicks_per_province_ad_partial(clicks: DataFrame, length: int = 60, step: int = 20) -> DataFrame:
