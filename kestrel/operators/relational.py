@@ -197,13 +197,3 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int = 3, rank_col: str = "r
     """The first ``k`` rows in a total order, with their rank."""
     w = Window.orderBy(*order)
     return df.orderBy(*order).limit(k).withColumn(rank_col, F.row_number().over(w))
-
-
-def distinct_on_key_partitions(df: DataFrame, key: str) -> DataFrame:
-    """Drop identical rows after hash-partitioning on ``key``.
-
-    Deduplication groups by all columns; hashing on one of them satisfies that
-    grouping and also the partitioning a later join on ``key`` needs, so the
-    table is shuffled once instead of twice.
-    """
-    return df.repartition(key).dropDuplicates()

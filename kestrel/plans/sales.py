@@ -12,9 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators.relational import (collect_sorted, cogroup,
-                                          distinct_on_key_partitions, top_n_per_group,
-                                          top_n_values)
+from kestrel.operators.relational import collect_sorted, cogroup, top_n_per_group, top_n_values
 from kestrel.sources.catalog import catalog_load, save_as_table, unique_name
 from kestrel.sources.tables import bounded_broadcast, read_table
 
@@ -41,13 +39,15 @@ def load_star(spark: SparkSession, folder: str):
 def clean_lines_with_orders(orders: DataFrame, details: DataFrame) -> DataFrame:
     """Deduplicated lines joined to deduplicated headers on order_id.
 
-    Both sides are hash-partitioned on order_id once; deduplication and the
-    join reuse that partitioning. Header rows equal in order_id are copies,
-    so headers are deduplicated on order_id alone and unused header columns
-    are never read.
+    Header rows equal in order_id are copies, so headers are deduplicated on
+    order_id alone and unused header columns are never read. Both
+    deduplications combine copies per task before their shuffle, so a
+    much-repeated order costs one row per task; lines are shuffled on all
+    their columns, so one very large order spreads over many tasks, and
+    adaptive execution splits that order's partition in the join.
     """
-    o = orders.repartition("order_id").dropDuplicates(["order_id"])
-    d = distinct_on_key_partitions(details, "order_id")
+    o = orders.dropDuplicates(["order_id"])
+    d = details.dropDuplicates()
     return d.join(o, "order_id", "inner")
 
 
