@@ -404,7 +404,7 @@ def ranked_window_job(spark: SparkSession, folder: str, source: str, name: str,
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = prep(batch).persist()
         mine = partial(batch).withColumn("end_day", _end_day()).persist()
-        job.write(mine, "partials", batch_id, ["end_day"], cluster=True)
+        job.write(mine, "partials", batch_id, ["end_day"], cluster=8)
         job.write(batch.agg(F.max(F.unix_micros(time_col)).alias("max_us")), "clock", batch_id)
         batch.unpersist()
         prev_wm, wm = clock(before=batch_id), clock(upto=batch_id)

@@ -34,7 +34,7 @@ class StreamJob:
         return f"{self.root}/{name}"
 
     def write(self, df: DataFrame, name: str, batch_id: int, partition_by=(),
-              cluster: bool = False) -> None:
+              cluster: int = 0) -> None:
         write_batch(df, self.table(name), batch_id, partition_by, cluster)
 
     def read(self, name: str, before: int | None = None, schema=None) -> DataFrame | None:
