@@ -87,15 +87,16 @@ def yearly_max_order(spark: SparkSession, folder: str) -> DataFrame:
 def yearly_best_item_of(orders: DataFrame, details: DataFrame, dates: DataFrame) -> DataFrame:
     """Per year, the item(s) with the highest exact sales amount, ties kept.
 
-    The per-year maximum is a tiny table (one row per year) joined back to
-    the per-(year, item) totals, instead of a window over whole years.
+    The per-year maximum (one row per year) is joined back to the
+    per-(year, item) totals, instead of a window over whole years; adaptive
+    execution broadcasts it after measuring its size at run time.
     """
     per_item = (_dated(orders, details, dates)
                 .groupBy("the_year", "item_id")
                 .agg(money_sum().alias("amount"))
                 .where(F.col("amount").isNotNull()))
     best = per_item.groupBy("the_year").agg(F.max("amount").alias("amount"))
-    return (per_item.join(F.broadcast(best), ["the_year", "amount"], "inner")
+    return (per_item.join(best, ["the_year", "amount"], "inner")
             .select("the_year", "item_id", F.col("amount").cast("double").alias("amount")))
 
 
