@@ -281,7 +281,7 @@ def chi_square_scores(points: DataFrame, col: str = "features", label: str = "la
     n = points.count()
     rows_t = cells.groupBy("j", "v").agg(F.sum("o").alias("r"))
     cols_t = cells.groupBy("j", label).agg(F.sum("o").alias("c"))
-    stat = (cells.join(rows_t, ["j", "v"]).join(F.broadcast(cols_t), ["j", label])
+    stat = (cells.join(rows_t, ["j", "v"]).join(cols_t, ["j", label])
             .groupBy("j").agg((F.sum(F.col("o") * F.col("o") * F.lit(float(n)) /
                                      (F.col("r") * F.col("c"))) - F.lit(float(n))).alias("stat")))
     shape = (cells.groupBy("j").agg(F.count_distinct("v").alias("cats"),
