@@ -50,15 +50,19 @@ def member_view_report(spark: SparkSession, folder: str, members_table: str | No
     """Views per member through the catalog and SQL, written as JSON lines.
 
     site_members is saved as a catalog table (replacing it), page_views is
-    registered as a temporary view, and one SQL statement joins them.
+    registered as a temporary view, and one SQL statement joins them. Views
+    are counted per user before the join (combined per task), so the join
+    sees one row per user however many views a hot user has.
     """
     members_table = members_table or unique_name("site_members")
     save_as_table(spark, read_table(spark, folder, "site_members"), members_table)
     view = unique_name("page_views_v")
     read_table(spark, folder, "page_views").createOrReplaceTempView(view)
     report = spark.sql(f"""
-        SELECT m.user_id, m.name, count(*) AS views
-        FROM `{members_table}` m JOIN `{view}` v ON m.user_id = v.user_id
+        SELECT m.user_id, m.name, sum(v.n) AS views
+        FROM `{members_table}` m
+        JOIN (SELECT user_id, count(*) AS n FROM `{view}` GROUP BY user_id) v
+          ON m.user_id = v.user_id
         GROUP BY m.user_id, m.name
         ORDER BY views DESC, m.user_id ASC""")
     report = cut_lineage(report)
