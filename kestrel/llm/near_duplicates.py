@@ -12,10 +12,10 @@ fragment by fragment:
   own and summed per pair.
 
 Texts with equal sets are one node. A group of very many similar texts would
-have a pair for each two of them, so every text is first compared with the
-two texts it shares most with among those that come first or last for a
-shingle. Only pairs that these links leave in different groups are compared
-after that, which cannot miss a connection.
+have a pair for each two of them, so every text is first compared with only one
+other: the text it shares most with among those that come first for a shingle.
+Only pairs that these links leave in different groups are compared after that,
+which cannot miss a connection.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from kestrel.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
-FRAGMENTS = 8
+FRAGMENT_BITS = 3  # the global order is cut into 2**3 fragments
 # Shingles in at least this many different texts go to the end of the global
 # order. The list of them is kept short enough to send to every task; which
 # shingles are on it changes the work, never the result.
@@ -138,44 +138,61 @@ def set_beginnings(texts: DataFrame) -> DataFrame:
 
 
 def fragment_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles of each set, divided by the fragment of the global order they lie in."""
+    """The shingles of each set by fragment of the global order, once for each of its ``hubs``."""
     for batch in batches:
-        for _, shingle, first, set_id in shingle_sets(batch.column("text")):
-            fragment = (shingle >> np.uint64(61)).astype(np.int64)
-            owner = np.repeat(np.arange(len(set_id)), np.diff(first))
-            head = np.flatnonzero(np.diff(owner * FRAGMENTS + fragment, prepend=-1))
+        for begin, shingle, first, set_id in shingle_sets(batch.column("text")):
+            hubs = batch.column("hubs").slice(begin, len(set_id))
+            size = np.diff(first)
+            owner = np.repeat(np.arange(len(size)), size)
+            fragment = (shingle >> np.uint64(64 - FRAGMENT_BITS)).astype(np.int64)
+            head = np.flatnonzero(np.diff((owner << FRAGMENT_BITS) + fragment, prepend=-1))
             lists = pa.ListArray.from_arrays(pa.array(np.append(head, len(shingle)).astype(np.int32)), _long(shingle))
-            yield pa.RecordBatch.from_arrays([_long(set_id[owner[head]]), pa.array(fragment[head].astype(np.int32)), lists],
-                                             ["set_id", "fragment", "shingles"])
+            text = owner[head]
+            count = np.asarray(hubs.value_lengths())[text]
+            row = np.repeat(np.arange(len(head)), count)
+            flat = hubs.take(pa.array(text)).flatten()
+            for k in range(0, len(row), 4096):
+                part = row[k:k + 4096]
+                yield pa.RecordBatch.from_arrays(
+                    [flat.slice(k, len(part)), _long(set_id[text[part]]), pa.array(size[text[part]].astype(np.int32)),
+                     pa.array(fragment[head[part]].astype(np.int32)), lists.take(pa.array(part))],
+                    ["hub", "set_id", "size", "fragment", "shingles"])
 
 
 def linked_pairs(pairs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``, ``size_a``, ``size_b``) whose whole overlap links them."""
+    """Those of ``pairs`` (``a``, ``b``) whose whole overlap links them.
+
+    The shingles of ``a`` travel to ``b``, fragment by fragment.
+    """
     pairs = stored(pairs, "near_pairs")
-    nodes = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    sources = members.join(nodes, "set_id").groupBy("set_id").agg(F.min("text_key").alias("text_key")).select("text_key")
-    sets = stored(texts.join(sources, "text_key").select("text").mapInArrow(
-        fragment_sets, "set_id long, fragment int, shingles array<long>"), "near_sets")
-    left = sets.select(F.col("set_id").alias("a"), "fragment", F.col("shingles").alias("shingles_a"))
-    right = sets.select(F.col("set_id").alias("b"), "fragment", F.col("shingles").alias("shingles_b"))
-    return (pairs.join(left, "a").join(right, ["b", "fragment"])
-            .select("a", "b", "size_a", "size_b", "fragment", F.size(F.array_intersect("shingles_a", "shingles_b")).alias("both"))
+    nodes = (pairs.select(F.col("a").alias("set_id"), F.col("b").alias("hub")).union(pairs.select("b", "b"))
+             .groupBy("set_id").agg(F.collect_set("hub").alias("hubs")))
+    sources = stored(members.join(nodes, "set_id").groupBy("set_id").agg(F.min("text_key").alias("text_key"), F.first("hubs").alias("hubs"))
+                     .select("text_key", "hubs"), "near_sources")
+    sets = stored(texts.join(sources, "text_key").select("text", "hubs").mapInArrow(
+        fragment_sets, "hub long, set_id long, size int, fragment int, shingles array<long>"), "near_sets")
+    hubs = sets.where("set_id = hub").select("hub", "fragment", F.col("size").alias("hub_size"), F.col("shingles").alias("hub_shingles"))
+    return (sets.where("set_id != hub").join(hubs, ["hub", "fragment"])
+            .select("set_id", "hub", "size", "hub_size", "fragment", F.size(F.array_intersect("shingles", "hub_shingles")).alias("both"))
             # Repeated rows of a text give its fragments twice.
-            .groupBy("a", "b", "size_a", "size_b", "fragment").agg(F.max("both").alias("both"))
-            .groupBy("a", "b", "size_a", "size_b").agg(F.sum("both").alias("both"))
-            .where(F.col("both") >= needed(F.col("size_a"), F.col("size_b"))).select("a", "b"))
+            .groupBy("set_id", "hub", "size", "hub_size", "fragment").agg(F.max("both").alias("both"))
+            .groupBy("set_id", "hub", "size", "hub_size").agg(F.sum("both").alias("both"))
+            .where(F.col("both") >= needed(F.col("size"), F.col("hub_size"))).select(F.col("set_id").alias("a"), F.col("hub").alias("b")))
+
+
+def may_link(size: Column, other: Column, both: Column) -> Column:
+    """Whether sets of these sizes with ``both`` common shingles in their beginnings may be linked."""
+    similar = 100 * F.least(size, other) >= MIN_PERCENT * F.greatest(size, other)
+    return similar & (both + F.greatest(after_beginning(size), after_beginning(other)) >= needed(size, other))
 
 
 def promising_pairs(postings: DataFrame) -> DataFrame:
-    """Each set with the sets it shares most with, among the first and the last one of every shingle."""
-    picked = []
-    for end in ("lowest", "highest"):
-        shared = (postings.where(F.col("set_id") != F.col(f"{end}.set_id")).groupBy("set_id", "size", end).agg(F.count("*").alias("both"))
-                  .where(F.col("both") + F.greatest(after_beginning(F.col("size")), after_beginning(F.col(f"{end}.size")))
-                         >= needed(F.col("size"), F.col(f"{end}.size"))))
-        picked.append(shared.groupBy("set_id", "size").agg(F.max_by(end, F.struct("both", end)).alias("other")))
-    return (picked[0].union(picked[1]).select(F.col("set_id").alias("a"), F.col("other.set_id").alias("b"),
-                                              F.col("size").alias("size_a"), F.col("other.size").alias("size_b")).distinct())
+    """Each set with the one it shares most with, among the sets that come first for a shingle."""
+    other = F.col("lowest.size")
+    shared = (postings.where("set_id != lowest.set_id").groupBy("set_id", "size", "lowest").agg(F.count("*").alias("both"))
+              .where(may_link(F.col("size"), other, F.col("both"))))
+    return (shared.groupBy("set_id").agg(F.max_by("lowest.set_id", F.struct("both", "lowest")).alias("b"))
+            .select(F.col("set_id").alias("a"), "b"))
 
 
 def remaining_pairs(postings: DataFrame, groups: DataFrame) -> DataFrame:
@@ -187,11 +204,11 @@ def remaining_pairs(postings: DataFrame, groups: DataFrame) -> DataFrame:
     named = stored(named.where("mixed").drop("mixed"), "near_mixed")
     a, b = (named.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("set_id", "size", "component")]) for side in "ab")
     size_a, size_b = F.col("size_a"), F.col("size_b")
-    both_sizes = ((size_a < size_b) | ((size_a == size_b) & (F.col("set_id_a") < F.col("set_id_b")))) & (100 * size_a >= MIN_PERCENT * size_b)
-    return (a.join(b, "shingle").where(both_sizes & (F.col("component_a") != F.col("component_b")))
+    ordered = ((size_a < size_b) | ((size_a == size_b) & (F.col("set_id_a") < F.col("set_id_b")))) & (100 * size_a >= MIN_PERCENT * size_b)
+    return (a.join(b, "shingle").where(ordered & (F.col("component_a") != F.col("component_b")))
             .groupBy("set_id_a", "set_id_b", "size_a", "size_b").agg(F.count("*").alias("both"))
-            .where(F.col("both") + F.greatest(after_beginning(size_a), after_beginning(size_b)) >= needed(size_a, size_b))
-            .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"), "size_a", "size_b"))
+            .where(may_link(size_a, size_b, F.col("both")))
+            .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -211,8 +228,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     # A beginning's shingle matters only if another set has it too.
     entry = F.struct("set_id", "size")
     by_shingle = Window.partitionBy("shingle")
-    postings = stored(set_beginnings(texts).withColumns({"lowest": F.min(entry).over(by_shingle), "highest": F.max(entry).over(by_shingle)})
-                      .where("lowest != highest").dropDuplicates(["shingle", "set_id"]), "near_postings")
+    postings = stored(set_beginnings(texts).withColumns({"lowest": F.min(entry).over(by_shingle), "highest": F.max("set_id").over(by_shingle)})
+                      .where("lowest.set_id != highest").drop("highest").dropDuplicates(["shingle", "set_id"]), "near_postings")
 
     links = stored(linked_pairs(promising_pairs(postings), texts, members), "near_links")
     groups = connected_components(links)
