@@ -137,7 +137,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
              .where("toxic = most").select("doc_id", "toxic").where(~held_out))
     training = stored(texts.join(known, "doc_id"), "toxicity_training")
     lexicon = learn_lexicon(training)
-    weighed = score_texts(training.select("text", "toxic"), lexicon)
+    weighed = stored(score_texts(training.select("text", "toxic"), lexicon), "toxicity_weights")
     share = weighed.agg(F.avg("toxic")).first()[0]
     if share and share < 1:
         points = VectorAssembler(inputCols=["toxic_weight"], outputCol="features").transform(weighed)
