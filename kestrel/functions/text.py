@@ -57,3 +57,8 @@ def is_integer_text(col: Column) -> Column:
 def strip_brackets(col: Column) -> Column:
     """Remove one leading '[' and one trailing ']'."""
     return F.regexp_replace(F.regexp_replace(col, r"^\[", ""), r"\]$", "")
+
+
+def strip_spaces(col: str) -> Column:
+    """Text without leading and trailing white space of any kind."""
+    return F.regexp_replace(F.col(col), r"(?U)^\s+|\s+$", "")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from kestrel.operators.ordering import with_global_position
 from kestrel.plans import ratings as R
 from kestrel.session import cut_lineage, run_folder
-from kestrel.sources.tables import bounded_broadcast, read_table
+from kestrel.sources.tables import read_table
 
 GRID_RANKS = (8, 12)
 GRID_REGS = (0.1, 10.0)
@@ -45,12 +45,13 @@ class Indexed:
 def index_ratings(clean_df: DataFrame) -> Indexed:
     users = cut_lineage(dense_index(clean_df, "user_id", "u"))
     films = cut_lineage(dense_index(clean_df, "movie_id", "i"))
-    rated = (clean_df.join(users, "user_id").join(bounded_broadcast(films), "movie_id"))
+    rated = (clean_df.join(users, "user_id").join(films, "movie_id"))
     return Indexed(rated, users, films)
 
 
 def als(rank: int, reg: float, iterations: int, seed: int = SEED) -> ALS:
-    return ALS(rank=rank, regParam=reg, maxIter=iterations, userCol="u", itemCol="i",
+    blocks = max(10, SparkSession.active().sparkContext.defaultParallelism)
+    return ALS(rank=rank, regParam=reg, maxIter=iterations, userCol="u", itemCol="i", numUserBlocks=blocks, numItemBlocks=blocks,
                ratingCol="rating", coldStartStrategy="drop", seed=seed,
                checkpointInterval=5)
 
@@ -113,8 +114,12 @@ def factor_recommend_of(clean_df: DataFrame, rank: int = 2, reg: float = 0.01, i
     idx = index_ratings(clean_df)
     model = als(rank, reg, iterations).fit(idx.ratings)
     top = model.recommendForAllUsers(1).select("u", F.col("recommendations")[0].alias("r"))
+    # Films with equal factors tie for every user; the one with the smallest id stands for them.
+    factors = model.itemFactors.join(idx.films, F.col("id") == F.col("i")).select("i", "movie_id", "features")
+    smallest = factors.groupBy("features").agg(F.min("movie_id").alias("movie_id"))
+    named = factors.drop("movie_id").join(smallest, "features").select("i", "movie_id")
     result = (top.join(idx.users, "u")
-              .join(bounded_broadcast(idx.films), F.col("r.i") == F.col("i"))
+              .join(named, F.col("r.i") == F.col("i"))
               .select("user_id", "movie_id", F.col("r.rating").cast("double").alias("score")))
     return result, model, idx
 
@@ -145,7 +150,7 @@ def recommend_unseen_of(model: ALSModel, idx: Indexed, clean_df: DataFrame, titl
     ranked = (scored.orderBy(F.col("prediction").desc(), F.col("movie_id").asc()).limit(n)
               .withColumn("rank", F.row_number().over(
                   Window.orderBy(F.col("prediction").desc(), F.col("movie_id").asc()))))
-    return (ranked.join(bounded_broadcast(titles.select("movie_id", "title")), "movie_id", "left")
+    return (ranked.join(titles.select("movie_id", "title"), "movie_id", "left")
             .select(F.col("rank").cast("int"), "movie_id", "title",
                     F.col("prediction").cast("double").alias("score")))
 

@@ -73,7 +73,7 @@ def _means(assigned: DataFrame, col: str, d: int) -> dict[int, list[float]]:
 
 
 def stable_kmeans(df: DataFrame, col: str = "features", k: int = 2, max_iter: int = 20,
-                  seed: int = SEED, polish_rounds: int = 50):
+                  seed: int = SEED):
     """k-means whose final partition is stable: every row's nearest mean is its own.
 
     ``pyspark.ml`` KMeans (k-means|| start, at most ``max_iter`` rounds) gives
@@ -87,16 +87,13 @@ def stable_kmeans(df: DataFrame, col: str = "features", k: int = 2, max_iter: in
     model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="__v", tol=0.0).fit(
         _with_vector(data, col, "__v"))
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    prev = None
-    for _ in range(polish_rounds):
-        assigned = _assign(data, col, centres)
-        means = _means(assigned, col, d)
-        labels = sorted(means)
-        new = [means[i] for i in labels]
-        if prev is not None and np.allclose(np.array(new), np.array(prev), rtol=0, atol=0):
-            break
-        prev, centres = new, new
-    assigned = _assign(data, col, centres)
+    seen = set()
+    while str(centres) not in seen:  # equal means: no row changed its cluster
+        seen.add(str(centres))
+        means = _means(_assign(data, col, centres), col, d)
+        centres = [means[i] for i in sorted(means)]
+    data.unpersist()
+    assigned = _assign(df, col, centres)
     return assigned, {i: c for i, c in enumerate(centres)}
 
 

@@ -1,60 +1,12 @@
-"""Aggregation helpers: counts, sums, lists per key and small results for the caller."""
+"""Aggregation helpers."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators.relational import collect_sorted
-
-
-def count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count("*").alias("n"))
-
-
-def global_sum_mean(df: DataFrame, col: str) -> DataFrame:
-    return df.agg(F.sum(col).alias("sum"), F.avg(col).alias("mean"))
-
-
-def sum_by_key(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in cols])
-
-
-def count_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.groupBy(*keys).agg(F.count("*").alias("n"))
-
-
-def collect_by_key(df: DataFrame, key: str, col: str, out: str = "values") -> DataFrame:
-    """All values per key, duplicates and nulls kept, sorted (one list per key)."""
-    return df.groupBy(key).agg(collect_sorted(col).alias(out))
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    return df.distinct()
-
 
 def group_size_profile(df: DataFrame, key: str) -> DataFrame:
     """Number of groups and the size of each: per-key counts combine per task first."""
     sizes = df.groupBy(key).agg(F.count("*").alias("size"))
     return sizes.withColumn("groups", sizes.agg(F.count("*")).scalar())
-
-
-def latest_value_per_key(df: DataFrame, key: str, value: str | Column, order: str) -> DataFrame:
-    """One value per key: the one with the greatest ``order`` (a defined "first")."""
-    v = F.col(value) if isinstance(value, str) else value
-    return df.groupBy(key).agg(F.max_by(v, F.col(order)).alias("value"))
-
-
-def collect_as_map(df: DataFrame, key: str, value: str, order: str, max_keys: int = 1_000_000) -> dict:
-    """Bring a small keyed result to the caller, one value per key.
-
-    Refuses results with more than ``max_keys`` keys instead of overloading
-    the driver.
-    """
-    one = latest_value_per_key(df, key, value, order)
-    rows = one.limit(max_keys + 1).collect()
-    if len(rows) > max_keys:
-        raise ValueError(f"more than {max_keys} keys; keep the result distributed")
-    return {r[key]: r["value"] for r in rows}

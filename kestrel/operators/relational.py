@@ -13,8 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from kestrel.sources.tables import BROADCAST_MAX_ROWS, bounded_broadcast
-
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -51,54 +49,27 @@ def join_on(left: DataFrame, right: DataFrame, keys: str | Sequence[str],
     return out
 
 
-def join_cross(left: DataFrame, right: DataFrame, max_right_rows: int = 10_000) -> DataFrame:
-    """All pairs of two inputs, for a right side of checked small size.
-
-    The output has ``len(left) * len(right)`` rows, so the right side is
-    counted first (reading at most ``max_right_rows + 1`` rows) and
-    broadcast; a larger right side is refused rather than shuffled into a
-    product that grows with the square of the data.
-    """
-    n = right.limit(max_right_rows + 1).count()
-    if n > max_right_rows:
-        raise ValueError(f"right side has more than {max_right_rows} rows; join on a key instead")
-    return left.crossJoin(F.broadcast(right))
-
-
-def join_salted(skewed: DataFrame, other: DataFrame, keys: str | Sequence[str],
-                salts: int = 100, hot_keys: DataFrame | None = None) -> DataFrame:
-    """Inner join that spreads hot keys over ``salts`` tasks.
+def join_salted(skewed: DataFrame, other: DataFrame, keys: str | Sequence[str], hot_keys: DataFrame) -> DataFrame:
+    """Inner join that spreads hot keys over several tasks.
 
-    Each row of the skewed side gets a salt derived from its own columns; the
-    other side's rows for hot keys are replicated once per salt. With
-    ``hot_keys`` (a DataFrame of the hot key values) only those keys are salted
-    and replicated; the rest join on salt 0. The result equals the plain inner
-    join as a bag.
+    ``hot_keys`` has the hot keys and, as ``salts``, the number of parts each
+    is cut into. A row of a hot key goes to a part chosen by its own columns;
+    the other side's rows for that key are copied to every part. The rest
+    joins as usual, and the result equals the plain inner join as a bag. The
+    list of hot keys must be short: it is sent to every task.
     """
     keys = _keys(keys)
+    hot = F.broadcast(hot_keys.select(*keys, F.col("salts").cast("int").alias("__salts")))
+    parts = F.coalesce("__salts", F.lit(1))
     row_hash = F.xxhash64(*[F.col(c) for c in skewed.columns])
-    if hot_keys is None:
-        left = skewed.withColumn("__salt", F.pmod(row_hash, F.lit(salts)))
-        right = other.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    else:
-        hot = hot_keys.select(*keys).distinct().withColumn("__hot", F.lit(True))
-        hot_b = F.broadcast(hot)
-        left = (skewed.join(hot_b, keys, "left")
-                .withColumn("__salt", F.when(F.col("__hot"), F.pmod(row_hash, F.lit(salts)))
-                            .otherwise(F.lit(0)))
-                .drop("__hot"))
-        right = (other.join(hot_b, keys, "left")
-                 .withColumn("__salt", F.explode(
-                     F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                     .otherwise(F.array(F.lit(0)))))
-                 .drop("__hot"))
+    left = skewed.join(hot, keys, "left").withColumn("__salt", F.pmod(row_hash, parts).cast("int")).drop("__salts")
+    right = other.join(hot, keys, "left").withColumn("__salt", F.explode(F.sequence(F.lit(0), parts - 1))).drop("__salts")
     return left.join(right, keys + ["__salt"], "inner").drop("__salt")
 
 
-def lookup(table: DataFrame, small: DataFrame, key: str | Sequence[str],
-           max_rows: int | None = None) -> DataFrame:
-    """Left join to a lookup table, broadcast when its size is checked small."""
-    return table.join(bounded_broadcast(small, max_rows or BROADCAST_MAX_ROWS), _keys(key), "left")
+def lookup(table: DataFrame, small: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """Left join to a lookup table; Spark broadcasts it if it is small."""
+    return table.join(small, _keys(key), "left")
 
 
 # --- grouping into lists ---------------------------------------------------

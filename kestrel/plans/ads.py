@@ -18,10 +18,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kestrel.functions.text import strip_spaces
 from kestrel.operators.aggregates import group_size_profile
 from kestrel.operators.relational import join_salted, top_k
 from kestrel.session import cut_lineage, run_folder
-from kestrel.sources.tables import bounded_broadcast, read_table
+from kestrel.sources.fs import exists
+from kestrel.sources.tables import read_table
 
 BATCH_SECONDS = 10
 BAN_THRESHOLD = 50
@@ -70,16 +72,12 @@ def click_user_profile(spark: SparkSession, folder: str) -> DataFrame:
 def province_day_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated clicks for every (province, day) cell, zero where none.
 
-    The grid's two axes are small distinct sets (provinces and days of the
-    feed); the day axis is size-checked before it is broadcast.
+    Clicks are counted once; both axes of the grid come from those counts.
     """
-    clicks = (click_dedup(spark, folder)
-              .select(F.lower(F.trim(F.col("province"))).alias("province"), "day"))
-    counts = clicks.where(F.col("province").isNotNull()).groupBy("province", "day").count()
-    provinces = clicks.where(F.col("province").isNotNull()).select("province").distinct()
-    days = clicks.select("day").distinct()
-    grid = provinces.crossJoin(bounded_broadcast(days, 100_000))
-    return (grid.join(counts, ["province", "day"], "left")
+    cells = cut_lineage(click_dedup(spark, folder).groupBy(F.lower(strip_spaces("province")).alias("province"), "day").count())
+    provinces = cells.where(F.col("province").isNotNull()).select("province").distinct()
+    grid = provinces.crossJoin(cells.select("day").distinct())
+    return (grid.join(cells, ["province", "day"], "left")
             .select("province", "day", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("clicks")))
 
 
@@ -93,48 +91,32 @@ def blacklist_latest_reason(spark: SparkSession, folder: str) -> DataFrame:
             .select("user_id", "v.listed_at", "v.reason"))
 
 
-def blacklist_latest_reason_map(spark: SparkSession, folder: str) -> dict:
-    """The same, returned to the caller as ``{user_id: (listed_at, reason)}``.
-
-    The ban list is a small table; this is the one place its rows come to
-    the driver.
-    """
-    return {r.user_id: (r.listed_at, r.reason)
-            for r in blacklist_latest_reason(spark, folder).collect()}
-
-
-def join_salted_members(spark: SparkSession, folder: str, salts: int = 32,
-                        hot_share: float = 0.001, max_hot: int = 1000) -> DataFrame:
+def join_salted_members(spark: SparkSession, folder: str, hot_share: float = 0.001) -> DataFrame:
     """Clicks joined to member names on user_id, with hot users salted.
 
-    Hot users are those holding more than ``hot_share`` of the clicks (at
-    most ``max_hot`` of them, the heaviest first). Their clicks are spread
-    over ``salts`` tasks and their member rows replicated to each; the other
-    users join normally. Equal, as a bag, to the plain inner join.
+    Hot users hold more than ``hot_share`` of the clicks, so there are fewer
+    than ``1 / hot_share``. Each one's clicks are cut into parts of at most that
+    share. Equal, as a bag, to the plain inner join.
     """
     clicks = load_clicks(spark, folder).select("click_id", "user_id", "ad_id")
     members = read_table(spark, folder, "site_members").select("user_id", "name")
     counts = clicks.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count("*").alias("n"))
-    total = clicks.agg(F.count("*")).scalar()
-    hot = (counts.where(F.col("n") > total * F.lit(hot_share))
-           .orderBy(F.col("n").desc()).limit(max_hot).select("user_id"))
-    return join_salted(clicks, members, "user_id", salts, hot_keys=hot).select(
-        "click_id", "user_id", "ad_id", "name")
+    part = clicks.agg(F.count("*")).scalar() * F.lit(hot_share)
+    hot = counts.where(F.col("n") > part).select("user_id", F.ceil(F.col("n") / part).alias("salts"))
+    return join_salted(clicks, members, "user_id", hot).select("click_id", "user_id", "ad_id", "name")
 
 
-def click_archive_write(spark: SparkSession, folder: str, out: str | None = None,
-                        files_per_day: int = 16) -> DataFrame:
+def click_archive_write(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Archive deduplicated clicks as Parquet partitioned by day, replacing the folder.
 
-    Rows are clustered by (day, hash bucket of click_id) before writing, so
-    each day gets at most ``files_per_day`` files instead of one file per
-    task and day. Read back with the click schema so that ``day`` stays text.
+    Rows are gathered by day before writing, and days too large for one task
+    are split, so a day gets files of a good size however many clicks it has.
+    Read back with the click schema so that ``day`` stays text.
     """
     clicks = click_dedup(spark, folder)
     schema = clicks.schema
     out = out or run_folder(spark, "click_archive")
-    bucket = F.pmod(F.xxhash64("click_id"), F.lit(files_per_day))
-    (clicks.repartition(F.col("day"), bucket)
+    (clicks.hint("rebalance", "day")
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("day").parquet(out))
     return spark.read.schema(schema).parquet(out).select(*CLICK_COLUMNS)
@@ -143,8 +125,8 @@ def click_archive_write(spark: SparkSession, folder: str, out: str | None = None
 # --- the fraud filters -----------------------------------------------------
 
 def banned_users(blacklist: DataFrame) -> DataFrame:
-    """Distinct banned user ids, broadcast when the list is checked small."""
-    return bounded_broadcast(blacklist.select("user_id").distinct())
+    """Distinct banned user ids."""
+    return blacklist.select("user_id").distinct()
 
 
 def drop_banned(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
@@ -199,13 +181,16 @@ def ad_blacklist_update(spark: SparkSession, folder: str, threshold: int = BAN_T
                         out: str | None = None) -> DataFrame:
     """New users to ban: more than ``threshold`` clicks on one ad in one day, not yet listed.
 
-    The new users are appended to the ban-list table at ``out``.
+    The new users are appended to the ban-list table at ``out``; those that an
+    earlier run put there are not listed again.
     """
-    blacklist = load_blacklist(spark, folder)
+    blacklist = load_blacklist(spark, folder).select("user_id")
+    out = out or run_folder(spark, "ban_list")
+    if exists(spark, out):
+        blacklist = blacklist.union(spark.read.parquet(out).select("user_id"))
     daily = ad_user_daily_clicks(spark, folder)
     new = cut_lineage(daily.where(F.col("n") > threshold).select("user_id").distinct()
                       .join(banned_users(blacklist), "user_id", "left_anti"))
-    out = out or run_folder(spark, "ban_list")
     (new.select("user_id", F.current_timestamp().alias("listed_at"),
                 F.lit("click threshold").alias("reason"))
      .write.mode("append").parquet(out))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.session import run_folder
-from kestrel.sources.tables import bounded_broadcast, read_table
+from kestrel.sources.tables import read_table
 
 RATING_MIN, RATING_MAX = 0.5, 5.0
 
@@ -89,7 +89,7 @@ def ratings_baseline_rmse(spark: SparkSession, folder: str,
 def rating_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Clean ratings with the catalogue title, null when the film is not listed."""
     titles = read_table(spark, folder, "movie_titles").select("movie_id", "title")
-    return (clean(spark, folder).join(bounded_broadcast(titles), "movie_id", "left")
+    return (clean(spark, folder).join(titles, "movie_id", "left")
             .select("user_id", "movie_id", "rating", "title"))
 
 

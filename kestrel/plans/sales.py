@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from kestrel.operators.relational import collect_sorted, cogroup, top_n_per_group, top_n_values
 from kestrel.sources.catalog import catalog_load, save_as_table, unique_name
-from kestrel.sources.tables import bounded_broadcast, read_table
+from kestrel.functions.text import strip_spaces
+from kestrel.sources.tables import read_table
 
 MONEY = "decimal(18,2)"
 
@@ -26,7 +27,7 @@ def money_sum(col: str = "item_amount"):
 
 def normalise_location(col: str = "order_location"):
     """Store town with surrounding white space removed and lower-cased."""
-    return F.lower(F.trim(F.col(col)))
+    return F.lower(strip_spaces(col))
 
 
 def load_star(spark: SparkSession, folder: str):
@@ -52,7 +53,7 @@ def clean_lines_with_orders(orders: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def _dated(orders: DataFrame, details: DataFrame, dates: DataFrame) -> DataFrame:
-    cal = bounded_broadcast(dates.select("date_id", "the_year"))
+    cal = dates.select("date_id", "the_year")
     return clean_lines_with_orders(orders, details).join(cal, "date_id", "inner")
 
 
@@ -138,7 +139,7 @@ def top_items_per_location(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_join_of(orders: DataFrame, details: DataFrame, dates: DataFrame) -> DataFrame:
     """Lines joined to headers and calendar rows as stored; repeats multiply."""
-    cal = bounded_broadcast(dates.select("date_id", "the_year", "the_month"))
+    cal = dates.select("date_id", "the_year", "the_month")
     return (details.join(orders, "order_id", "inner")
             .join(cal, "date_id", "inner")
             .select("order_id", "row_no", "item_id", "item_qty", "item_amount",

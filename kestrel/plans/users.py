@@ -14,7 +14,7 @@ from kestrel.operators.relational import cogroup
 from kestrel.session import cut_lineage, run_folder
 from kestrel.sources.catalog import save_as_table, unique_name
 from kestrel.sources.sinks import json_sink
-from kestrel.sources.tables import bounded_broadcast, read_table
+from kestrel.sources.tables import read_table
 
 
 def _users(df: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def page_views_with_members(spark: SparkSession, folder: str) -> DataFrame:
     """Every page view with the member's name, null for anonymous or unknown users."""
     views = read_table(spark, folder, "page_views").select("view_id", "ts", "url", "user_id")
     members = read_table(spark, folder, "site_members").select("user_id", "name")
-    return (views.join(bounded_broadcast(members), "user_id", "left")
+    return (views.join(members, "user_id", "left")
             .select("view_id", "ts", "url", "user_id", "name"))
 
 

@@ -7,7 +7,6 @@ folder is shared storage, so lost executors and restarted drivers find it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -81,14 +80,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new, empty folder for one run of a job, under the checkpoint root."""
+    """The path of a new folder for one run of a job, under the checkpoint root."""
     root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/kestrel/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif path.startswith("/"):
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/kestrel/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df):

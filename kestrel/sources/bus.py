@@ -31,7 +31,8 @@ _INT = r"^-?[0-9]+$"
 
 
 def _empty_or_int(c):
-    return F.coalesce((c == "") | c.rlike(_INT), F.lit(False))
+    """Empty, or an integer that fits in 64 bits."""
+    return F.coalesce((c == "") | (c.rlike(_INT) & c.try_cast("bigint").isNotNull()), F.lit(False))
 
 
 def decode_click_messages(messages: DataFrame, time_col: str = "timestamp") -> tuple[DataFrame, DataFrame]:
@@ -39,10 +40,10 @@ def decode_click_messages(messages: DataFrame, time_col: str = "timestamp") -> t
 
     Works on static and streaming DataFrames alike.
     """
-    key = F.decode(F.col("key"), "UTF-8")
-    arr = fields(F.decode(F.col("value"), "UTF-8"), "\t")
+    key, value = F.col("key").cast("string"), F.col("value").cast("string")
+    arr = fields(value, "\t")
     parts = {name: F.get(arr, i) for i, name in enumerate(VALUE_FIELDS)}
-    ok = (F.coalesce(F.size(arr) == 6, F.lit(False))
+    ok = (F.coalesce(F.is_valid_utf8(key) & F.is_valid_utf8(value) & (F.size(arr) == 6), F.lit(False))
           & F.coalesce(key.rlike(_INT), F.lit(False))
           & _empty_or_int(parts["user_id"]) & _empty_or_int(parts["ad_id"])
           & key.try_cast("bigint").isNotNull())

@@ -46,24 +46,19 @@ def json_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 # --- replay-safe tables keyed by batch -------------------------------------
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = (),
-                cluster: int = 0) -> None:
-    """Write ``df`` as the rows of ``batch_id``, replacing that batch's earlier rows.
-
-    Only the partitions this write produces are replaced (dynamic overwrite),
-    so a replayed batch leaves the table as it was and other batches are
-    untouched. Extra ``partition_by`` columns (a day, the day of window ends)
-    let readers prune to the part of the table they need. A positive
-    ``cluster`` writes at most that many files per partition value instead of
-    one per task and value: rows are grouped by the value and a hash bucket
-    of the whole row, so a busy value still spreads over ``cluster`` tasks.
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` as the rows of ``batch_id``, replacing all of that batch's earlier rows.
+
+    The batch's folder is replaced as a whole, so a replay that gives fewer
+    rows, or none, leaves nothing of the first attempt; other batches are
+    untouched. ``partition_by`` columns (a day, the day of window ends) let
+    readers prune to the part of the table they need. Rows are gathered by
+    them before writing, and large values are split over several tasks.
     """
-    out = df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-    if partition_by and cluster > 0:
-        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(int(cluster)))
-        out = out.repartition(*partition_by, bucket)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id", *partition_by).parquet(path))
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        .partitionBy(*partition_by).parquet(f"{path}/batch_id={int(batch_id)}"))
 
 
 def read_batches(spark: SparkSession, path: str, schema=None,

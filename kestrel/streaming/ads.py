@@ -23,16 +23,18 @@ row from the latest batch; ``compact`` writes a plain snapshot.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.relational import join_on
 from kestrel.plans import ads as A
-from kestrel.session import run_folder
+from kestrel.session import cut_lineage, run_folder
 from kestrel.sources.sinks import latest_per_key
 from kestrel.sources.tables import read_table
-from kestrel.streaming.replay import land, time_pieces
+from kestrel.streaming.replay import time_pieces
 from kestrel.streaming.runner import StreamJob, run_batches, stream_table
 
 DAILY_KEYS = ["day", "user_id", "ad_id"]
@@ -63,6 +65,7 @@ class AdClickJob:
         self.threshold = threshold
         self.snapshot_every = snapshot_every
         self.job = StreamJob(spark, "ad_click_stream", root)
+        self.tail: StreamJob | None = None  # the held rows' effect, for the final tables
 
     # current values ---------------------------------------------------------
     def state(self, name: str, keys: list[str], before: int | None = None,
@@ -74,13 +77,18 @@ class AdClickJob:
         the later batches of the days it touches, however old the stream is.
         """
         if before is None:
-            changes = self.job.read(name, schema=TABLE_SCHEMAS.get(name))
+            changes = self.final(name, TABLE_SCHEMAS.get(name))
             return None if changes is None else latest_per_key(changes.drop("inserted_at"), keys)
         where = None if days is None else F.col("day").isin(days)
         return self.job.state(name, keys, before, TABLE_SCHEMAS.get(name), where)
 
+    def final(self, name: str, schema: str | None = None) -> DataFrame | None:
+        """A table of the job together with the effect of the rows held at the end."""
+        parts = [part for job in (self.job, self.tail) if job and (part := job.read(name, schema=schema)) is not None]
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]) if parts else None
+
     def bans(self, before: int | None = None) -> DataFrame | None:
-        return self.job.read("bans", before=before)
+        return self.final("bans") if before is None else self.job.read("bans", before=before)
 
     # one micro-batch --------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -100,15 +108,17 @@ class AdClickJob:
         self.job.write(spark.createDataFrame([(int(batch_id),)], "epoch bigint"), "epochs", batch_id)
         if last is not None:
             self.job.write(rows.where(F.col("__interval") == last).drop("__interval"), "pending", batch_id)
-            self._process_rows(rows.where(F.col("__interval") < last).drop("__interval"), batch_id)
+            self._process_rows(rows.where(F.col("__interval") < last).drop("__interval"), batch_id, self.job)
         rows.unpersist()
 
     def flush(self) -> None:
         """Process the rows still held after the last micro-batch (end of a finite replay).
 
-        Written under the next batch id, so a later run that resumes the stream
-        replaces these rows with its own first batch.
+        Their effect goes to a folder of its own that only the final tables
+        read. A stream that resumes later finds its own tables as the last
+        micro-batch left them, and the held rows are still pending.
         """
+        self.tail = None
         epochs = self.job.read("epochs")
         if epochs is None:
             return
@@ -117,9 +127,16 @@ class AdClickJob:
         if held is None:
             return
         rows = held.where(F.col("batch_id") == last).select(*A.CLICK_COLUMNS)
-        self._process_rows(rows, last + 1)
+        tail = StreamJob(self.spark, "ad_click_tail", f"{self.job.root}/tail-{uuid.uuid4().hex[:12]}")
+        self._process_rows(rows, last + 1, tail)
+        self.tail = tail
+
+    def _process_rows(self, batch: DataFrame, batch_id: int, out_job: StreamJob) -> None:
+        """Run the ban loop over complete intervals and write what it changes to ``out_job``.
 
-    def _process_rows(self, batch: DataFrame, batch_id: int) -> None:
+        Earlier totals are cut from the tables they come from before anything
+        is written, so no later step reads a table that this batch changes.
+        """
         spark = batch.sparkSession
         kept: list[DataFrame] = []
 
@@ -132,33 +149,36 @@ class AdClickJob:
         earlier = self.bans(before=batch_id)
         if earlier is not None:
             banned = banned.unionByName(earlier.select("user_id"))
-        banned = keep(banned.distinct())
+        banned = cut_lineage(banned.distinct())
         days = [r.day for r in clicks.select("day").distinct().collect()]
-        prior_daily = self.state("daily", DAILY_KEYS, before=batch_id, days=days)
+        prior_daily, prior_region = (
+            None if earlier is None else cut_lineage(earlier)
+            for earlier in (self.state("daily", DAILY_KEYS, before=batch_id, days=days),
+                            self.state("regional", REGION_KEYS, before=batch_id, days=days)))
         out = A.ban_feedback(clicks, banned, self.threshold, prior_daily=prior_daily, reuse=keep)
-        self.job.write(_plus_prior(out["daily_delta"], prior_daily, DAILY_KEYS), "daily", batch_id,
+        out_job.write(_plus_prior(out["daily_delta"], prior_daily, DAILY_KEYS), "daily", batch_id,
                        ["day"])
         per_interval = keep(out["passing"].groupBy("__batch", *REGION_KEYS)
                             .agg(F.count("*").alias("n")))
-        prior_region = self.state("regional", REGION_KEYS, before=batch_id, days=days)
         region_delta = per_interval.groupBy(*REGION_KEYS).agg(F.sum("n").alias("n"))
-        self.job.write(_plus_prior(region_delta, prior_region, REGION_KEYS), "regional", batch_id,
+        out_job.write(_plus_prior(region_delta, prior_region, REGION_KEYS), "regional", batch_id,
                        ["day"])
-        self.job.write(per_interval.select(A.batch_start(F.col("__batch")).alias("batch_start"),
+        out_job.write(per_interval.select(A.batch_start(F.col("__batch")).alias("batch_start"),
                                            *REGION_KEYS, "n",
                                            F.current_timestamp().alias("inserted_at")),
                        "regional_batches", batch_id)
-        self.job.write(out["bans"].select("user_id", "ban_batch",
+        out_job.write(out["bans"].select("user_id", "ban_batch",
                                           A.batch_start(F.col("ban_batch") + 1).alias("listed_at")),
                        "bans", batch_id)
-        for name, keys in (("daily", DAILY_KEYS), ("regional", REGION_KEYS)):
-            self.job.maybe_snapshot(name, keys, batch_id, self.snapshot_every, TABLE_SCHEMAS[name])
+        for name, keys in (("daily", DAILY_KEYS), ("regional", REGION_KEYS)) if out_job is self.job else ():
+            out_job.maybe_snapshot(name, keys, batch_id, self.snapshot_every, TABLE_SCHEMAS[name])
         for df in kept:
             df.unpersist()
 
     def run(self, source_folder: str | None = None, max_files_per_trigger: int | None = None,
             flush: bool = True) -> None:
         """Process what has landed; with ``flush`` also the rows held at the end."""
+        self.tail = None
         stream = stream_table(self.spark, source_folder or self.folder, "adclick_log",
                               max_files_per_trigger)
         run_batches(stream, self.job, self.process)
@@ -180,7 +200,7 @@ class AdClickJob:
         return s.select(*REGION_KEYS, "n")
 
     def regional_batches(self) -> DataFrame:
-        t = self.job.read("regional_batches")
+        t = self.final("regional_batches")
         if t is None:
             return self.spark.createDataFrame(
                 [], "batch_start timestamp, day string, ad_id bigint, province string, city string, "
@@ -222,23 +242,23 @@ def ad_click_batch_append(spark: SparkSession, folder: str, threshold: int = A.B
 
 def ad_stream_restart(spark: SparkSession, folder: str, threshold: int = A.BAN_THRESHOLD,
                       pieces: int = 4, stop_after: int = 2, root: str | None = None) -> DataFrame:
-    """Replay the clicks as ``pieces`` files, stop after ``stop_after``, resume from the checkpoint.
+    """Replay the clicks in ``pieces``, stop after ``stop_after``, resume from the checkpoint.
 
-    The second run starts from the same checkpoint and tables; its final
-    daily counts equal those of an uninterrupted run.
+    The pieces are cut on odd seconds, so the stop falls inside an arrival
+    interval. The second run starts from the same checkpoint and tables; its
+    final daily counts equal those of an uninterrupted run.
     """
     root = root or run_folder(spark, "ad_stream_restart")
     landing = f"{root}/landing"
-    clicks = read_table(spark, folder, "adclick_log")
-    parts = time_pieces(clicks, "arrived", pieces, A.BATCH_SECONDS)
     read_table(spark, folder, "ad_blacklist").write.mode("overwrite").parquet(f"{landing}/ad_blacklist.parquet")
+    parts = time_pieces(read_table(spark, folder, "adclick_log"), "arrived", pieces, align_seconds=7)
     job = AdClickJob(spark, landing, threshold, f"{root}/job")
-    land(parts[:stop_after], f"{landing}/adclick_log.parquet")
-    job.run(max_files_per_trigger=1)
-    land(parts[stop_after:], f"{landing}/adclick_log.parquet")
-    resumed = AdClickJob(spark, landing, threshold, f"{root}/job")
-    resumed.run(max_files_per_trigger=1)
-    return resumed.daily()
+    for number, part in enumerate(parts):
+        if number == stop_after:
+            job = AdClickJob(spark, landing, threshold, f"{root}/job")
+        part.write.mode("append").parquet(f"{landing}/adclick_log.parquet")
+        job.run(flush=number in (stop_after - 1, pieces - 1))
+    return job.daily()
 
 
 def ad_click_stream_regional(spark: SparkSession, folder: str, threshold: int = A.BAN_THRESHOLD,

@@ -23,7 +23,7 @@ from kestrel.operators.ordering import running_count
 from kestrel.operators.relational import join_on
 from kestrel.session import run_folder
 from kestrel.sources.sinks import latest_per_key
-from kestrel.sources.tables import bounded_broadcast, read_table
+from kestrel.sources.tables import read_table
 from kestrel.streaming import metrics as M
 from kestrel.streaming.runner import StreamJob, run_batches, stream_table
 
@@ -90,7 +90,7 @@ def active_users(spark: SparkSession, folder: str, **kw) -> DataFrame:
 
 def known_users_seen(spark: SparkSession, folder: str, n: int = 10, **kw) -> DataFrame:
     """Per second, the first ten member visits with names (stream-static join)."""
-    members = bounded_broadcast(read_table(spark, folder, "site_members").select("user_id", "name"))
+    members = read_table(spark, folder, "site_members").select("user_id", "name")
     return windowed_job(spark, folder, "page_views", "known_users_seen",
                         lambda b: M.known_users_partial(b, members, n),
                         lambda p: M.known_users_finish(p, n), **kw)
@@ -133,7 +133,12 @@ def forum_log_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
         batch = batch.persist()
         job.write(M.forum_user_partial(batch), "summary", batch_id)
         job.write(M.forum_page_pv_partial(batch), "page_pv", batch_id)
-        job.write(M.forum_page_uv_partial(batch), "page_uv", batch_id)
+        viewers = M.forum_page_uv_partial(batch)
+        job.write(viewers, "page_viewers", batch_id)
+        seen = job.read("page_viewers")
+        if seen is not None:  # windows may have begun in an earlier batch
+            seen = seen.where(F.col("batch_id") <= batch_id).join(viewers.select(*W).distinct(), W, "left_semi")
+            job.write(M.forum_page_uv_finish(seen.drop("batch_id")), "page_uv", batch_id)
         job.write(M.forum_channel_pv_partial(batch), "channel_pv", batch_id)
         batch.unpersist()
 
@@ -404,7 +409,7 @@ def ranked_window_job(spark: SparkSession, folder: str, source: str, name: str,
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = prep(batch).persist()
         mine = partial(batch).withColumn("end_day", _end_day()).persist()
-        job.write(mine, "partials", batch_id, ["end_day"], cluster=8)
+        job.write(mine, "partials", batch_id, ["end_day"])
         job.write(batch.agg(F.max(F.unix_micros(time_col)).alias("max_us")), "clock", batch_id)
         batch.unpersist()
         prev_wm, wm = clock(before=batch_id), clock(upto=batch_id)

@@ -1,11 +1,4 @@
-"""Landing a table as a sequence of files in time order.
-
-Used to replay history through a stream job: each piece covers a time range
-whose bounds are aligned to ``align_seconds``, so an arrival batch of that
-length never straddles two pieces. Pieces are written one after the other,
-each as one file, so a file source picks them up in time order. Meant for
-bounded slices (backfills, tests), since each piece is one file.
-"""
+"""Cutting a table into consecutive time ranges, to replay history through a stream job."""
 
 from __future__ import annotations
 
@@ -25,14 +18,3 @@ def time_pieces(df: DataFrame, time_col: str, pieces: int = 4, align_seconds: in
     bounds = [lo + i * step for i in range(pieces)] + [hi + 1]
     return [df.where((b >= bounds[i]) & (b < bounds[i + 1])).drop(*drop) for i in range(pieces)]
 
-
-def land(parts: Sequence[DataFrame], out: str) -> None:
-    """Append each piece to ``out`` as one file, in order."""
-    for part in parts:
-        part.coalesce(1).write.mode("append").parquet(out)
-
-
-def land_in_time_order(df: DataFrame, time_col: str, out: str, pieces: int = 4,
-                       align_seconds: int = 10, drop: Sequence[str] = ()) -> None:
-    """Write ``df`` to ``out`` as ``pieces`` files split on aligned time bounds."""
-    land(time_pieces(df, time_col, pieces, align_seconds, drop), out)

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from kestrel.session import prepare
+from kestrel.streaming.replay import time_pieces
 
 
 def data_root() -> str:
@@ -79,3 +80,13 @@ def rows_of(df) -> list[tuple]:
 def sql_rows(folder: str, sql: str) -> list[tuple]:
     con = duck(folder)
     return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
+
+
+def land(parts, out: str) -> None:
+    """Append each piece to ``out`` as one file, in order, so that a stream can take them one by one."""
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(out)
+
+
+def land_in_time_order(df, time_col: str, out: str, pieces: int = 4, align_seconds: int = 10, drop=()) -> None:
+    land(time_pieces(df, time_col, pieces, align_seconds, drop), out)

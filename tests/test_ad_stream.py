@@ -6,8 +6,7 @@ import pytest
 
 from kestrel.plans import ads
 from kestrel.streaming import ads as stream_ads
-from kestrel.streaming.replay import land_in_time_order
-from tests.conftest import rows_of, sql_rows
+from tests.conftest import land_in_time_order, rows_of, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -88,3 +87,36 @@ def test_regional_and_bans_match_sql(spark, request, folder):
 
 def test_group_sizes(spark, sf001):
     assert rows_of(ads.click_group_sizes(spark, sf001)) == sql_rows(sf001, ads.CLICK_GROUP_SIZES_SQL)
+
+
+@pytest.fixture(scope="module")
+def few_clicks(spark):
+    """Made-up clicks of one user: five arrival intervals, a new second each."""
+    return spark.sql("""
+        SELECT id AS click_id, timestamp_seconds(1767225600 + id * 3) AS ts, timestamp_seconds(1767225600 + id * 3) AS arrived,
+               '2026-01-01' AS day, concat('10.0.0.', id) AS ip, 7L AS user_id, 3L AS ad_id, 'p' AS province, 'c' AS city
+        FROM range(16)""")
+
+
+@pytest.mark.parametrize("cuts", [[0, 2, 16], [0, 5, 6, 16], [0, 1, 2, 3, 16], [0, 4, 8, 16]])
+def test_stops_inside_intervals_change_nothing(spark, few_clicks, tmp_path, cuts):
+    folder, root = str(tmp_path / "in"), str(tmp_path / "job")
+    spark.createDataFrame([], "user_id long, listed_at timestamp, reason string").write.parquet(f"{folder}/ad_blacklist.parquet")
+    for begin, end in zip(cuts, cuts[1:]):
+        few_clicks.where(f"click_id >= {begin} AND click_id < {end}").write.mode("append").parquet(f"{folder}/adclick_log.parquet")
+        job = stream_ads.AdClickJob(spark, folder, 9, root)
+        job.run()
+        want = ads.ad_click_stream_batch(spark, folder, 9)
+        assert rows_of(job.daily()) == rows_of(want["daily"])
+        assert rows_of(job.regional()) == rows_of(want["regional"])
+        assert rows_of(job.bans().select("user_id", "ban_batch")) == rows_of(want["bans"])
+        assert rows_of(job.regional_batches().groupBy(*stream_ads.REGION_KEYS).sum("n")) == rows_of(want["regional"])
+
+
+def test_replay_without_rows_replaces_the_batch(spark, tmp_path):
+    from kestrel.sources.sinks import read_batches, write_batch
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "day string, n int")
+    write_batch(rows, str(tmp_path / "t"), 0, ["day"])
+    write_batch(rows, str(tmp_path / "t"), 1, ["day"])
+    write_batch(rows.where("n > 5"), str(tmp_path / "t"), 1, ["day"])
+    assert sorted((r.batch_id, r.n) for r in read_batches(spark, str(tmp_path / "t")).collect()) == [(0, 1), (0, 2)]

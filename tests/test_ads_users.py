@@ -82,3 +82,17 @@ def test_archive_twice_same_rows(spark, sf001, tmp_path):
     assert dict(again.dtypes)["day"] == "string"
     days = [d for d in os.listdir(out) if d.startswith("day=")]
     assert len(days) == again.select("day").distinct().count()
+
+
+def test_white_space_of_any_kind_is_removed(spark):
+    from kestrel.functions.text import strip_spaces
+    rows = spark.createDataFrame([("\t Oslo \u00a0\n",), (None,), ("a b",)], "v string")
+    assert [r[0] for r in rows.select(strip_spaces("v")).collect()] == ["Oslo", None, "a b"]
+
+
+def test_bans_are_listed_once(spark, sf001, tmp_path):
+    out = str(tmp_path / "bans")
+    first = ads.ad_blacklist_update(spark, sf001, threshold=3, out=out).count()
+    assert first > 0
+    assert ads.ad_blacklist_update(spark, sf001, threshold=3, out=out).count() == 0
+    assert spark.read.parquet(out).count() == first

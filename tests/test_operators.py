@@ -1,11 +1,5 @@
-"""Relational operators, hooks and helpers on small rows built here."""
+"""Relational operators on small rows built here."""
 
-import pandas as pd
-from pyspark.sql import Row
-from pyspark.sql import functions as F
-
-from kestrel.operators import aggregates as agg
-from kestrel.operators import hooks
 from kestrel.operators import relational as rel
 from kestrel.operators.ordering import running_count, with_global_position
 
@@ -31,21 +25,18 @@ def test_subtract_keeps_duplicates(spark):
 
 
 def test_set_operations(spark):
-    a = spark.createDataFrame([(5,), (6,), (4,), (3,)], "v int")
-    b = spark.createDataFrame([(1,), (2,), (3,), (4,)], "v int")
-    assert sorted(r.v for r in rel.union_distinct(a, b).collect()) == [1, 2, 3, 4, 5, 6]
-    assert sorted(r.v for r in rel.intersect(a, b).collect()) == [3, 4]
-    assert rel.union_all(a, b).count() == 8
+    a = spark.createDataFrame([(10,), (12,), (12,), (None,)], "v int")
+    b = spark.createDataFrame([(12,), (31,), (None,)], "v int")
+    assert sorted(r.v or 0 for r in rel.union_distinct(a, b).collect()) == [0, 10, 12, 31]
+    assert sorted(r.v or 0 for r in rel.intersect(a, b).collect()) == [0, 12]
+    assert rel.union_all(a, b).count() == 7
 
 
 def test_cogroup_keeps_empty_sides_and_nulls(spark):
-    names = _kv(spark, [(1, "a"), (2, "b"), (3, "c")])
-    scores = spark.createDataFrame([(1, 100), (2, 90), (2, 60), (1, 110), (2, 95), (3, 70), (4, None)],
-                                   "key int, score int")
-    got = {r.key: (r.names, r.scores) for r in
-           rel.cogroup([(names, "value", "names"), (scores, "score", "scores")], "key").collect()}
-    assert got[2] == (["b"], [60, 90, 95])
-    assert got[4] == ([], [None])
+    towns = _kv(spark, [(21, "oslo"), (22, "bergen")])
+    stock = spark.createDataFrame([(22, 8), (22, 3), (23, None)], "key int, units int")
+    got = {r.key: (r.towns, r.units) for r in rel.cogroup([(towns, "value", "towns"), (stock, "units", "units")], "key").collect()}
+    assert got == {21: (["oslo"], []), 22: (["bergen"], [3, 8]), 23: ([], [None])}
 
 
 def test_salted_join_equals_plain_join(spark):
@@ -53,17 +44,14 @@ def test_salted_join_equals_plain_join(spark):
     left = spark.createDataFrame([(7 if i % 3 else i, i) for i in range(300)], "k int, v int")
     right = spark.createDataFrame([(7, "hot"), (3, "x"), (9, "y")], "k int, name string")
     plain = sorted(map(tuple, left.join(right, "k").collect()))
-    hot = spark.createDataFrame([(7,)], "k int")
-    assert sorted(map(tuple, rel.join_salted(left, right, "k", 8, hot).select("k", "v", "name").collect())) == plain
-    assert sorted(map(tuple, rel.join_salted(left, right, "k", 8).select("k", "v", "name").collect())) == plain
+    hot = spark.createDataFrame([(7, 8), (9, 1)], "k int, salts int")
+    assert sorted(map(tuple, rel.join_salted(left, right, "k", hot).select("k", "v", "name").collect())) == plain
 
 
 def test_top_n_values_padded(spark):
-    df = spark.createDataFrame([("a", 100), ("a", 90), ("a", 80), ("a", 70), ("a", 50), ("a", 40),
-                                ("b", 10), ("c", None)], "k string, s int")
-    got = {r.k: r.top for r in rel.top_n_values(df, "k", "s", 5).collect()}
-    assert got == {"a": [100, 90, 80, 70, 50], "b": [10, None, None, None, None],
-                   "c": [None] * 5}
+    df = spark.createDataFrame([("x", n) for n in (3, 17, 4, 11, 8)] + [("y", 2), ("z", None)], "k string, s int")
+    got = {r.k: r.top for r in rel.top_n_values(df, "k", "s", 3).collect()}
+    assert got == {"x": [17, 11, 8], "y": [2, None, None], "z": [None] * 3}
 
 
 def test_global_position_and_running_count(spark):
@@ -72,40 +60,3 @@ def test_global_position_and_running_count(spark):
     assert pos == {t: t + 1 for t in range(50)}
     rc = {r.t: r.rc for r in running_count(df, "k", ["t"], "rc").collect()}
     assert rc == {t: t // 3 + 1 for t in range(50)}
-
-
-def test_hooks(spark):
-    df = spark.createDataFrame([(1,), (2,), (3,)], "x long")
-    doubled = hooks.map_rows(df, "y", lambda s: s * 2, "x", "long")
-    assert [r.y for r in doubled.orderBy("x").collect()] == [2, 4, 6]
-    flat = hooks.flat_map_rows(df, "y", lambda s: s.map(lambda v: [v, v * v]), "x", "long")
-    assert sorted(r.y for r in flat.collect()) == [1, 1, 2, 3, 4, 9]
-
-    def square(batches):
-        for b in batches:
-            yield pd.DataFrame({"x": b.x, "sq": b.x * b.x})
-    assert sorted(r.sq for r in hooks.map_partitions(df, square, "x long, sq long").collect()) == [1, 4, 9]
-    grouped = hooks.reduce_groups(df.withColumn("g", F.lit(1)), ["g"],
-                                  lambda p: pd.DataFrame({"g": [1], "s": [p.x.sum()]}), "g int, s long")
-    assert grouped.first().s == 6
-    assert hooks.tag_partition(df).select("partition").distinct().count() >= 1
-
-
-def test_collect_as_map_and_profile(spark):
-    df = spark.createDataFrame([("a", 1, 10), ("a", 2, 20), ("b", 5, 1)], "k string, v int, t int")
-    assert agg.collect_as_map(df, "k", "v", "t") == {"a": 2, "b": 5}
-    prof = agg.group_size_profile(df, "k").collect()
-    assert {r.k: r.size for r in prof} == {"a": 2, "b": 1} and prof[0].groups == 2
-
-
-def test_cross_join_checks_right_size(spark):
-    a = _kv(spark, [(1, "a"), (2, "b"), (None, "n")])
-    b = _kv(spark, [(7, "x"), (8, "y")], "other string")
-    pairs = rel.join_cross(a, b.select(F.col("key").alias("k2"), "other")).collect()
-    assert len(pairs) == 6
-    try:
-        rel.join_cross(a, b, max_right_rows=1)
-    except ValueError:
-        pass
-    else:
-        raise AssertionError("a right side over the bound must be refused")

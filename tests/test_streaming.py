@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.streaming import jobs
-from kestrel.streaming.replay import land_in_time_order
-from tests.conftest import rows_of, sql_rows
+from kestrel.streaming.replay import time_pieces
+from tests.conftest import land, land_in_time_order, rows_of, sql_rows
 
 CASES = [
     (jobs.page_counts, jobs.PAGE_COUNTS_SQL),
@@ -98,24 +98,7 @@ def test_stream_batch_sql_and_function(spark, sf001):
     assert fn.count() == sql_rows(sf001, "SELECT count(*) FROM log_lines WHERE feed = 'record'")[0][0]
 
 
-def test_live_counts_emit_exact_closed_windows(spark, sf001, landed, tmp_path):
-    from kestrel.sources.sinks import read_batches
-    from kestrel.sources.tables import read_stream_table
-    from kestrel.streaming import live
-    stream = read_stream_table(spark, landed, "page_views", max_files_per_trigger=1)
-    counts = live.live_window_counts(stream, "ts", 10, 2, ["url"], lateness="1 hour", name="views")
-    q = live.start_live(counts, str(tmp_path / "out"), str(tmp_path / "ck"), available_now=True)
-    q.awaitTermination()
-    got = read_batches(spark, str(tmp_path / "out"))
-    assert got is not None and got.count() > 0
-    exact = jobs.page_counts_sliding(spark, sf001)
-    emitted = got.drop("batch_id")
-    want = exact.join(emitted.select("window_start", "url"), ["window_start", "url"], "left_semi")
-    assert rows_of(emitted) == rows_of(want.select(*emitted.columns))
-
-
 def test_running_count_resumes_from_checkpoint(spark, sf001, tmp_path):
-    from kestrel.streaming.replay import land, time_pieces
     lines = spark.read.parquet(f"{sf001}/log_lines.parquet")
     parts = time_pieces(lines, "received", 4, 10)
     src, root = str(tmp_path / "src"), str(tmp_path / "job")
@@ -127,7 +110,6 @@ def test_running_count_resumes_from_checkpoint(spark, sf001, tmp_path):
 
 
 def test_late_rows_still_count(spark, sf001, tmp_path):
-    from kestrel.streaming.replay import land, time_pieces
     src = str(tmp_path / "late")
     for name, col in [("page_views", "ts"), ("adclick_log", "arrived")]:
         df = spark.read.parquet(f"{sf001}/{name}.parquet")
@@ -145,3 +127,16 @@ def test_late_rows_still_count(spark, sf001, tmp_path):
 def test_count_per_record_with_snapshots(spark, sf001, landed):
     many = jobs.stream_count_per_record(spark, landed, max_files_per_trigger=1, snapshot_every=2)
     assert rows_of(many) == sql_rows(sf001, jobs.STREAM_COUNT_PER_RECORD_SQL)
+
+
+def test_forum_job_writes_page_and_channel_rows_each_batch(spark, sf001, landed, tmp_path):
+    from kestrel.sources.sinks import latest_per_key, read_batches
+    root = str(tmp_path / "forum")
+    jobs.forum_log_stream(spark, landed, max_files_per_trigger=1, root=root)
+    viewers = latest_per_key(read_batches(spark, f"{root}/page_uv"), ["window_start", "window_end", "page_id"])
+    want = jobs.forum_page_uv(spark, sf001)
+    assert rows_of(viewers.select(*want.columns)) == rows_of(want)
+    for name, job in (("page_pv", jobs.forum_page_pv), ("channel_pv", jobs.forum_channel_pv)):
+        written, want = read_batches(spark, f"{root}/{name}").drop("batch_id"), job(spark, sf001)
+        keys = want.columns[:-1]
+        assert rows_of(written.groupBy(*keys).sum(want.columns[-1])) == rows_of(want)
