@@ -89,9 +89,9 @@ def test_running_count_matches_python(spark, rows):
 def test_salted_join_equals_plain_join(spark, rows):
     left = spark.createDataFrame(rows, "k int, v int")
     right = spark.createDataFrame([(1, "x"), (1, "y"), (3, "z"), (None, "n")], "k int, name string")
-    hot = spark.createDataFrame([(1,)], "k int")
+    hot = spark.createDataFrame([(1, 4)], "k int, salts int")
     plain = sorted(map(tuple, left.join(right, "k").select("k", "v", "name").collect()))
-    salted = rel.join_salted(left, right, "k", 4, hot).select("k", "v", "name")
+    salted = rel.join_salted(left, right, "k", hot).select("k", "v", "name")
     assert sorted(map(tuple, salted.collect())) == plain
 
 
