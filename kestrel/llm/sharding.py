@@ -74,7 +74,9 @@ def deal_into_shards(rows: DataFrame, shards: int = SHARDS, seed: int = SEED) ->
                     yield pd.DataFrame({"_row": (int(source) << 33) + np.arange(k, k + len(part)), "shard": part,
                                         "_key": rng.integers(0, 1 << 62, len(part))})
 
-    dealt = kept.join(matrix.repartition("_from").mapInPandas(deal, "_row long, shard int, _key long"), "_row")
+    # The hands have a row for each input row, which Spark cannot tell from the short matrix.
+    hands = matrix.repartition("_from").mapInPandas(deal, "_row long, shard int, _key long")
+    dealt = kept.join(hands.hint("merge"), "_row")
     # Random keys order each shard; equal ranges of keys are ordered apart and counted to place them.
     parts = max(1, sum(r["count"] for r in found) // shards // PART_ROWS)
     ranged = dealt.withColumn("_part", F.floor(F.col("_key") / F.lit((1 << 62) / parts)).cast("int"))
