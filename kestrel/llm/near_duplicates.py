@@ -13,9 +13,13 @@ fragment by fragment:
 
 Texts with equal sets are one node. A group of very many similar texts would
 have a pair for each two of them, so every text is first compared with only one
-other: the text it shares most with among those that come first for a shingle.
-Only pairs that these links leave in different groups are compared after that,
-which cannot miss a connection.
+other: the text it shares most with among the hubs of its shingles. The hub of a
+shingle is the text with the fewest shingles of its own, which in a group of
+edited copies is the one closest to all others. Only pairs that these links
+leave in different groups are looked at after that, which cannot miss a
+connection. Each set also has a sketch of 1024 bits, and two sets differ in at
+least as many shingles as their sketches in bits; this rules out most of those
+pairs before they are formed.
 """
 
 from __future__ import annotations
@@ -40,6 +44,8 @@ FRAGMENT_BITS = 3  # the global order is cut into 2**3 fragments
 # shingles are on it changes the work, never the result.
 FREQUENT_TEXTS = 20
 MAX_FREQUENT = 1_000_000
+SKETCH_PARTS = [f"bits_{k}" for k in range(16)]  # 64 bits each
+SKETCH_TYPE = f"struct<{', '.join(f'{part}: long' for part in SKETCH_PARTS)}>"
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -77,13 +83,30 @@ def _long(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
 
+def set_sketches(shingle: np.ndarray, first: np.ndarray) -> pa.StructArray:
+    """For each set and bit, whether an odd number of its shingles fall on the bit.
+
+    Common shingles cancel out between two sets, so every bit in which their
+    sketches differ stands for at least one shingle that only one of them has.
+    """
+    size = np.diff(first)
+    part = np.repeat(np.arange(len(size)), size) * len(SKETCH_PARTS) + (shingle >> np.uint64(60)).astype(np.int64)
+    head = np.flatnonzero(np.diff(part, prepend=-1))
+    sketch = np.zeros((len(size), len(SKETCH_PARTS)), np.uint64)
+    if len(head):
+        bit = np.uint64(1) << (shingle >> np.uint64(54) & np.uint64(63))
+        sketch.reshape(-1)[part[head]] = np.bitwise_xor.reduceat(bit, head)
+    return pa.StructArray.from_arrays([_long(column) for column in sketch.T], SKETCH_PARTS)
+
+
 def describe_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size and hash of each text's set."""
+    """Size, hash and sketch of each text's set."""
     for batch in batches:
-        for begin, _, first, set_id in shingle_sets(batch.column("text")):
+        for begin, shingle, first, set_id in shingle_sets(batch.column("text")):
             part = batch.slice(begin, len(set_id))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_key"), _long(np.diff(first)), _long(set_id)],
-                                             ["doc_id", "text_key", "n_shingles", "set_id"])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("text_key"), _long(np.diff(first)), _long(set_id), set_sketches(shingle, first)],
+                ["doc_id", "text_key", "n_shingles", "set_id", "sketch"])
 
 
 def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,26 +209,46 @@ def may_link(size: Column, other: Column, both: Column) -> Column:
     return similar & (both + F.greatest(after_beginning(size), after_beginning(other)) >= needed(size, other))
 
 
+def shared_shingles(texts: DataFrame) -> DataFrame:
+    """The shingles that several sets have in their beginnings, each with its ``hub``.
+
+    A text that others were copied from has few shingles of its own, so the
+    hub is the set with the largest part of its beginning in common with others.
+    """
+    by_shingle = Window.partitionBy("shingle")
+    shared = (set_beginnings(texts).dropDuplicates(["shingle", "set_id"])
+              .withColumn("mixed", F.min("set_id").over(by_shingle) != F.max("set_id").over(by_shingle)).where("mixed").drop("mixed"))
+    share = F.count("*").over(Window.partitionBy("set_id")) / F.col("size")
+    return (shared.withColumn("share", share)
+            .withColumn("hub", F.max(F.struct("share", "set_id", "size")).over(by_shingle)).drop("share"))
+
+
 def promising_pairs(postings: DataFrame) -> DataFrame:
-    """Each set with the one it shares most with, among the sets that come first for a shingle."""
-    other = F.col("lowest.size")
-    shared = (postings.where("set_id != lowest.set_id").groupBy("set_id", "size", "lowest").agg(F.count("*").alias("both"))
-              .where(may_link(F.col("size"), other, F.col("both"))))
-    return (shared.groupBy("set_id").agg(F.max_by("lowest.set_id", F.struct("both", "lowest")).alias("b"))
+    """Each set with the one it shares most with, among the hubs of its shingles."""
+    shared = (postings.where("set_id != hub.set_id").groupBy("set_id", "size", "hub").agg(F.count("*").alias("both"))
+              .where(may_link(F.col("size"), F.col("hub.size"), F.col("both"))))
+    return (shared.groupBy("set_id").agg(F.max_by("hub.set_id", F.struct("both", "hub")).alias("b"))
             .select(F.col("set_id").alias("a"), "b"))
 
 
-def remaining_pairs(postings: DataFrame, groups: DataFrame) -> DataFrame:
+def sketch_distance(a: str, b: str) -> Column:
+    """In how many bits two sketches differ."""
+    return sum((F.bit_count(F.col(f"{a}.{part}").bitwiseXOR(F.col(f"{b}.{part}"))) for part in SKETCH_PARTS), F.lit(0))
+
+
+def remaining_pairs(postings: DataFrame, groups: DataFrame, members: DataFrame) -> DataFrame:
     """All pairs of sets in different groups that may still be linked."""
     by_shingle = Window.partitionBy("shingle")
     named = (postings.select("shingle", "set_id", "size").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
              .withColumn("component", F.coalesce("component", "set_id"))
              .withColumn("mixed", F.min("component").over(by_shingle) != F.max("component").over(by_shingle)))
-    named = stored(named.where("mixed").drop("mixed"), "near_mixed")
-    a, b = (named.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("set_id", "size", "component")]) for side in "ab")
+    sketches = members.where("n_shingles > 0").select("set_id", "sketch").dropDuplicates(["set_id"])
+    named = stored(named.where("mixed").drop("mixed").join(sketches, "set_id"), "near_mixed")
+    a, b = (named.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("set_id", "size", "component", "sketch")]) for side in "ab")
     size_a, size_b = F.col("size_a"), F.col("size_b")
     ordered = ((size_a < size_b) | ((size_a == size_b) & (F.col("set_id_a") < F.col("set_id_b")))) & (100 * size_a >= MIN_PERCENT * size_b)
-    return (a.join(b, "shingle").where(ordered & (F.col("component_a") != F.col("component_b")))
+    close = sketch_distance("sketch_a", "sketch_b") <= size_a + size_b - 2 * needed(size_a, size_b)
+    return (a.join(b, (a.shingle == b.shingle) & ordered & (F.col("component_a") != F.col("component_b")) & close)
             .groupBy("set_id_a", "set_id_b", "size_a", "size_b").agg(F.count("*").alias("both"))
             .where(may_link(size_a, size_b, F.col("both")))
             .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")))
@@ -223,17 +266,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text").withColumn("text_key", F.xxhash64("doc_id", "text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    members = stored(texts.mapInArrow(describe_sets, f"doc_id {id_type}, text_key long, n_shingles long, set_id long"), "near_members")
-
-    # A beginning's shingle matters only if another set has it too.
-    entry = F.struct("set_id", "size")
-    by_shingle = Window.partitionBy("shingle")
-    postings = stored(set_beginnings(texts).withColumns({"lowest": F.min(entry).over(by_shingle), "highest": F.max("set_id").over(by_shingle)})
-                      .where("lowest.set_id != highest").drop("highest").dropDuplicates(["shingle", "set_id"]), "near_postings")
+    members = stored(texts.mapInArrow(describe_sets, f"doc_id {id_type}, text_key long, n_shingles long, set_id long, sketch {SKETCH_TYPE}"), "near_members")
 
+    postings = stored(shared_shingles(texts), "near_postings")
     links = stored(linked_pairs(promising_pairs(postings), texts, members), "near_links")
     groups = connected_components(links)
-    more = stored(linked_pairs(remaining_pairs(postings, groups), texts, members), "near_links")
+    more = stored(linked_pairs(remaining_pairs(postings, groups, members), texts, members), "near_links")
     groups = connected_components(links.union(more))
 
     sets = (members.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"))

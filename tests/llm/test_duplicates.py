@@ -10,7 +10,7 @@ import pytest
 
 from kestrel.llm import repeats
 from kestrel.llm.components import connected_components
-from kestrel.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups
+from kestrel.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups, set_sketches
 
 DOCS = "doc_id long, text string, shingle string, set_id int"
 
@@ -55,6 +55,19 @@ def test_groups_equal_brute_force(spark, similar_texts):
     assert sorted(map(tuple, found.collect())) == groups_by_hand(similar_texts)
 
 
+def test_sketches_differ_in_no_more_bits_than_sets_in_shingles():
+    pick = np.random.default_rng(3)
+    sets = [np.unique(pick.integers(0, 1 << 64, n, dtype=np.uint64)) for n in (0, 1, 40, 3000)]
+    sets += [np.unique(np.concatenate([sets[3][k:], sets[2][:k]])) for k in (1, 9, 40)]
+    first = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+    sketches = [b"".join(v.to_bytes(8, "little", signed=True) for v in row.values())
+                for row in set_sketches(np.concatenate(sets), first).to_pylist()]
+    for a, x in zip(sets, sketches):
+        for b, y in zip(sets, sketches):
+            bits = (int.from_bytes(x) ^ int.from_bytes(y)).bit_count()
+            assert bits <= len(np.setxor1d(a, b)) and (bits - len(np.setxor1d(a, b))) % 2 == 0
+
+
 def test_one_text_of_each_group_stays(spark):
     text = "a b c d e f g h"
     docs = spark.createDataFrame([(3, text, "x", 1), (2, text.upper(), "y", 2), (9, "other", None, None), (None, None, None, None)], DOCS)
