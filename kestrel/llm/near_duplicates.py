@@ -25,6 +25,7 @@ pairs before they are formed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -145,6 +146,7 @@ def set_beginnings(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = frequent.value
+        seen: set[int] = set()  # a set that many texts of a task have is sent once
         for batch in batches:
             for _, shingle, first, set_id in shingle_sets(batch.column("text")):
                 late = common[np.minimum(np.searchsorted(common, shingle), len(common) - 1)] == shingle if len(common) else np.zeros(len(shingle), bool)
@@ -152,6 +154,8 @@ def set_beginnings(texts: DataFrame) -> DataFrame:
                 owner = np.repeat(np.arange(len(size)), size)
                 shingle = shingle[np.argsort(owner * 2 + late, kind="stable")]
                 chosen = different_sets(first, set_id)
+                chosen = chosen[np.array([value not in seen for value in set_id[chosen].tolist()], bool)]
+                seen.update(set_id[chosen].tolist())
                 count = size[chosen] - -(-MIN_PERCENT * size[chosen] // 100) + 1
                 yield pa.RecordBatch.from_arrays(
                     [_long(shingle[positions(first, chosen, count)]), _long(np.repeat(set_id[chosen], count)),
@@ -182,6 +186,18 @@ def fragment_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     ["hub", "set_id", "size", "fragment", "shingles"])
 
 
+@contextmanager
+def text_filter(spark: SparkSession) -> Iterator[None]:
+    """Let Spark's runtime Bloom filter drop texts that a join does not need before they are shuffled, however small the table."""
+    key = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "0")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def linked_pairs(pairs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose whole overlap links them.
 
@@ -192,8 +208,11 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, members: DataFrame) -> Data
              .groupBy("set_id").agg(F.collect_set("hub").alias("hubs")))
     sources = stored(members.join(nodes, "set_id").groupBy("set_id").agg(F.min("text_key").alias("text_key"), F.first("hubs").alias("hubs"))
                      .select("text_key", "hubs"), "near_sources")
-    sets = stored(texts.join(sources, "text_key").select("text", "hubs").mapInArrow(
-        fragment_sets, "hub long, set_id long, size int, fragment int, shingles array<long>"), "near_sets")
+    with text_filter(texts.sparkSession):
+        # The condition always holds; Spark derives a filter only from a side that has one.
+        needed_texts = texts.join(sources.where(F.size("hubs") > 0), "text_key").select("text", "hubs")
+        sets = stored(needed_texts.mapInArrow(
+            fragment_sets, "hub long, set_id long, size int, fragment int, shingles array<long>"), "near_sets")
     hubs = sets.where("set_id = hub").select("hub", "fragment", F.col("size").alias("hub_size"), F.col("shingles").alias("hub_shingles"))
     return (sets.where("set_id != hub").join(hubs, ["hub", "fragment"])
             .select("set_id", "hub", "size", "hub_size", "fragment", F.size(F.array_intersect("shingles", "hub_shingles")).alias("both"))
@@ -216,8 +235,8 @@ def shared_shingles(texts: DataFrame) -> DataFrame:
     hub is the set with the largest part of its beginning in common with others.
     """
     by_shingle = Window.partitionBy("shingle")
-    shared = (set_beginnings(texts).dropDuplicates(["shingle", "set_id"])
-              .withColumn("mixed", F.min("set_id").over(by_shingle) != F.max("set_id").over(by_shingle)).where("mixed").drop("mixed"))
+    shared = (set_beginnings(texts).withColumn("mixed", F.min("set_id").over(by_shingle) != F.max("set_id").over(by_shingle))
+              .where("mixed").drop("mixed").dropDuplicates(["shingle", "set_id"]))
     share = F.count("*").over(Window.partitionBy("set_id")) / F.col("size")
     return (shared.withColumn("share", share)
             .withColumn("hub", F.max(F.struct("share", "set_id", "size")).over(by_shingle)).drop("share"))
