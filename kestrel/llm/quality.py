@@ -36,6 +36,11 @@ BANDS = (
     Band(2000, 0.42, 0.74),
     Band(4000, 0.40, 0.72),
     Band(8000, 0.37, 0.70),
+    # The longer a text, the more of it was said before: clean licences of 11 to 35 kB come down to 0.33,
+    # a manual of 300 kB to 0.31.
+    Band(10_000, 0.32, 0.70),
+    Band(100_000, 0.29, 0.70),
+    Band(1_000_000, 0.26, 0.70),
 )
 CHUNK_BYTES = 4096
 CHUNK_BAND = Band(CHUNK_BYTES, 0.38, 0.74)

@@ -62,6 +62,16 @@ def test_compression_rejects_repetition_with_changing_words():
     assert quality.compresses_like_prose(letters(pick, 3000).encode(), packer)
 
 
+def test_long_prose_may_compress_further():
+    pick = random.Random(12)
+    phrases = [letters(pick, 4) for _ in range(8000)]
+    text = ". ".join(pick.choices(phrases, k=12000)).encode()
+    packer = quality.zstandard.ZstdCompressor(level=3)
+    assert 0.30 < len(packer.compress(text)) / len(text) < 0.36
+    assert quality.compresses_like_prose(text, packer)
+    assert not quality.compresses_like_prose(text[:60000] * 5, packer)
+
+
 def test_licences(spark):
     texts = ["some words\nreleased under the  MIT license\nmore", None, "", "the license of the MIT was released", "MIT",
              "intro\n\nPermission to use, copy, modify, and/or distribute this software for any purpose\nwith or without fee is hereby "
