@@ -3,8 +3,8 @@
 A text that repeats itself compresses to a few per cent of its size, and
 random characters or encoded data hardly compress at all; prose lies in
 between. Short texts compress less than long ones, so each range of lengths
-has its own band. Fixed chunks are judged as well, which finds a text that
-is half prose and half filler.
+has its own band. Chunks of a fixed size are judged as well, up to the last
+byte, which finds a text that is half prose and half filler.
 """
 
 from __future__ import annotations
@@ -44,8 +44,8 @@ BANDS = (
 )
 CHUNK_BYTES = 4096
 CHUNK_BAND = Band(CHUNK_BYTES, 0.38, 0.74)
-# Share of a text's full chunks that may lie outside the chunk band.
-MAX_BAD_CHUNKS = 0.25
+# Share of a text's bytes whose chunks may lie outside the chunk band.
+MAX_BAD_SHARE = 0.25
 
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -77,14 +77,21 @@ def repeated_lines(text: str) -> int:
 
 
 def compresses_like_prose(data: bytes, packer: zstandard.ZstdCompressor) -> bool:
-    """Whether the whole text and most of its full chunks lie in their bands."""
+    """Whether the whole text and most of its chunks lie in their bands.
+
+    The last chunk covers the text's final bytes. It overlaps the one before
+    and counts only for the bytes that it adds.
+    """
     band = next(b for b in reversed(BANDS) if len(data) >= b.min_bytes)
     if band.min_bytes and not band.low <= len(packer.compress(data)) / len(data) <= band.high:
         return False
-    chunks = range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)
-    bad = sum(not CHUNK_BAND.low <= len(packer.compress(data[k:k + CHUNK_BYTES])) / CHUNK_BYTES <= CHUNK_BAND.high
-              for k in chunks)
-    return bad <= MAX_BAD_CHUNKS * len(chunks)
+    bad = 0
+    for end in range(CHUNK_BYTES, len(data) + CHUNK_BYTES, CHUNK_BYTES) if len(data) >= CHUNK_BYTES else ():
+        added = CHUNK_BYTES - max(0, end - len(data))
+        end = min(end, len(data))
+        if not CHUNK_BAND.low <= len(packer.compress(data[end - CHUNK_BYTES:end])) / CHUNK_BYTES <= CHUNK_BAND.high:
+            bad += added
+    return bad <= MAX_BAD_SHARE * len(data)
 
 
 def measure(text: str | None, packer: zstandard.ZstdCompressor) -> tuple:

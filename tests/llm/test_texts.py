@@ -1,5 +1,6 @@
 """Quality rules, licences, SentencePiece, benchmark leaks and toxicity on made-up texts."""
 
+import base64
 import os
 import random
 import re
@@ -72,6 +73,16 @@ def test_long_prose_may_compress_further():
     assert not quality.compresses_like_prose(text[:60000] * 5, packer)
 
 
+def test_encoded_data_at_the_end_is_found():
+    pick = random.Random(13)
+    packer = quality.zstandard.ZstdCompressor(level=3)
+    text = letters(pick, 1000).encode()[:4096]
+    encoded = base64.b64encode(pick.randbytes(4000))  # made up for the test
+    assert quality.compresses_like_prose(text + encoded[:100], packer)
+    assert not quality.compresses_like_prose(text + encoded[:4095], packer)
+    assert not quality.compresses_like_prose(text + encoded[:4096], packer)
+
+
 def test_licences(spark):
     texts = ["some words\nreleased under the  MIT license\nmore", None, "", "the license of the MIT was released", "MIT",
              "intro\n\nPermission to use, copy, modify, and/or distribute this software for any purpose\nwith or without fee is hereby "
