@@ -273,17 +273,18 @@ def remaining_pairs(postings: DataFrame, groups: DataFrame, members: DataFrame)
             .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")))
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """The group of similar texts that each row of ``docs`` (``doc_id``, ``text``) belongs to.
+def with_text_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` plus ``text_key``, which only rows with the same ``doc_id`` and ``text`` share."""
+    return docs.withColumn("text_key", F.xxhash64("doc_id", F.col("doc_id").isNull(), "text"))
 
-    Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
-    ``doc_id`` that links lead to. Words are split at ASCII white space and
-    A-Z compared in lower case; a text of fewer than five words is one
-    shingle. Null and blank texts have no shingles and stand alone. Repeated
-    rows are in one group. A row without ``doc_id`` takes part, but never names
-    a group of others.
+
+def grouped_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_key``, ``n_shingles``, ``component`` and ``component_id`` for each row of ``docs``.
+
+    ``component`` tells groups apart even if none of their rows has a
+    ``doc_id``; it is null for texts without shingles.
     """
-    texts = docs.select("doc_id", "text").withColumn("text_key", F.xxhash64("doc_id", "text"))
+    texts = with_text_keys(docs.select("doc_id", "text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     members = stored(texts.mapInArrow(describe_sets, f"doc_id {id_type}, text_key long, n_shingles long, set_id long, sketch {SKETCH_TYPE}"), "near_members")
 
@@ -297,18 +298,42 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
             .select("set_id", "first_doc", F.coalesce("component", "set_id").alias("component")))
     roots = sets.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    named = sets.join(roots, "component").select("set_id", "component_id")
+    named = sets.join(roots, "component").select("set_id", "component", "component_id")
     return (members.join(named, "set_id", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+            .select("doc_id", "text_key", "n_shingles", "component",
+                    F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """The group of similar texts that each row of ``docs`` (``doc_id``, ``text``) belongs to.
+
+    Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
+    ``doc_id`` that links lead to. Words are split at ASCII white space and
+    A-Z compared in lower case; a text of fewer than five words is one
+    shingle. Null and blank texts have no shingles and stand alone. Repeated
+    rows are in one group. A row without ``doc_id`` takes part, but never names
+    a group of others.
+    """
+    return grouped_rows(docs).select("doc_id", "n_shingles", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that name their group of similar texts, with all of their columns.
+    """One row of ``docs`` for each group of similar texts, with all of its columns.
 
-    Rows that share a ``doc_id`` stand or fall together; rows without one stay.
+    It is the row with the smallest ``doc_id``; one without stays only if the
+    whole group has none. Of repeated rows, one stays. Texts without any word
+    are similar to no other and all stay.
     """
-    dropped = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = stored(grouped_rows(docs).where("component is not null").groupBy("component", "text_key")
+                  .agg(F.first("doc_id").alias("doc_id"), F.count("*").alias("copies")), "near_rows")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    first = rows.groupBy("component").agg(F.min(order)["text_key"].alias("first"))
+    marks = stored(rows.join(first, "component").select("text_key", (F.col("text_key") == F.col("first")).alias("stays"), "copies")
+                   .where("not stays or copies > 1").drop("copies"), "near_marks")
+    keyed = with_text_keys(docs)
+    single = keyed.join(marks.select("text_key"), "text_key", "left_anti")
+    repeated = keyed.join(marks.where("stays").select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"])
+    return single.union(repeated.select(single.columns)).select(docs.columns)
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -76,6 +76,17 @@ def test_one_text_of_each_group_stays(spark):
     assert {r.doc_id for r in kept.collect()} == {2, 9, None}
 
 
+def test_repeated_and_unnamed_rows_stay_once(spark):
+    twice, named, unnamed = ("".join(f"{word}{k} " for k in range(60)) for word in ("twice", "named", "unnamed"))
+    docs = spark.createDataFrame([(1, twice, "x", 1), (1, twice, "x", 1), (1, twice + "more", "x", 1), (1, "another text", "x", 1),
+                                  (None, named, "x", 1), (5, named, "x", 1), (None, unnamed, "x", 1), (None, unnamed, "x", 1),
+                                  (None, unnamed + "more", "x", 1)], DOCS)
+    kept = keep_one_of_each_group(docs)
+    rows = [(r.doc_id, r.text.split()[0]) for r in kept.collect()]
+    assert sorted(rows, key=repr) == [(1, "another"), (1, "twice0"), (5, "named0"), (None, "unnamed0")]
+    assert repeats.drop_repeats(kept).count() == 4
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], DOCS)
     assert near_duplicate_groups(empty).count() == 0
