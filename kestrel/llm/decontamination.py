@@ -8,7 +8,8 @@ items whose weights cannot add up to it. A retrieved item counts as leaked if
 the passage also repeats the wording of its question and of its answer.
 
 The index holds a bounded part of the benchmark at a time, so a larger
-benchmark takes several passes over the texts.
+benchmark takes several passes over the texts. Word frequencies and lengths
+are those of the whole benchmark, so scores do not depend on the parts.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from itertools import accumulate
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.hashing import text_blocks, word_hashes
+from kestrel.llm.storage import stored
 from kestrel.sources.tables import read_table
 
 MIN_SCORE = 0.6
@@ -73,26 +76,43 @@ def question_and_answer(text: str) -> tuple[set, set]:
     return _runs(question), _runs(answer)
 
 
+class Statistics(NamedTuple):
+    """What the weights of an item depend on besides its own words."""
+
+    n_items: int
+    n_words: int
+    longest: int
+    found_in: Mapping[int, int]  # number of items that have a word
+
+    @classmethod
+    def of(cls, items: list[list[int]]) -> Statistics:
+        """The statistics of items given as lists of words."""
+        sizes = [len(words) for words in items if words]
+        return cls(len(sizes), sum(sizes), max(sizes, default=1), Counter(w for words in items for w in set(words)))
+
+
 class ItemIndex:
-    """Inverted index of benchmark items, searched with block-max WAND."""
+    """Inverted index of benchmark items, searched with block-max WAND.
+
+    If the items are part of a larger benchmark, ``whole`` has its statistics.
+    """
 
-    def __init__(self, items: list[tuple[object, str]], min_score: float = MIN_SCORE):
+    def __init__(self, items: list[tuple[object, str]], min_score: float = MIN_SCORE, whole: Statistics | None = None):
         self.min_score = min_score
         items = [(item_id, text, words) for item_id, text in items if (words := _words(text or ""))]
         self.ids = [item_id for item_id, _, _ in items]
         self.parts = [question_and_answer(text) for _, text, _ in items]
-        longest = max((len(words) for _, _, words in items), default=1)
-        self.step = max(MIN_PASSAGE_WORDS, longest)
+        whole = whole or Statistics.of([words for _, _, words in items])
+        self.step = max(MIN_PASSAGE_WORDS, whole.longest)
         self.block_items = -(-len(items) // BLOCKS) or 1
-        found_in = Counter(w for _, _, words in items for w in set(words))
-        mean = sum(len(words) for _, _, words in items) / max(1, len(items))
+        mean = whole.n_words / max(1, whole.n_items)
         lists = defaultdict(list)
         for number, (_, _, words) in enumerate(items):
-            weight = {w: np.log(1 + (len(items) - found_in[w] + 0.5) / (found_in[w] + 0.5))
+            weight = {w: np.log(1 + (whole.n_items - whole.found_in[w] + 0.5) / (whole.found_in[w] + 0.5))
                       * n * (K1 + 1) / (n + K1 * (1 - B + B * len(words) / mean)) for w, n in Counter(words).items()}
-            whole = sum(weight.values())
+            total = sum(weight.values())
             for w in weight:
-                lists[w].append((number, weight[w] / whole))
+                lists[w].append((number, weight[w] / total))
         self.vocabulary = np.array(sorted(lists), np.uint64)
         # For each word and block of items: the items that have the word, their weights, and the highest weight.
         self.postings = [{block: [*zip(*part), max(weight for _, weight in part)]
@@ -177,14 +197,39 @@ class ItemIndex:
                 yield begin + t, item, *values
 
 
+def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The part, number of words and distinct words of each item."""
+    for batch in batches:
+        for row in range(len(batch)):
+            words = _words(batch.column("text")[row].as_py())
+            distinct = np.unique(np.array(words, np.uint64)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("part").slice(row, 1), pa.array([len(words)]), pa.array([distinct], pa.list_(pa.int64()))],
+                                             ["part", "n_words", "words"])
+
+
+def part_statistics(items: DataFrame, parts: int) -> Iterator[Statistics]:
+    """For each part of ``items`` (``part``, ``text``), the statistics of all items, with the frequencies of the part's own words."""
+    words = stored(items.select("part", "text").mapInArrow(list_words, "part long, n_words long, words array<long>"), "item_words")
+    n_items, n_words, longest = words.where("n_words > 0").agg(
+        F.count("*"), F.coalesce(F.sum("n_words"), F.lit(0)), F.coalesce(F.max("n_words"), F.lit(1))).first()
+    found_in = stored(words.select("part", F.explode("words").alias("word")).groupBy("word")
+                      .agg(F.count("*").alias("items"), F.collect_set("part").alias("parts"))
+                      .select("word", "items", F.explode("parts").alias("part")), "item_word_counts")
+    for part in range(parts):
+        own = found_in.where(F.col("part") == part).select("word", "items").toArrow()
+        yield Statistics(n_items, n_words, longest, dict(zip(own["word"].to_numpy().view(np.uint64).tolist(), own["items"].to_pylist())))
+
+
 def item_indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
     """Indexes that together hold all items with a text, each of bounded size."""
     items = benchmark.select("item_id", "text").where(F.length("text") > 0)
     count, size = items.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     parts = max(-(-count // INDEX_ITEMS), -(-size // INDEX_BYTES))
-    for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).orderBy("item_id", "text").collect()
-        index = ItemIndex([(r.item_id, r.text) for r in rows])
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
+    # A single part is the whole benchmark and counts its own words.
+    for part, whole in enumerate(part_statistics(items, parts) if parts > 1 else [None] * parts):
+        rows = items.where(F.col("part") == part).orderBy("item_id", "text").collect()
+        index = ItemIndex([(r.item_id, r.text) for r in rows], whole=whole)
         if index.ids:
             yield index
 

@@ -10,7 +10,7 @@ import sentencepiece
 import pyarrow as pa
 import pytest
 
-from kestrel.llm import quality
+from kestrel.llm import decontamination, quality
 from kestrel.llm.decontamination import ItemIndex, drop_leaked_texts, find_leaks, split_item
 from kestrel.llm.licenses import find_licenses
 from kestrel.llm.sentencepiece import MODEL_FILE, PieceCodec, decode_ids, encode_texts, read_model
@@ -132,6 +132,20 @@ def test_leaks_equal_substring_search(spark, benchmark_items):
     assert find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_scores_do_not_depend_on_the_parts_of_a_benchmark(spark, monkeypatch, benchmark_items):
+    pick = random.Random(14)
+    texts = []
+    for _, text in benchmark_items:
+        words = text.split()
+        texts.append(" ".join(words[:len(words) * 4 // 5] + prose(pick, 30).split() + words[-3:]))
+    docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], DOCS)
+    items = spark.createDataFrame(benchmark_items, "item_id long, text string")
+    leaks = lambda: {(r.doc_id, r.item_id): pytest.approx(r.score) for r in find_leaks(docs, items).collect()}
+    together = leaks()
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", 40)
+    assert together and leaks() == together
+
+
 def test_search_finds_every_item_above_the_threshold(benchmark_items):
     index = ItemIndex(benchmark_items, min_score=0.3)
     pick = random.Random(10)
