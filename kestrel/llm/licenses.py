@@ -1,16 +1,18 @@
 """Finds licence notices in texts by comparing passages with known wordings.
 
-Every line and every block of lines is a passage. It matches a template if
-the Dice coefficient of their sets of word pairs is high enough. The sizes
-of the two sets bound the coefficient, so a passage is compared only with
-templates of similar length, and only where they share a word pair.
+A passage is any run of words, wherever it begins and ends in a line, a
+comment or a paragraph. It matches a template if the Dice coefficient of their
+word pairs is high enough. The best passages begin and end with a pair of the
+template, so only the places of such pairs are looked at: where enough of them
+lie close together, every run from one to another is scored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kestrel.llm.storage import stored
 from kestrel.sources.tables import read_table
 
 MIN_DICE = 0.8
@@ -68,18 +70,59 @@ TEMPLATES = {
 
 
 def word_pairs(text: Column) -> Column:
-    """The distinct pairs of neighbouring words, in lower case and without punctuation."""
+    """The pairs of neighbouring words, in lower case and without punctuation."""
     words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    return F.array_distinct(F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)),
-                                       lambda a, b: F.xxhash64(a, b)))
+    return F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b))
 
 
-def template_pairs(spark: SparkSession, templates: dict[str, list[str]]) -> DataFrame:
-    """One row per word pair of each template, with the number of its pairs."""
+def template_pairs(spark: SparkSession, templates: dict[str, list[str]], min_dice: float) -> DataFrame:
+    """One row per word pair of each template.
+
+    ``template_size`` is the number of its different pairs, ``least`` how many
+    of them a match has at least, and ``reach`` how many pairs it has at most.
+    """
     rows = [(name, number, text) for name, texts in templates.items() for number, text in enumerate(texts)]
-    return (spark.createDataFrame(rows, "license string, wording int, template string")
-            .select("license", "wording", word_pairs(F.col("template")).alias("pairs"))
-            .select("license", "wording", F.size("pairs").alias("template_size"), F.explode("pairs").alias("pair")))
+    # Dice is at most 2 * smaller / (smaller + larger), which bounds the ratio of the sizes.
+    ratio = min_dice / (2 - min_dice)
+    pairs = (spark.createDataFrame(rows, "license string, wording int, template string")
+             .select("license", "wording", word_pairs(F.col("template")).alias("all_pairs"))
+             .withColumn("pairs", F.array_distinct("all_pairs")).withColumn("template_size", F.size("pairs")))
+    return pairs.select("license", "wording", "template_size", F.ceil(ratio * F.col("template_size") - 1e-9).cast("int").alias("least"),
+                        F.floor(F.size("all_pairs") / ratio + 1e-9).cast("int").alias("reach"), F.explode("pairs").alias("pair"))
+
+
+def matching_runs(places: DataFrame, min_dice: float) -> DataFrame:
+    """The runs of word pairs that match a template, at most one for each place where one can begin.
+
+    ``places`` has a row for each place ``at`` where a text has a ``pair`` of a template.
+    """
+    listed = (places.groupBy("text_key", "license", "wording", "template_size", "least", "reach")
+              .agg(F.sort_array(F.collect_set(F.struct("at", "pair"))).alias("places")).where("size(places) >= least"))
+    # A run that begins at place k holds the ``least`` places from there on, so they lie within its reach.
+    begins = listed.withColumn("k", F.explode(F.expr(
+        "filter(sequence(1, size(places) - least + 1), k -> places[k + least - 2].at - places[k - 1].at < reach)")))
+    near = begins.select("text_key", "license", "template_size",
+                         F.expr("filter(slice(places, k, reach), p -> p.at - places[k - 1].at < reach)").alias("near"))
+    # Pairs of the template count once, others each time.
+    runs = near.withColumn("run", F.explode(F.expr("""transform(near, (p, i) -> named_struct(
+        'both', size(array_distinct(slice(near.pair, 1, i + 1))), 'others', p.at - near[0].at - i, 'last', p.at))""")))
+    score = 2 * F.col("run.both") / (F.col("template_size") + F.col("run.both") + F.col("run.others"))
+    return (runs.select("text_key", "license", F.col("near")[0]["at"].alias("first"), F.col("run.last").alias("last"), score.alias("score"))
+            .where(F.col("score") >= min_dice).groupBy("text_key", "license", "first")
+            .agg(F.max(F.struct("score", "last")).alias("best")).select("text_key", "license", "first", "best.*"))
+
+
+def separate_runs(runs: DataFrame) -> DataFrame:
+    """The best of ``runs`` that do not overlap: a passage may resemble several licences, and the closest wording names it."""
+    in_text = Window.partitionBy("text_key").orderBy("first", "last")
+    before = F.max("last").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    islands = (runs.withColumn("opens", F.coalesce(F.col("first") > before, F.lit(True)).cast("int"))
+               .withColumn("island", F.sum("opens").over(in_text.rowsBetween(Window.unboundedPreceding, 0))))
+    ranked = islands.groupBy("text_key", "island").agg(F.sort_array(F.collect_list(F.struct(
+        "score", (F.col("last") - F.col("first")).alias("length"), "license", "first", "last")), asc=False).alias("ranked"))
+    chosen = F.expr("""aggregate(ranked, slice(ranked, 1, 1), (chosen, r) ->
+        if(exists(chosen, c -> c.first <= r.last AND r.first <= c.last), chosen, array_append(chosen, r)))""")
+    return ranked.select("text_key", F.inline(chosen))
 
 
 def find_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, min_dice: float = MIN_DICE) -> DataFrame:
@@ -90,33 +133,20 @@ def find_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     texts, and texts without a notice, give no row. Rows that share a
     ``doc_id`` count as one document. Other columns are ignored.
 
-    The templates are a fixed list, so their word pairs are broadcast. The
-    passages never leave their task before the comparison: only word pairs
-    that occur in a template are kept.
+    The templates are a fixed list, so their word pairs are broadcast. Of the
+    texts, only the places of these pairs leave their task; the wording is cut
+    out of the texts with a notice at the end.
     """
-    spark = docs.sparkSession
-    known = template_pairs(spark, templates)
-    low, high = known.agg(F.min("template_size"), F.max("template_size")).first()
-    lines = F.split("text", "\n")
-    blocks = F.filter(F.split("text", r"\n[ \t\r]*\n"), lambda b: b.contains("\n"))
-    # Dice is at most 2 * smaller / (smaller + larger), which bounds the ratio of the sizes.
-    ratio = min_dice / (2 - min_dice)
-    # A passage of n pairs has n blanks at least, and words of about 60 characters at most.
-    passages = (docs.select("doc_id", F.explode(F.concat(lines, blocks)).alias("passage"))
-                .where(F.length("passage").between(int(2 * ratio * low), int(60 * (high / ratio + 1)))))
-    sized = (passages.select("doc_id", "passage", word_pairs(F.col("passage")).alias("pairs"))
-             .where(F.size("pairs").between(ratio * low, high / ratio))
-             .withColumn("at", F.monotonically_increasing_id()))
-    shared = (sized.select("doc_id", "passage", "at", F.size("pairs").alias("size"), F.explode("pairs").alias("pair"))
-              .join(F.broadcast(known), "pair")
-              .where((F.col("size") >= ratio * F.col("template_size")) & (F.col("template_size") >= ratio * F.col("size"))))
-    scored = (shared.groupBy("doc_id", "at", "license", "wording", "size", "template_size")
-              .agg(F.count("*").alias("both"), F.first("passage").alias("passage"))
-              .withColumn("score", 2 * F.col("both") / (F.col("size") + F.col("template_size")))
-              .where(F.col("score") >= min_dice))
-    # A passage may resemble several licences; the closest wording names it.
-    named = (scored.groupBy("doc_id", "at").agg(F.max(F.struct("score", "license", "passage")).alias("best"))
-             .select("doc_id", "best.*"))
+    known = F.broadcast(template_pairs(docs.sparkSession, templates, min_dice))
+    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", F.col("doc_id").isNull(), "text").alias("text_key"))
+    places = texts.select("text_key", F.posexplode(word_pairs(F.col("text"))).alias("at", "pair")).join(known, "pair")
+    found = stored(separate_runs(matching_runs(places, min_dice)).groupBy("text_key")
+                   .agg(F.collect_list(F.struct("license", "score", "first", "last")).alias("runs")), "license_runs")
+    # Each part is a word with what follows it, so parts and words have the same numbers.
+    parts = F.split(F.regexp_replace("text", r"^[^\p{L}\p{N}]+", ""), r"(?<![\p{L}\p{N}])(?=[\p{L}\p{N}])")
+    named = (texts.join(found, "text_key").select("doc_id", parts.alias("parts"), "runs")
+             .select("doc_id", F.expr("""inline(transform(runs, r -> named_struct('license', r.license, 'score', r.score,
+                 'passage', trim(array_join(slice(parts, r.first + 1, r.last - r.first + 2), '')))))""")))
     return (named.groupBy("doc_id", "license")
             .agg(F.max("score").alias("score"), F.count("*").alias("n_passages"),
                  F.max_by("passage", F.struct("score", "passage")).alias("passage")))

@@ -93,6 +93,32 @@ def test_licences(spark):
     assert find_licenses(docs.limit(0)).count() == 0
 
 
+def test_licence_notices_inside_longer_passages(spark):
+    header = """/*
+ * frobnicate.c - turns knobs
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful, but
+ * WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+ */
+int knobs;"""
+    texts = [header, "It turns knobs. Released under the MIT License. Patches are welcome at any time.",
+             "This library is released under the MIT License.",
+             "Code: released under the MIT License. Licensed under CC BY-SA 4.0. Released under the MIT License!",
+             "The album was released under the label's own name in the spring of that year."]
+    docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], DOCS)
+    found = {(r.doc_id, r.license): r for r in find_licenses(docs).collect()}
+    assert {key: r.n_passages for key, r in found.items()} == {
+        (0, "GPL-3.0"): 1, (1, "MIT"): 1, (2, "MIT"): 1, (3, "MIT"): 2, (3, "CC-BY-SA-4.0"): 1}
+    assert found[1, "MIT"].passage == "Released under the MIT License."
+    assert found[0, "GPL-3.0"].passage.startswith("This program is free software: you can redistribute it and/or modify\n * it")
+
+
 def test_pieces_equal_the_tokenizer_library():
     codec = PieceCodec(read_model())
     library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
