@@ -36,7 +36,6 @@ RULES = (
 UNWANTED = "label=unwanted"
 MIN_SUPPORT = 0.002
 MIN_CONFIDENCE = 0.6
-MAX_RULE_TOKENS = 3
 
 
 def url_host(url: Column) -> Column:
@@ -78,8 +77,7 @@ def learn_token_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min
     baskets = labelled.select(F.when(F.col("unwanted"), F.array_append("tokens", F.lit(UNWANTED)))
                               .otherwise(F.col("tokens")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    found = (model.associationRules.where((F.element_at("consequent", 1) == UNWANTED)
-                                          & (F.size("antecedent") <= MAX_RULE_TOKENS))
+    found = (model.associationRules.where(F.element_at("consequent", 1) == UNWANTED)
              .select(F.array_sort("antecedent").alias("tokens"), "confidence"))
     smaller = found.select(F.col("tokens").alias("part"), F.explode("tokens").alias("token"))
     covered = (found.withColumn("token", F.explode("tokens")).join(smaller, "token")

@@ -84,3 +84,10 @@ def test_a_rule_needs_all_of_its_tokens(spark):
     assert [r.tokens for r in rules.collect()] == [["a", "b"]]
     urls = spark.createDataFrame([(1, ["a", "b", "c"]), (2, ["a", "c"]), (3, [])], "url_id long, tokens array<string>")
     assert [r.url_id for r in matching_rules(urls, rules).collect()] == [1]
+
+
+def test_a_rule_may_need_many_tokens(spark):
+    tokens = ["a", "b", "c", "d"]
+    rows = [(tokens, True)] * 8 + [([t for t in tokens if t != left_out], False) for left_out in tokens for _ in range(8)]
+    rules = learn_token_rules(spark.createDataFrame(rows, "tokens array<string>, unwanted boolean"), 0.1, 0.6)
+    assert [r.tokens for r in rules.collect()] == [tokens]
