@@ -19,7 +19,9 @@ DOCS = "doc_id long, text string, part int, at string, ids int, start int"
 def made_up_texts():
     pick = random.Random(4)
     signs = "aaabcdEÉéßİΣςs 's  \t\n\x1c 　'’.,!12½中文字é́😀<|endoftext|>"
+    latin = "aaabcdEÉéßÀñªºµ×÷ 's  \t\n\x1c\x85\xa0'.,!12½()"
     texts = ["".join(pick.choice(signs) for _ in range(pick.randint(0, 60))) for _ in range(300)]
+    texts += ["".join(pick.choice(latin) for _ in range(pick.randint(0, 60))) for _ in range(300)]
     return [None, "", " ", "\n", "<|endoftext|> a<|startoftext|>b", "x" * 3000, "word " * 400, *texts]
 
 
@@ -30,8 +32,9 @@ def test_encoder_equals_library_on_whole_texts(monkeypatch, name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     encoder, library = tf.TextEncoder(tf.read_tokenizer(path)), Tokenizer.from_file(path)
     assert encoder.by_word == (name == tf.TOKENIZER_FILE)
-    for text in made_up_texts():
-        assert np.frombuffer(encoder.encode(text or ""), "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids, repr(text)
+    texts = [text or "" for text in made_up_texts()]
+    for text, ids in zip(texts, encoder.encode_pieces(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def expected(rows):
