@@ -19,10 +19,12 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark import TaskContext
@@ -37,33 +39,25 @@ from kestrel.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 BLOCK_BYTES = 8 << 20  # text per block of documents; a longer text is a block of its own
+PART_BYTES = 1 << 18  # text whose new segments are aligned together
 REMEMBERED_SEGMENTS = 200_000
 SEGMENT = regex.compile(r"\P{L}*\p{L}+|\P{L}+")
 
 
 class Aligned(NamedTuple):
-    """Ids and end bytes of both tokenizers' tokens for a piece of text."""
-
-    a: list[int]
-    a_ends: list[int]
-    b: list[int]
-    b_ends: list[int]
-
-    def links(self) -> Iterator[tuple[int, int, bool]]:
-        """Places of each two tokens that share bytes, and whether both end together."""
-        i = j = 0
-        while i < len(self.a):
-            x, y = self.a_ends[i], self.b_ends[j]
-            yield i, j, x == y
-            i, j = i + (x <= y), j + (y <= x)
-
-    def groups(self) -> Iterator[tuple[list[int], list[int], int]]:
-        """The ids of both sides between common ends, and the end."""
-        a_from = b_from = 0
-        for i, j, together in self.links():
-            if together:
-                yield self.a[a_from:i + 1], self.b[b_from:j + 1], self.a_ends[i]
-                a_from, b_from = i + 1, j + 1
+    """The tokens of both tokenizers for a text, and every stretch of bytes that one of each shares."""
+
+    a: np.ndarray  # ids
+    b: np.ndarray
+    a_ends: np.ndarray  # byte after each token
+    b_ends: np.ndarray
+    ends: np.ndarray  # byte after each stretch, which is a link between two tokens
+    a_of: np.ndarray  # place of each link's tokens
+    b_of: np.ndarray
+
+    def cuts(self) -> np.ndarray:
+        """The bytes after which tokens of both begin."""
+        return self.ends[(self.a_ends[self.a_of] == self.ends) & (self.b_ends[self.b_of] == self.ends)]
 
 
 class Counted(NamedTuple):
@@ -76,8 +70,17 @@ class Counted(NamedTuple):
     pairs: bytes  # a's id in the upper and b's in the lower half of 64 bits
 
 
+def refined(ends: np.ndarray, coarse: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Put tokens with a ``coarse`` end, inside a character, where the sizes of their bytes say."""
+    if not coarse.any():
+        return ends
+    sure = np.maximum.accumulate(np.where(coarse, -1, np.arange(len(ends))))
+    total = np.concatenate([np.cumsum(sizes), [0]])  # the last entry stands for the beginning
+    return np.where(coarse, np.where(sure < 0, 0, ends[sure]) + total[:-1] - total[sure], ends)
+
+
 class SpanAligner:
-    """Aligns segments of texts for one pair of tokenizers."""
+    """Aligns texts for one pair of tokenizers."""
 
     def __init__(self, tokenizer: str, model: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
@@ -87,51 +90,77 @@ class SpanAligner:
         plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         byte_of = {chr(k): k for k in plain} | {chr(0x100 + k): b for k, b in enumerate(sorted(set(range(256)) - set(plain)))}
         vocabulary = self.first.get_vocab(with_added_tokens=False)
-        self.first_bytes = {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items()}
+        self.first_bytes = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            self.first_bytes[i] = bytes(byte_of[c] for c in token)
+        self.first_sizes = np.array([len(b) for b in self.first_bytes])
 
         self.second = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(self.second.get_piece_size())
-        self.is_byte = [self.second.is_byte(i) for i in ids]
+        is_byte = [self.second.is_byte(i) for i in ids]
         pieces = [self.second.id_to_piece(i) for i in ids]
-        self.second_bytes = [bytes([int(p[3:5], 16)]) if self.is_byte[i] else p.replace(BLANK, " ").encode() for i, p in enumerate(pieces)]
-        named = {i for i in ids if self.is_byte[i] or self.second.is_control(i) or self.second.is_unknown(i)}
+        self.second_bytes = [bytes([int(p[3:5], 16)]) if is_byte[i] else p.replace(BLANK, " ").encode() for i, p in enumerate(pieces)]
+        self.second_sizes, self.is_byte = np.array([len(b) for b in self.second_bytes]), np.array(is_byte)
+        named = {i for i in ids if is_byte[i] or self.second.is_control(i) or self.second.is_unknown(i)}
         if any(regex.search(r"\p{L}\P{L}", p) for i, p in enumerate(pieces) if i not in named):
             raise ValueError("the model has pieces that go on after a word")
+        self.names = np.array([str(i) for i in range(max(len(self.first_bytes), len(pieces)))], object)
         self.known: dict[str, Counted | None] = {}
+        self.older: dict[str, Counted | None] = {}
 
-    def align(self, segments: list[str]) -> Iterator[Aligned | None]:
-        """The tokens of each segment; None if they don't give back its bytes."""
+    def align(self, text: str) -> Aligned | None:
+        """The tokens of a text, which begins with a blank or sign; None if they don't give back its bytes."""
+        data, found = text.encode(), self.first.encode(text, add_special_tokens=False)
         # The letter before keeps the model from adding a blank of its own.
-        protos = self.second.encode(["a" + s for s in segments], return_type="proto", num_threads=1)
-        for segment, found, proto in zip(segments, self.first.encode_batch(segments, add_special_tokens=False), protos):
-            data, pieces = segment.encode(), list(proto.pieces)[1:]
-            a, b = found.ids, [p.id for p in pieces]
-            if b"".join(map(self.first_bytes.__getitem__, a)) != data or b"".join(map(self.second_bytes.__getitem__, b)) != data:
-                yield None
-                continue
-            spans = found.offsets
-            if len(data) == len(segment):
-                a_ends = [end for _, end in spans]
-            else:
-                byte_at = np.cumsum([0, *(len(c.encode()) for c in segment)]).tolist()
-                a_ends, end = [], 0
-                for token, (_, last), (following, _) in zip(a, spans, [*spans[1:], (len(segment), 0)]):
-                    end = byte_at[last] if following >= last else end + len(self.first_bytes[token])
-                    a_ends.append(end)
-            b_ends, end = [], 0
-            for piece in pieces:
-                end = end + 1 if self.is_byte[piece.id] else piece.end - 1
-                b_ends.append(end)
-            yield Aligned(a, a_ends, b, b_ends)
+        other = self.second.encode("a" + text, return_type="offset_mapping", return_bytes=True)
+        a, b = np.array(found.ids, np.int64), np.array(other["ids"][1:], np.int64)
+        if b"".join(map(self.first_bytes.__getitem__, found.ids)) != data or b"".join(map(self.second_bytes.__getitem__, other["ids"][1:])) != data:
+            return None
+        spans = np.array(found.offsets, np.int64).reshape(-1, 2)
+        signs = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        byte_at = np.concatenate([[0], np.cumsum(1 + (signs > 0x7F) + (signs > 0x7FF) + (signs > 0xFFFF))])
+        a_ends = refined(byte_at[spans[:, 1]], np.append(spans[1:, 0] < spans[:-1, 1], False), self.first_sizes[a])
+        spans = np.array(other["offsets"][1:], np.int64).reshape(-1, 2)
+        b_ends = refined(spans[:, 1] - 1, self.is_byte[b] & (spans[:, 0] == spans[:, 1]), self.second_sizes[b])
+        ends = np.union1d(a_ends, b_ends)
+        return Aligned(a, b, a_ends, b_ends, ends, np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends))
 
     def count(self, segments: list[str]) -> None:
-        """Take the segments into ``known``."""
-        for segment, found in zip(segments, self.align(segments)):
-            if found is not None:
-                groups = [",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b, _ in found.groups()]
-                pairs = np.array([found.a[i] << 32 | found.b[j] for i, j, _ in found.links()], np.int64)
-                found = Counted(len(found.a), len(found.b), len(groups), ";".join(groups), pairs.tobytes())
-            self.known[segment] = found
+        """Take segments into ``known``; all but the last end in a letter."""
+        found = self.align("".join(segments))
+        if found is None:
+            if len(segments) > 1:
+                self.count(segments[:len(segments) // 2])
+                self.count(segments[len(segments) // 2:])
+            else:
+                self.known[segments[0]] = None
+            return
+        last = np.cumsum([len(s.encode()) for s in segments])
+        cuts = found.cuts()
+        numbers = [np.diff(np.searchsorted(ends, last, "right"), prepend=0).tolist() for ends in (found.a_ends, found.b_ends, cuts)]
+        # Tokens in the order of the groups, those of the first tokenizer before those of the second.
+        group = np.concatenate([np.searchsorted(cuts, found.a_ends) * 2, np.searchsorted(cuts, found.b_ends) * 2 + 1])
+        order = np.argsort(group, kind="stable")
+        group = group[order]
+        kind = np.where(np.append(group[1:] != group[:-1], True), 1 + group % 2 + (group % 2) * np.isin(cuts, last)[group // 2], 0)
+        words = np.empty(2 * len(order), object)
+        words[::2], words[1::2] = self.names[np.concatenate([found.a, found.b])[order]], np.array([",", "|", ";", "\n"], object)[kind]
+        groups = "".join(words.tolist()).split("\n")
+        pairs = (found.a[found.a_of] << 32 | found.b[found.b_of]).tobytes()
+        ends = (8 * np.searchsorted(found.ends, last, "right")).tolist()
+        self.known.update(zip(segments, map(Counted, *numbers, groups, (pairs[x:y] for x, y in zip([0, *ends], ends)))))
+
+    def learn(self, segments: list[str]) -> None:
+        """Take segments of any kind into ``known``, from those of before if they have them."""
+        old = self.older.keys() & segments
+        self.known.update((segment, self.older[segment]) for segment in old)
+        segments = [s for s in segments if s not in old]
+        words = [s for s in segments if s[-1].isalpha()]
+        for k in range(0, len(words), 5000):
+            self.count(words[k:k + 5000])
+        for segment in segments:
+            if not segment[-1].isalpha():
+                self.count([segment])
 
 
 @lru_cache(1)
@@ -158,14 +187,16 @@ def align_texts(docs: DataFrame, tokenizer: str, model: bytes) -> DataFrame:
         aligner = _aligner(tokenizer, model)
         for batch in batches:
             for k in range(len(batch)):
-                begin, groups = 0, []
-                segments = segments_of(batch.column(1)[k].as_py())
-                for segment, found in zip(segments, aligner.align(segments) if segments else ()):
+                begin, groups, segments = 0, [], segments_of(batch.column(1)[k].as_py())
+                for part in ("".join(segments[j:j + 5000]) for j in range(0, len(segments), 5000)):
+                    found = aligner.align(part)
                     if found is None:
                         groups = []
                         break
-                    groups += [{"a": a, "b": b, "end": begin + end} for a, b, end in found.groups()]
-                    begin += len(segment.encode())
+                    cuts = found.cuts()
+                    a, b = (np.split(ids, np.searchsorted(ends, cuts[:-1], "right")) for ids, ends in ((found.a, found.a_ends), (found.b, found.b_ends)))
+                    groups += [{"a": x, "b": y, "end": begin + end} for x, y, end in zip(a, b, cuts.tolist())]
+                    begin += int(cuts[-1])
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(k, 1), pa.array([groups], groups_type)], ["doc_id", "groups"])
 
     ids = pa.list_(pa.int32())
@@ -180,6 +211,16 @@ def align_texts(docs: DataFrame, tokenizer: str, model: bytes) -> DataFrame:
 BLOCK_COLUMNS = ["block", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "places", "sizes", "pairs", "links"]
 
 
+def small_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of a batch with about ``PART_BYTES`` of text each, or one row with more."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    begin = 0
+    while begin < len(batch):
+        end = max(begin + 1, int(np.searchsorted(ends, (ends[begin - 1] if begin else 0) + PART_BYTES, "right")))
+        yield batch.slice(begin, end - begin)
+        begin = end
+
+
 class Block:
     """Documents whose links are counted together; every distinct segment has a number."""
 
@@ -193,34 +234,33 @@ class Block:
         self.digests: list[str] = []
         self.documents: list[np.ndarray] = []
 
-    def add(self, key: pa.Array, text: str | None) -> None:
-        segments = segments_of(text)
-        new = list(set(segments).difference(self.places))
-        if new:
-            known = self.aligner.known
-            missing = [s for s in new if s not in known]
-            for k in range(0, len(missing), 1000):
-                self.aligner.count(missing[k:k + 1000])
-            for segment in new:
-                found = known[segment]
-                if found is None:
-                    self.broken.add(len(self.segments))
-                    found = Counted(0, 0, 0, "", b"")
-                self.places[segment] = len(self.segments)
-                self.segments.append(found)
-                self.texts.append(found.groups)
-            for segment in missing:
-                if len(segment) > 100:
-                    del known[segment]
-            if len(known) > REMEMBERED_SEGMENTS:
-                known.clear()
-        places = list(map(self.places.__getitem__, segments))
-        if self.broken and not self.broken.isdisjoint(places):
-            places = []
-        self.keys.append(key)
-        self.digests.append(hashlib.sha256(";".join(map(self.texts.__getitem__, places)).encode()).hexdigest() if places else "")
-        self.documents.append(np.array(places, np.int32))
-        self.size += len(text or "")
+    def add(self, keys: pa.Array, texts: list[str | None]) -> None:
+        lists = list(map(segments_of, texts))
+        new = list(set(chain.from_iterable(lists)).difference(self.places))
+        if len(self.aligner.known) > REMEMBERED_SEGMENTS:
+            self.aligner.known, self.aligner.older = {}, self.aligner.known
+        known = self.aligner.known
+        missing = [s for s in new if s not in known]
+        self.aligner.learn(missing)
+        for segment in new:
+            found = known[segment]
+            if found is None:
+                self.broken.add(len(self.segments))
+                found = Counted(0, 0, 0, "", b"")
+            self.places[segment] = len(self.segments)
+            self.segments.append(found)
+            self.texts.append(found.groups)
+        for segment in missing:
+            if len(segment) > 100:
+                del known[segment]
+        for segments in lists:
+            places = list(map(self.places.__getitem__, segments))
+            if self.broken and not self.broken.isdisjoint(places):
+                places = []
+            self.digests.append(hashlib.sha256(";".join(map(self.texts.__getitem__, places)).encode()).hexdigest() if places else "")
+            self.documents.append(np.array(places, np.int32))
+        self.keys.append(keys)
+        self.size += sum(len(text or "") for text in texts)
 
     def rows(self) -> Iterator[pa.RecordBatch]:
         """One row per document, and one with the block's pairs and the links of its segments."""
@@ -230,7 +270,7 @@ class Block:
         sums = [np.array([s[k] for s in self.segments], np.int64) for k in range(3)] + [n_links]
         ends = np.cumsum([0, *map(len, self.documents)])
         places = np.concatenate(self.documents)
-        keys, n = pa.concat_arrays(self.keys), len(self.keys)
+        keys, n = pa.concat_arrays(self.keys), len(self.documents)
         totals = [pa.array([int(column[places[a:b]].sum()) for a, b in zip(ends[:-1], ends[1:])], pa.int64()) for column in sums]
         yield pa.RecordBatch.from_arrays(
             [pa.array([self.number] * n, pa.int64()), keys, *totals, pa.array(self.digests),
@@ -282,8 +322,8 @@ def alignment_report(docs: DataFrame, tokenizer: str, model: bytes) -> DataFrame
         number = part << 32
         block = Block(aligner, number)
         for batch in batches:
-            for k in range(len(batch)):
-                block.add(batch.column(0).slice(k, 1), batch.column(1)[k].as_py())
+            for part in small_parts(batch):
+                block.add(part.column(0), part.column(1).to_pylist())
                 if block.size >= BLOCK_BYTES:
                     yield from block.rows()
                     number += 1
