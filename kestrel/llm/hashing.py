@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes handled at once; a longer text is a block of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 17
 
 _random = np.random.default_rng(20240607)
 _BYTE_VALUE = _random.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
