@@ -13,8 +13,11 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
+from typing import NamedTuple
 
 import ahocorasick
 import pandas as pd
@@ -38,7 +41,8 @@ HARMLESS = ("trash can", "trash bag", "trash bin", "clown fish", "white trash ba
 PREFIX_LENGTHS = (4, 5, 6)
 MIN_TOXIC_TEXTS = 5
 MIN_WEIGHT = 2.5
-MAX_ENTRIES = 20_000
+# Labelled texts to learn from; beyond that number, a checksum of their ids chooses them.
+MAX_LABELLED = 50_000
 HELD_OUT_FOLDS = 5
 
 _WORD = re.compile(r"[^\W_]+")
@@ -62,8 +66,8 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     """Weights of the words and word beginnings that mark toxic texts.
 
     ``labelled`` has ``text`` and ``toxic`` (0 or 1). Counts cover all of its
-    rows; the lexicon is at most ``MAX_ENTRIES`` long. A word that an entry
-    for its beginning covers has no entry of its own.
+    rows, and every word that is frequent and telling enough has an entry. A
+    word that an entry for its beginning covers has no entry of its own.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -76,21 +80,33 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     weight = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("other") + 0.5) / (n_other + 1))
     found = (labelled.select("text", "toxic").mapInPandas(count, "entry string, toxic long, other long")
              .groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-             .where(F.col("toxic") >= MIN_TOXIC_TEXTS).withColumn("weight", weight).where(F.col("weight") >= MIN_WEIGHT)
-             .orderBy(F.desc(F.col("weight") * F.col("toxic")), "entry").limit(MAX_ENTRIES))
+             .where(F.col("toxic") >= MIN_TOXIC_TEXTS).withColumn("weight", weight).where(F.col("weight") >= MIN_WEIGHT))
     entries = {r.entry: r.weight for r in found.collect()}
     return {w: weight for w, weight in entries.items()
             if not any(w.rstrip("*")[:k] + "*" in entries for k in PREFIX_LENGTHS if k < len(w.rstrip("*")))}
 
 
+class Entry(NamedTuple):
+    """What a string means: the weight of the whole word, that of longer words which begin with it, or a harmless phrase."""
+
+    length: int
+    word: float | None = None
+    beginning: float | None = None
+    harmless: bool = False
+
+
 def build_automaton(lexicon: dict[str, float], harmless: tuple[str, ...] = HARMLESS) -> ahocorasick.Automaton:
-    """An automaton over the lexicon (length, weight, whole word) and the harmless phrases (weight None)."""
+    """An automaton over the entries of the lexicon and the harmless phrases."""
+    entries: dict[str, Entry] = {}
+    for name, weight in lexicon.items():
+        word = name.rstrip("*")
+        kind = {"word": weight} if word == name else {"beginning": weight}
+        entries[word] = entries.get(word, Entry(len(word)))._replace(**kind)
+    for phrase in map(fold, harmless):
+        entries[phrase] = entries.get(phrase, Entry(len(phrase)))._replace(harmless=True)
     automaton = ahocorasick.Automaton()
-    for entry, weight in lexicon.items():
-        word = entry.rstrip("*")
-        automaton.add_word(word, (len(word), weight, word == entry))
-    for phrase in harmless:
-        automaton.add_word(fold(phrase), (len(phrase), None, True))
+    for name, entry in entries.items():
+        automaton.add_word(name, entry)
     automaton.make_automaton()
     return automaton
 
@@ -98,13 +114,21 @@ def build_automaton(lexicon: dict[str, float], harmless: tuple[str, ...] = HARML
 def toxic_weight(text: str | None, automaton: ahocorasick.Automaton) -> float:
     """Summed weight of the lexicon's hits in a text, normalised by its length; 0 without hits."""
     folded = fold(text or "")
-    hits, harmless = [], []
-    for last, (length, weight, whole) in automaton.iter(folded):
-        begin, end = last + 1 - length, last + 1
-        if (begin and folded[begin - 1].isalnum()) or (whole and end < len(folded) and folded[end].isalnum()):
+    hits, phrases = [], []
+    for last, entry in automaton.iter(folded):
+        begin, end = last + 1 - entry.length, last + 1
+        if begin and folded[begin - 1].isalnum():
             continue  # inside another word
-        (harmless if weight is None else hits).append((begin, end, weight))
-    total = sum(w for begin, end, w in hits if not any(a <= begin and end <= b for a, b, _ in harmless))
+        ends_here = end == len(folded) or not folded[end].isalnum()
+        if entry.harmless and ends_here:
+            phrases.append((begin, end))
+        weight = entry.word if ends_here and entry.word is not None else entry.beginning
+        if weight is not None:
+            hits.append((begin, end, weight))
+    # A hit is harmless if a phrase that begins at or before it reaches its end.
+    phrases.sort()
+    starts, reach = [a for a, _ in phrases], [0, *accumulate((b for _, b in phrases), max)]
+    total = sum(w for begin, end, w in hits if reach[bisect_right(starts, begin)] < end)
     # Long texts hold more words of any kind; halving the effect per tenfold length keeps a few insults visible.
     return total / (1 + math.log10(1 + len(folded) / 1000)) if total else 0.0
 
@@ -126,16 +150,20 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Toxicity of each row of ``docs`` (``doc_id``, ``text``), learned from ``labels`` (``doc_id``, ``toxic``).
 
     One fifth of the documents, chosen by a checksum of ``doc_id``, is held
-    out: their labels are not used. Null and empty texts get the score of a
-    text without hits. Documents with contradicting or missing labels teach
-    nothing. If only one class is labelled, every score is its share.
+    out: their labels are not used. Of the others, at most ``MAX_LABELLED`` are
+    learned from; only their ids are sent to the texts. Null and empty texts
+    get the score of a text without hits. Documents with contradicting or
+    missing labels teach nothing. If only one class is labelled, every score is
+    its share. Each row has its score, repeated ones too; other columns are
+    ignored. A text is scored as a whole, in memory in proportion to its length.
     Returns ``doc_id``, ``held_out``, ``score`` and ``predicted``.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_FOLDS == 0, F.lit(True))
     texts = docs.select("doc_id", "text")
     known = (labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("most"))
              .where("toxic = most").select("doc_id", "toxic").where(~held_out))
-    training = stored(texts.join(known, "doc_id"), "toxicity_training")
+    chosen = stored(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED), "toxicity_labels")
+    training = texts.join(F.broadcast(chosen), "doc_id")
     lexicon = learn_lexicon(training)
     weighed = stored(score_texts(training.select("text", "toxic"), lexicon), "toxicity_weights")
     share = weighed.agg(F.avg("toxic")).first()[0]

@@ -14,7 +14,7 @@ from kestrel.llm import decontamination, quality
 from kestrel.llm.decontamination import ItemIndex, drop_leaked_texts, find_leaks, split_item
 from kestrel.llm.licenses import find_licenses
 from kestrel.llm.sentencepiece import MODEL_FILE, PieceCodec, decode_ids, encode_texts, read_model
-from kestrel.llm.toxicity import fold, toxicity_scores
+from kestrel.llm.toxicity import build_automaton, fold, toxic_weight, toxicity_scores
 
 DOCS = "doc_id long, text string, kept string"
 
@@ -223,3 +223,11 @@ def test_blocks_of_sliced_columns():
     column = pa.array(["zero", None, "two", "three"]).slice(1)
     (begin, data, where), = text_blocks(column)
     assert (begin, bytes(data), where.tolist()) == (0, b"twothree", [0, 0, 3, 8])
+
+
+def test_words_and_beginnings_of_the_same_spelling_both_count():
+    automaton = build_automaton({"trash": 3.0, "trash*": 4.0, "scum*": 5.0}, ("trash can", "scum"))
+    found = {text: toxic_weight(text, automaton) > 0 for text in
+             ("trash", "trashy", "scummy", "scum", "trash can", "trash cans", "untrash", "a trash can and trash", "tr4sh!")}
+    assert found == {"trash": True, "trashy": True, "scummy": True, "scum": False, "trash can": False, "trash cans": True,
+                     "untrash": False, "a trash can and trash": True, "tr4sh!": True}
