@@ -40,7 +40,7 @@ from kestrel.sources.tables import read_table
 TOKENIZER_FILE = "byte_bpe_50k.json"
 BLOCK_BYTES = 8 << 20  # text per block of documents; a longer text is a block of its own
 PART_BYTES = 1 << 18  # text whose new segments are aligned together
-REMEMBERED_SEGMENTS = 200_000
+REMEMBERED_SEGMENTS = 300_000
 SEGMENT = regex.compile(r"\P{L}*\p{L}+|\P{L}+")
 
 
@@ -111,16 +111,18 @@ class SpanAligner:
     def align(self, text: str) -> Aligned | None:
         """The tokens of a text, which begins with a blank or sign; None if they don't give back its bytes."""
         data, found = text.encode(), self.first.encode(text, add_special_tokens=False)
+        first = found.ids
         # The letter before keeps the model from adding a blank of its own.
         other = self.second.encode("a" + text, return_type="offset_mapping", return_bytes=True)
-        a, b = np.array(found.ids, np.int64), np.array(other["ids"][1:], np.int64)
-        if b"".join(map(self.first_bytes.__getitem__, found.ids)) != data or b"".join(map(self.second_bytes.__getitem__, other["ids"][1:])) != data:
+        second = other["ids"][1:]
+        if b"".join(map(self.first_bytes.__getitem__, first)) != data or b"".join(map(self.second_bytes.__getitem__, second)) != data:
             return None
-        spans = np.array(found.offsets, np.int64).reshape(-1, 2)
+        a, b = np.array(first, np.int64), np.array(second, np.int64)
+        spans = np.fromiter(chain.from_iterable(found.offsets), np.int64).reshape(-1, 2)
         signs = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         byte_at = np.concatenate([[0], np.cumsum(1 + (signs > 0x7F) + (signs > 0x7FF) + (signs > 0xFFFF))])
         a_ends = refined(byte_at[spans[:, 1]], np.append(spans[1:, 0] < spans[:-1, 1], False), self.first_sizes[a])
-        spans = np.array(other["offsets"][1:], np.int64).reshape(-1, 2)
+        spans = np.fromiter(chain.from_iterable(other["offsets"]), np.int64).reshape(-1, 2)[1:]
         b_ends = refined(spans[:, 1] - 1, self.is_byte[b] & (spans[:, 0] == spans[:, 1]), self.second_sizes[b])
         ends = np.union1d(a_ends, b_ends)
         return Aligned(a, b, a_ends, b_ends, ends, np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends))
