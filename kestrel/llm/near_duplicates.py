@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
 from kestrel.llm.hashing import mix, shingle_hashes, text_blocks, word_hashes
-from kestrel.llm.storage import stored
+from kestrel.llm.storage import stored, with_plain_names
 from kestrel.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -322,8 +322,9 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
 
     It is the row with the smallest ``doc_id``; one without stays only if the
     whole group has none. Of repeated rows, one stays. Texts without any word
-    are similar to no other and all stay.
+    are similar to no other and all stay. Other columns may have any names.
     """
+    names, docs = docs.columns, with_plain_names(docs, "doc_id", "text")
     rows = stored(grouped_rows(docs).where("component is not null").groupBy("component", "text_key")
                   .agg(F.first("doc_id").alias("doc_id"), F.count("*").alias("copies")), "near_rows")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
@@ -333,7 +334,7 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     keyed = with_text_keys(docs)
     single = keyed.join(marks.select("text_key"), "text_key", "left_anti")
     repeated = keyed.join(marks.where("stays").select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"])
-    return single.union(repeated.select(single.columns)).select(docs.columns)
+    return single.union(repeated.select(single.columns)).select(docs.columns).toDF(*names)
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

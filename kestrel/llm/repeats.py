@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.hashing import ByteWindows, text_blocks
-from kestrel.llm.storage import stored
+from kestrel.llm.storage import stored, with_plain_names
 from kestrel.sources.tables import read_table
 
 LENGTH = 200
@@ -261,7 +261,8 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated passages; texts of which nothing but white space stays are dropped.
 
     Characters that a cut leaves incomplete are removed with it. Texts that
-    had no repeats stay as they are, empty ones included.
+    had no repeats stay as they are, null and empty ones included. Other columns
+    may have any names.
     """
     names = docs.columns
     at = names.index("text")
@@ -278,7 +279,7 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
             stays = np.array([bool(t and t.strip()) for t in texts], bool) | ~np.asarray(spans.is_valid())
             yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array(stays))
 
-    return with_repeats(docs).mapInArrow(run, docs.schema)
+    return with_repeats(with_plain_names(docs, "doc_id", "text")).mapInArrow(run, docs.schema)
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.storage import stored
+from kestrel.llm.storage import stored, with_plain_names
 from kestrel.sources.tables import read_table
 
 SHARDS = 40
@@ -53,8 +53,11 @@ def deal_into_shards(rows: DataFrame, shards: int = SHARDS, seed: int = SEED) ->
     Every row gets a place, repeated rows and nulls included; with fewer rows
     than shards, the last shards stay empty. The rows are written once with
     their partition, so a task that is repeated after a loss deals the same
-    way. The driver holds one row of counts per partition.
+    way. The driver holds one row of counts per partition. Columns of the rows
+    that are called ``shard`` or ``slot`` are replaced; others may have any names.
     """
+    rows = rows.drop("shard", "slot")
+    names, rows = rows.columns, with_plain_names(rows)
     kept = stored(rows.withColumn("_from", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id()), "shard_input")
     found = kept.groupBy("_from").count().orderBy("_from").collect()
     counts = draw_counts([r["count"] for r in found], shards, seed)
@@ -84,7 +87,8 @@ def deal_into_shards(rows: DataFrame, shards: int = SHARDS, seed: int = SEED) ->
     starts = sizes.select("shard", "_part", (F.sum("count").over(Window.partitionBy("shard").orderBy("_part")) - F.col("count")).alias("_start"))
     place = F.row_number().over(Window.partitionBy("shard", "_part").orderBy("_key", "_row")) - 1
     return (ranged.withColumn("_place", place).join(starts, ["shard", "_part"])
-            .select(*rows.columns, "shard", (F.col("_start") + F.col("_place")).alias("slot")))
+            .select(*rows.columns, "shard", (F.col("_start") + F.col("_place")).alias("slot"))
+            .toDF(*names, "shard", "slot"))
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame
 from kestrel.session import run_folder
 
 
+def with_plain_names(df: DataFrame, *kept: str) -> DataFrame:
+    """``df`` with all columns but the ``kept`` ones renamed by position, so that none clashes with a job's own."""
+    return df.toDF(*[name if name in kept else f"other_{k}" for k, name in enumerate(df.columns)])
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared work folder and read it back.
 

@@ -11,6 +11,7 @@ import pytest
 from kestrel.llm import repeats
 from kestrel.llm.components import connected_components
 from kestrel.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups, set_sketches
+from kestrel.llm.sharding import deal_into_shards
 
 DOCS = "doc_id long, text string, shingle string, set_id int"
 
@@ -139,3 +140,19 @@ def test_texts_lose_their_repeats(spark):
 def test_multikey_quicksort_orders_rows():
     keys = np.random.default_rng(1).integers(0, 3, (3000, 6)).astype(np.uint64)
     assert keys[repeats.multikey_quicksort(keys)].tolist() == sorted(keys.tolist())
+
+
+def test_other_columns_may_have_any_names(spark):
+    names = ["text_key", "_spans", "component", "first", "stays", "shard", "slot", "_row", "_from", "_key", "_part", "_place", "other_3"]
+    words = [" ".join(f"{word}{k}" for k in range(60)) for word in ("one", "two")]
+    texts = [words[0], words[0] + " more", words[0] + " and " + words[1], None]
+    rows = [(k, text, *range(10 * k, 10 * k + len(names))) for k, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{n} int" for n in names))
+    for stage, kept in ((keep_one_of_each_group, {0, 2, 3}), (repeats.drop_repeats, {1, 2, 3})):
+        found = stage(docs)
+        assert found.columns == docs.columns and {r.doc_id for r in found.collect()} == kept
+        assert all(tuple(r)[2:] == rows[r.doc_id][2:] for r in found.collect())
+    dealt = deal_into_shards(docs, 2)
+    others = [n for n in names if n not in ("shard", "slot")]
+    assert dealt.columns == ["doc_id", "text", *others, "shard", "slot"]
+    assert all([r[n] for n in others] == [rows[r.doc_id][2 + names.index(n)] for n in others] for r in dealt.collect())
