@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -32,7 +33,8 @@ from kestrel.sources.tables import read_table
 BLANK = "▁"
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 MODEL_FILE = "piece_bpe_32k.model"
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000  # twice as many while older ones are given up
+REMEMBERED_CHARS = 50  # longer words are not remembered
 
 
 class PieceCodec:
@@ -53,10 +55,11 @@ class PieceCodec:
         if any(re.search(f"[{LETTERS}][^{LETTERS}]|[^{LETTERS}{BLANK}][{LETTERS}{BLANK}]|\n", p) for p in self.pieces):
             raise ValueError("the model has pieces that span words and punctuation")
         self.words = re.compile(f"{BLANK}*[{LETTERS}]+|{BLANK}*[^{BLANK}\n{LETTERS}]+|{BLANK}+|\n")
-        self.may_follow = lru_cache(1 << 20)(lambda a, b: self.merged(a + b) == [a, b])
+        self.may_follow = lru_cache(1 << 17)(lambda a, b: self.merged(a + b) == [a, b])
         self.pieces = {piece: i for piece, i in self.pieces.items() if self.merged(piece) == [piece]}
         self.endings = {piece[k:] for piece in self.pieces for k in range(len(piece))}
-        self.word_ids = lru_cache(REMEMBERED_WORDS)(lambda word: tuple(self.path_ids(word)))
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def merged(self, text: str) -> list[str]:
         """Merge neighbours, best piece first and leftmost among equals; for texts of two pieces at most."""
@@ -115,7 +118,16 @@ class PieceCodec:
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text; an empty text has none."""
         words = self.words.findall(BLANK + text.replace(" ", BLANK)) if text else []
-        return np.fromiter(chain.from_iterable(map(self.word_ids, words)), np.int32)
+        new = set(words).difference(self.known)
+        for word in new:
+            self.known[word] = self.older.get(word) or array("i", self.path_ids(word)).tobytes()
+        ids = np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
+        for word in new:
+            if len(word) > REMEMBERED_CHARS:
+                del self.known[word]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known, self.older = {}, self.known
+        return ids
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; bytes that are no UTF-8 become replacement characters."""
