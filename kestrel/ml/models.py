@@ -343,6 +343,24 @@ def frequent_itemsets(spark: SparkSession, folder: str, support: float = 0.5) ->
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"))
 
 
+def purchase_rules(spark: SparkSession, folder: str, support: float = 0.005, confidence: float = 0.1) -> DataFrame:
+    """Which item tends to be in orders that hold certain others.
+
+    Every frequent item set gives a rule for each of its items: the rest of the
+    set is the ``antecedent``, itself a frequent set whose frequency is known.
+    """
+    sets = cut_lineage(frequent_itemsets(spark, folder, support))
+    baskets = read_table(spark, folder, "stock_details").agg(F.count_distinct("order_id")).scalar()
+    rules = (sets.where(F.size("items") > 1).select("items", "freq", F.explode("items").alias("consequent"))
+             .select(F.array_remove("items", F.col("consequent")).alias("antecedent"), "consequent", "freq"))
+    known = rules.join(sets.select(F.col("items").alias("antecedent"), F.col("freq").alias("antecedent_freq")), "antecedent")
+    single = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), F.col("freq").alias("consequent_freq"))
+    return (known.withColumn("confidence", F.col("freq") / F.col("antecedent_freq")).where(F.col("confidence") >= confidence)
+            .join(single, "consequent").withColumn("baskets", baskets)
+            .select("antecedent", "consequent", "freq", (F.col("freq") / F.col("baskets")).alias("support"), "confidence",
+                    (F.col("confidence") / (F.col("consequent_freq") / F.col("baskets"))).alias("lift")))
+
+
 def libsvm_roundtrip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the labelled points as LIBSVM text and read the folder back (10 features)."""
     out = out or run_folder(spark, "libsvm")

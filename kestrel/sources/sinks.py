@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,6 +83,39 @@ def read_batches(spark: SparkSession, path: str, schema=None,
     return df
 
 
+def read_batch_range(spark: SparkSession, path: str, first: int, before: int, schema=None) -> DataFrame | None:
+    """The batches from ``first`` to before ``before``; no other batch's folder is opened."""
+    return _read_folders(spark, path, [f"batch_id={k}" for k in range(max(first, 0), before)], schema)
+
+
+def write_by_day(df: DataFrame, path: str, batch_id: int, day: str) -> None:
+    """Write ``df`` as the rows of ``batch_id``, below a folder for each value of its column ``day``.
+
+    Readers then find a few days however many batches there have been. A replay
+    must give rows for the same days, whose earlier rows it replaces.
+    """
+    (df.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(day, "batch_id").parquet(path))
+
+
+def read_days(spark: SparkSession, path: str, day: str, days: Sequence, schema=None) -> DataFrame | None:
+    """The rows of all batches for some ``days``; no other day's folder is opened."""
+    return _read_folders(spark, path, [f"{day}={value}" for value in days], schema)
+
+
+def _read_folders(spark: SparkSession, path: str, names: Sequence[str], schema) -> DataFrame | None:
+    folders = [f for name in names if exists(spark, f := f"{path}/{name}")]
+    if not folders:
+        return None
+    reader = spark.read.option("basePath", path)
+    try:
+        return (reader if schema is None else reader.schema(schema)).parquet(*folders)
+    except AnalysisException as err:  # folders with no data files
+        if err.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
+
+
 def latest_per_key(changes: DataFrame, keys: Sequence[str], order: str = "batch_id") -> DataFrame:
     """The newest row of each key in a changelog (merge on read).
 

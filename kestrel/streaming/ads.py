@@ -87,8 +87,8 @@ class AdClickJob:
         parts = [part for job in (self.job, self.tail) if job and (part := job.read(name, schema=schema)) is not None]
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]) if parts else None
 
-    def bans(self, before: int | None = None) -> DataFrame | None:
-        return self.final("bans") if before is None else self.job.read("bans", before=before)
+    def bans(self) -> DataFrame | None:
+        return self.final("bans")
 
     # one micro-batch --------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -100,9 +100,9 @@ class AdClickJob:
         """
         spark = batch.sparkSession
         rows = batch.select(*A.CLICK_COLUMNS)
-        held = self.job.read("pending")
+        held = self.job.read_batch("pending", batch_id - 1)
         if held is not None:
-            rows = rows.unionByName(held.where(F.col("batch_id") == batch_id - 1).select(*A.CLICK_COLUMNS))
+            rows = rows.unionByName(held.select(*A.CLICK_COLUMNS))
         rows = rows.withColumn("__interval", A.arrival_batch("arrived")).persist(StorageLevel.MEMORY_AND_DISK)
         last = rows.agg(F.max("__interval")).first()[0]
         self.job.write(spark.createDataFrame([(int(batch_id),)], "epoch bigint"), "epochs", batch_id)
@@ -123,10 +123,10 @@ class AdClickJob:
         if epochs is None:
             return
         last = int(epochs.agg(F.max("batch_id")).first()[0])
-        held = self.job.read("pending")
+        held = self.job.read_batch("pending", last)
         if held is None:
             return
-        rows = held.where(F.col("batch_id") == last).select(*A.CLICK_COLUMNS)
+        rows = held.select(*A.CLICK_COLUMNS)
         tail = StreamJob(self.spark, "ad_click_tail", f"{self.job.root}/tail-{uuid.uuid4().hex[:12]}")
         self._process_rows(rows, last + 1, tail)
         self.tail = tail
@@ -146,7 +146,7 @@ class AdClickJob:
 
         clicks = keep(batch.where(F.col("user_id").isNotNull()))
         banned = read_table(spark, self.folder, "ad_blacklist").select("user_id")
-        earlier = self.bans(before=batch_id)
+        earlier = self.job.state("bans", ["user_id"], batch_id)
         if earlier is not None:
             banned = banned.unionByName(earlier.select("user_id"))
         banned = cut_lineage(banned.distinct())
@@ -170,8 +170,8 @@ class AdClickJob:
         out_job.write(out["bans"].select("user_id", "ban_batch",
                                           A.batch_start(F.col("ban_batch") + 1).alias("listed_at")),
                        "bans", batch_id)
-        for name, keys in (("daily", DAILY_KEYS), ("regional", REGION_KEYS)) if out_job is self.job else ():
-            out_job.maybe_snapshot(name, keys, batch_id, self.snapshot_every, TABLE_SCHEMAS[name])
+        for name, keys in (("daily", DAILY_KEYS), ("regional", REGION_KEYS), ("bans", ["user_id"])) if out_job is self.job else ():
+            out_job.maybe_snapshot(name, keys, batch_id, self.snapshot_every, TABLE_SCHEMAS.get(name))
         for df in kept:
             df.unpersist()
 

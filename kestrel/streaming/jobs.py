@@ -133,12 +133,14 @@ def forum_log_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
         batch = batch.persist()
         job.write(M.forum_user_partial(batch), "summary", batch_id)
         job.write(M.forum_page_pv_partial(batch), "page_pv", batch_id)
-        viewers = M.forum_page_uv_partial(batch)
-        job.write(viewers, "page_viewers", batch_id)
-        seen = job.read("page_viewers")
-        if seen is not None:  # windows may have begun in an earlier batch
+        viewers = M.forum_page_uv_partial(batch).withColumn("end_day", _end_day()).persist()
+        job.write_by_day(viewers, "page_viewers", batch_id, "end_day")
+        # Windows may have begun in an earlier batch; only their days are read.
+        seen = job.read_days("page_viewers", "end_day", [r.end_day for r in viewers.select("end_day").distinct().collect()])
+        if seen is not None:
             seen = seen.where(F.col("batch_id") <= batch_id).join(viewers.select(*W).distinct(), W, "left_semi")
-            job.write(M.forum_page_uv_finish(seen.drop("batch_id")), "page_uv", batch_id)
+            job.write(M.forum_page_uv_finish(seen), "page_uv", batch_id)
+        viewers.unpersist()
         job.write(M.forum_channel_pv_partial(batch), "channel_pv", batch_id)
         batch.unpersist()
 
@@ -379,9 +381,9 @@ def ranked_window_job(spark: SparkSession, folder: str, source: str, name: str,
                       root: str | None = None) -> DataFrame:
     """Top ``k`` keys per (window, group), written when each window closes.
 
-    Partials are partitioned by batch and by the day of the window end, so
-    each batch reads only the days holding windows it closes or updates,
-    not the whole history. Returns each window's latest ranked rows with the
+    Partials are partitioned by the day of the window end, so each batch
+    opens only the days holding windows it closes or updates, however old the
+    stream is. Returns each window's latest ranked rows with the
     time they were written.
     """
     job = StreamJob(spark, name, root)
@@ -395,33 +397,33 @@ def ranked_window_job(spark: SparkSession, folder: str, source: str, name: str,
             "inserted_at", F.current_timestamp())
         job.write(ranked, "ranked", batch_id)
 
-    def clock(before: int | None = None, upto: int | None = None):
-        c = job.read("clock")
-        if c is None:
-            return None
-        if before is not None:
-            c = c.where(F.col("batch_id") < before)
-        if upto is not None:
-            c = c.where(F.col("batch_id") <= upto)
-        v = c.agg(F.max("max_us")).first()[0]
-        return None if v is None else v - late_us
+    def latest(batch_id: int) -> int | None:
+        """The latest event time up to a batch."""
+        clock = job.read_batch("clock", batch_id, "max_us bigint")
+        row = None if clock is None else clock.first()
+        return None if row is None else row.max_us
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = prep(batch).persist()
         mine = partial(batch).withColumn("end_day", _end_day()).persist()
-        job.write(mine, "partials", batch_id, ["end_day"])
-        job.write(batch.agg(F.max(F.unix_micros(time_col)).alias("max_us")), "clock", batch_id)
+        job.write_by_day(mine, "partials", batch_id, "end_day")
+        before = latest(batch_id - 1)
+        now = max((t for t in (before, batch.agg(F.max(F.unix_micros(time_col))).first()[0]) if t is not None), default=None)
+        job.write(spark.createDataFrame([(now,)], "max_us bigint"), "clock", batch_id)
         batch.unpersist()
-        prev_wm, wm = clock(before=batch_id), clock(upto=batch_id)
-        if wm is None:
+        if now is None:
             mine.unpersist()
             return
-        lo = floor if prev_wm is None else prev_wm
+        wm, lo = now - late_us, floor if before is None else before - late_us
         touched_days = [r.end_day for r in mine.where(F.unix_micros("window_end") <= wm)
                          .select("end_day").distinct().collect()]
-        days = ((F.col("end_day") >= F.lit(lo // DAY_US)) & (F.col("end_day") <= F.lit(wm // DAY_US))
-                 | F.col("end_day").isin(touched_days))
-        parts = job.read("partials").where((F.col("batch_id") <= batch_id) & days)
+        first_day = mine.agg(F.min("end_day")).first()[0] if before is None else lo // DAY_US
+        days = {*touched_days, *range(wm // DAY_US if first_day is None else first_day, wm // DAY_US + 1)}
+        parts = job.read_days("partials", "end_day", sorted(days))
+        if parts is None:
+            mine.unpersist()
+            return
+        parts = parts.where(F.col("batch_id") <= batch_id)
         end_us = F.unix_micros("window_end")
         newly = parts.where((end_us <= wm) & (end_us > F.lit(lo)))
         touched = mine.where(end_us <= wm)
@@ -436,8 +438,8 @@ def ranked_window_job(spark: SparkSession, folder: str, source: str, name: str,
         empty = M.ranked_finish(partial(prep(read_table(spark, folder, source).limit(0))),
                                 group, key, count, k)
         return empty.withColumn("inserted_at", F.current_timestamp())
-    last = int(parts.agg(F.max("batch_id")).first()[0])
-    wm = clock(upto=last)
+    last = int(job.read("clock").agg(F.max("batch_id")).first()[0])
+    wm = latest(last) - late_us
     still_open = parts.where(F.col("end_day") >= F.lit(wm // DAY_US))
     open_windows = still_open.where(F.unix_micros("window_end") > F.lit(wm)).select(*W).distinct()
     emit(still_open, open_windows, last + 1)

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.session import run_folder
-from kestrel.sources.fs import list_subfolders
-from kestrel.sources.sinks import latest_per_key, read_batches, write_batch
+from kestrel.sources.fs import exists
+from kestrel.sources.sinks import latest_per_key, read_batch_range, read_batches, read_days, write_batch, write_by_day
 from kestrel.sources.tables import read_stream_table
 
 
@@ -39,26 +39,35 @@ class StreamJob:
     def read(self, name: str, before: int | None = None, schema=None) -> DataFrame | None:
         return read_batches(self.spark, self.table(name), schema=schema, before=before)
 
+    def read_batch(self, name: str, batch_id: int, schema=None) -> DataFrame | None:
+        """The rows of one batch only."""
+        return read_batch_range(self.spark, self.table(name), batch_id, batch_id + 1, schema)
+
+    def write_by_day(self, df: DataFrame, name: str, batch_id: int, day: str) -> None:
+        write_by_day(df, self.table(name), batch_id, day)
+
+    def read_days(self, name: str, day: str, days, schema=None) -> DataFrame | None:
+        return read_days(self.spark, self.table(name), day, days, schema)
+
     # keyed state with periodic snapshots ---------------------------------
-    def _snapshot_ids(self, name: str) -> list[int]:
-        names = list_subfolders(self.spark, self.table(f"{name}_snapshots"))
-        return sorted(int(d.split("=", 1)[1]) for d in names if d.startswith("upto="))
+    def _newest_snapshot(self, name: str, before: int) -> int:
+        """The batch of the newest snapshot taken before batch ``before``, or -1."""
+        folder = self.table(f"{name}_snapshots")
+        return next((k for k in range(before - 1, -1, -1) if exists(self.spark, f"{folder}/upto={k}/_SUCCESS")), -1)
 
     def state(self, name: str, keys: list[str], before: int, schema=None,
               where=None) -> DataFrame | None:
         """Current value per key from changelog ``name``, as of the start of batch ``before``.
 
-        Reads the newest snapshot taken before that batch plus only the
+        Opens the newest snapshot taken before that batch plus only the
         changelog batches after it, so the cost does not grow with the
         stream's age. ``where`` (a column condition) narrows both.
         """
-        snaps = [i for i in self._snapshot_ids(name) if i < before]
-        changes = self.read(name, before=before, schema=schema)
-        if snaps:
-            upto = snaps[-1]
+        upto = self._newest_snapshot(name, before)
+        changes = read_batch_range(self.spark, self.table(name), upto + 1, before, schema)
+        if upto >= 0:
             snap = self.spark.read.parquet(f"{self.table(name + '_snapshots')}/upto={upto}")
-            newer = None if changes is None else changes.where(F.col("batch_id") > upto)
-            changes = snap if newer is None else snap.unionByName(newer, allowMissingColumns=True)
+            changes = snap if changes is None else snap.unionByName(changes, allowMissingColumns=True)
         if changes is None:
             return None
         if where is not None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kestrel.streaming import jobs
 from kestrel.streaming.replay import time_pieces
+from kestrel.streaming.runner import StreamJob
 from tests.conftest import land, land_in_time_order, rows_of, sql_rows
 
 CASES = [
@@ -140,3 +141,18 @@ def test_forum_job_writes_page_and_channel_rows_each_batch(spark, sf001, landed,
         written, want = read_batches(spark, f"{root}/{name}").drop("batch_id"), job(spark, sf001)
         keys = want.columns[:-1]
         assert rows_of(written.groupBy(*keys).sum(want.columns[-1])) == rows_of(want)
+
+
+def test_a_batch_opens_no_more_files_on_an_old_stream(spark):
+    job = StreamJob(spark, "keyed_state")
+    opened = []
+    for batch_id in range(45):
+        state = job.state("totals", ["key"], batch_id)
+        opened.append(len(state.inputFiles()) if state is not None else 0)
+        changed = spark.range(1).selectExpr(f"{batch_id} % 7 AS key", f"{batch_id} AS n").coalesce(1)
+        job.write(changed, "totals", batch_id)
+        job.maybe_snapshot("totals", ["key"], batch_id, 5)
+        job.write_by_day(changed.selectExpr("n", f"{batch_id} div 3 AS day"), "days", batch_id, "day")
+    assert max(opened[25:]) <= max(opened[:25])
+    assert {r.key: r.n for r in job.state("totals", ["key"], 45).collect()} == {k % 7: k for k in range(38, 45)}
+    assert sorted(r.n for r in job.read_days("days", "day", [14, 99]).collect()) == [42, 43, 44]
