@@ -117,8 +117,9 @@ def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for _, shingle, first, set_id in shingle_sets(batch.column("text")):
             chosen = different_sets(first, set_id)
             found.append(shingle[positions(first, chosen, np.diff(first)[chosen])])
-        if found:
-            shingle, texts = np.unique(np.concatenate(found), return_counts=True)
+        # A range of hashes at a time, which keeps the sorted copies small.
+        for k in range(8 if found else 0):
+            shingle, texts = np.unique(np.concatenate([part[part >> np.uint64(61) == k] for part in found]), return_counts=True)
             yield pa.RecordBatch.from_arrays([_long(shingle[texts > 1]), _long(texts[texts > 1])], ["shingle", "texts"])
 
 
