@@ -10,6 +10,7 @@ distributed numbering (no id is assumed to fit in 32 bits).
 from __future__ import annotations
 
 import itertools
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -163,6 +164,40 @@ def recommend_unseen(spark: SparkSession, folder: str, target: int | None = None
     return recommend_unseen_of(model, idx, split_df.drop("split"), titles, target)
 
 
+# Made-up ratings of a new user; 0 stands for a film not seen.
+NEW_USER_RATINGS = ((1, 5), (2, 1), (3, 4), (4, 0), (5, 5), (6, 2), (8, 4))
+
+
+def personal_film_recommend(spark: SparkSession, folder: str, personal: Sequence[tuple[int, float]] = NEW_USER_RATINGS, n: int = 10,
+                            out: str | None = None) -> DataFrame:
+    """The film-rating job for a new user: ``n`` unseen films, by a model trained with the user's own ratings.
+
+    ``personal`` has the user's (movie_id, rating) pairs; those rated 0 or less
+    count as not seen, and at least one must be left. All join the training
+    part. Writes the sizes of the parts (``sizes``), each grid point's
+    validation error (``grid``) and the comparison with the mean rating
+    (``baseline``) to ``out``.
+    """
+    kept = [(int(film), float(rating)) for film, rating in personal if rating > 0]
+    if not kept:
+        raise ValueError("no film is rated above 0")
+    out = out or run_folder(spark, "personal_film_recommend")
+    known = cut_lineage(R.ratings_split_modulo(spark, folder).select("user_id", "movie_id", "rating", "split"))
+    new_user = (known.agg(F.max("user_id")).first()[0] or 0) + 1
+    own = spark.createDataFrame([(new_user, film, rating, "train") for film, rating in kept], known.schema)
+    split_df = known.unionByName(own)
+    split_df.groupBy("split").agg(F.count("*").alias("ratings")).write.mode("overwrite").parquet(f"{out}/sizes")
+    rows, model, idx = grid_search(split_df)
+    spark.createDataFrame(rows, GRID_SCHEMA).write.mode("overwrite").parquet(f"{out}/grid")
+    best = [r for r in rows if r[5]]
+    R.baseline_rmse_of(split_df, best[0][6] if best else None).write.mode("overwrite").parquet(f"{out}/baseline")
+    # Only films of the catalogue that the model was trained on are ranked.
+    titles = read_table(spark, folder, "movie_titles").select("movie_id", "title")
+    trained = split_df.where("split = 'train'").select("movie_id").distinct().join(titles.select("movie_id"), "movie_id", "left_semi")
+    films = idx.films.join(trained, "movie_id", "left_semi")
+    return recommend_unseen_of(model, Indexed(idx.ratings, idx.users, films), own, titles, new_user, n)
+
+
 def movie_recommend(spark: SparkSession, folder: str, target: int | None = None,
                     out: str | None = None) -> DataFrame:
     """The whole film-rating job; reports go to ``out``, recommendations are returned.

@@ -268,7 +268,7 @@ def logistic_gradient_descent(spark: SparkSession, folder: str, steps: int = 5,
 # --- feature selection and reduction ---------------------------------------
 
 def chi_square_scores(points: DataFrame, col: str = "features", label: str = "label") -> list[tuple]:
-    """Per feature j: (j, statistic, dof, p-value) of Pearson's test on halved values.
+    """Per feature j: (j, statistic, dof, logarithm of the p-value) of Pearson's test on halved values.
 
     Contingency counts per (feature, category, label) are one aggregation;
     the statistic uses sum(o^2 / e) - n over the observed cells only.
@@ -287,7 +287,7 @@ def chi_square_scores(points: DataFrame, col: str = "features", label: str = "la
     res = []
     for r in stat.join(shape, "j").collect():
         dof = (r.cats - 1) * (n_labels - 1)
-        res.append((int(r.j), float(max(r.stat, 0.0)), int(dof), stats.chi2_sf(max(r.stat, 0.0), dof)))
+        res.append((int(r.j), float(max(r.stat, 0.0)), int(dof), stats.chi2_log_sf(max(r.stat, 0.0), dof)))
     return sorted(res)
 
 

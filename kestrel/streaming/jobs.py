@@ -123,6 +123,12 @@ def forum_channel_pv(spark: SparkSession, folder: str, **kw) -> DataFrame:
                         M.forum_channel_pv_partial, M.forum_channel_pv_finish, **kw)
 
 
+def forum_channel_uv(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """Different viewers per forum channel and five-second window; anonymous ones count as one."""
+    return windowed_job(spark, folder, "forum_log", "forum_channel_uv",
+                        M.forum_channel_uv_partial, M.forum_channel_uv_finish, **kw)
+
+
 def forum_log_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
                      root: str | None = None) -> DataFrame:
     """The forum job: per-window summary, plus per-page and per-channel tables each batch."""
@@ -180,6 +186,15 @@ def stream_top_k(spark: SparkSession, folder: str, k: int = 3, **kw) -> DataFram
     return out.select(*W, "rank", "line", "n")
 
 
+def stream_top_field(spark: SparkSession, folder: str, feed: str = "message", separator: str = " ", field: int = 1, k: int = 3,
+                     **kw) -> DataFrame:
+    """The ``k`` most frequent values of one field of a feed's lines per 60-second window every 20 seconds."""
+    out = windowed_job(spark, folder, "log_lines", "stream_top_field", lambda b: M.line_counts_partial(b, 60, 20, key="value"),
+                       lambda p: M.ranked_finish(p, W, "value", "n", k),
+                       prep=lambda df: M.field_values(df.where(F.col("feed") == feed), separator, field), **kw)
+    return out.select(*W, "rank", "value", "n")
+
+
 def stream_trending_tags(spark: SparkSession, folder: str, k: int = 10, **kw) -> DataFrame:
     """Top words and distinct words over the last 60 and 10 seconds, every second."""
     return windowed_job(spark, folder, "log_lines", "stream_trending_tags",
@@ -265,10 +280,19 @@ def _current_totals(job: StreamJob, name: str, key: str, value: str) -> DataFram
     return None if changes is None else latest_per_key(changes, [key]).select(key, value)
 
 
-def _run_totals(job: StreamJob, totals: DataFrame) -> None:
-    """Run an update-mode aggregate; each batch writes the keys it changed."""
-    query = (totals.writeStream.outputMode("update")
-             .foreachBatch(lambda df, bid: job.write(df, "totals", bid))
+def _run_totals(job: StreamJob, totals: DataFrame, report: str | None = None) -> None:
+    """Run an update-mode aggregate; each batch writes the keys it changed.
+
+    With ``report``, the name of the key, each batch also writes a report of
+    all keys seen so far with their totals.
+    """
+    def process(changed: DataFrame, batch_id: int) -> None:
+        job.write(changed, "totals", batch_id)
+        if report:
+            job.maybe_snapshot("totals", [report], batch_id, 10)
+            job.write(job.state("totals", [report], batch_id + 1).drop("batch_id"), "reports", batch_id)
+
+    query = (totals.writeStream.outputMode("update").foreachBatch(process)
              .option("checkpointLocation", job.checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -279,15 +303,14 @@ def stream_running_count(spark: SparkSession, folder: str, max_files_per_trigger
 
     An update-mode streaming aggregate: the state store keeps every word
     (its state grows with the vocabulary and is never expired, by design),
-    and each batch writes the new totals of the words it changed. The
-    table after any batch, newest row per word, reports every word seen so
-    far; state and offsets live in the checkpoint, so totals resume after a
-    restart.
+    and each batch writes the new totals of the words it changed. It also
+    writes a report of every word seen so far, in the table ``reports``. State
+    and offsets live in the checkpoint, so totals resume after a restart.
     """
     job = StreamJob(spark, "stream_running_count", root)
     totals = _word_stream(spark, folder, max_files_per_trigger).groupBy("word").agg(
         F.count("*").alias("total"))
-    _run_totals(job, totals)
+    _run_totals(job, totals, report="word")
     current = _current_totals(job, "totals", "word", "total")
     return current if current is not None else spark.createDataFrame([], "word string, total bigint")
 
@@ -527,6 +550,9 @@ GROUP BY ALL
 FORUM_CHANNEL_PV_SQL = f"""
 SELECT window_start, window_end, channel, count(*) AS events FROM {_FORUM} GROUP BY ALL
 """
+FORUM_CHANNEL_UV_SQL = f"""
+SELECT window_start, window_end, channel, count(DISTINCT usr) AS uv FROM {_FORUM} WHERE action = 'View' GROUP BY ALL
+"""
 FORUM_LOG_STREAM_SQL = f"""
 SELECT window_start, window_end, sum(e) AS events, sum(v) AS views, sum(r) AS registrations,
        count(*) FILTER (WHERE v > 0) AS viewers, count(*) FILTER (WHERE v = 1) AS bounces
@@ -554,6 +580,15 @@ SELECT window_start, window_end, CAST(r AS INTEGER) AS rank, line, n FROM (
 WHERE r <= 3
 """
 
+_FIELDS = "(SELECT received, string_split(rtrim(line, ' '), ' ')[2] AS value FROM log_lines WHERE feed = 'message')"
+STREAM_TOP_FIELD_SQL = f"""
+SELECT window_start, window_end, CAST(r AS INTEGER) AS rank, value, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY n DESC, value) AS r FROM (
+    SELECT window_start, window_end, value, count(*) AS n
+    FROM {_windows_sql(_FIELDS, "epoch_us(received)", 60, 20, "value IS NOT NULL")} GROUP BY ALL))
+WHERE r <= 3
+"""
+
 _NONEMPTY_WORD = "word <> ''"
 _TAGS = " UNION ALL ".join(
     f"SELECT {L} AS length_s, * FROM {_windows_sql(_WORDS, 'epoch_us(received)', L, 1, _NONEMPTY_WORD)}"

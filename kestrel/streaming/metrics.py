@@ -11,6 +11,7 @@ of the same metric.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -132,6 +133,15 @@ def forum_page_uv_finish(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*W, "page_id").agg(F.count_distinct("user").alias("uv"))
 
 
+def forum_channel_uv_partial(log: DataFrame) -> DataFrame:
+    views = _forum_windows(log).where(F.col("action") == "View")
+    return views.select(*W, "channel", "user").distinct()
+
+
+def forum_channel_uv_finish(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*W, "channel").agg(F.count_distinct("user").alias("uv"))
+
+
 def forum_registrations_partial(log: DataFrame) -> DataFrame:
     regs = _forum_windows(log).where(F.col("action") == "Register")
     return _count(regs, W, "registrations")
@@ -199,6 +209,17 @@ def line_counts_partial(lines: DataFrame, length: int, step: int | None = None,
     return windowed_sums(lines, "received", length, step, [key], {"n": F.count("*")})
 
 
+def field_values(lines: DataFrame, separator: str, number: int) -> DataFrame:
+    """``received`` and ``value``, one field of each line that has it, counted from 0.
+
+    Separators at the end of a line are dropped; two next to each other
+    enclose an empty field.
+    """
+    one = f"(?:{re.escape(separator)})"
+    parts = F.split(F.regexp_replace("line", f"{one}+$", ""), one, -1)
+    return lines.select("received", F.get(parts, F.lit(number)).alias("value")).where("value is not null")
+
+
 def ranked_finish(parts: DataFrame, group: Sequence[str], key: str, count: str, k: int) -> DataFrame:
     """Sum partial counts per (group, key) and keep the top ``k`` keys per group."""
     totals = sum_by(parts, list(group) + [key], [count])

@@ -154,10 +154,10 @@ def test_chi_square_matches_brute_force(spark, sf001):
         e = table.sum(axis=1, keepdims=True) * table.sum(axis=0, keepdims=True) / table.sum()
         want[j] = (((table - e) ** 2) / e).sum()
     scores = models.chi_square_scores(models.load_points(spark, sf001))
-    for j, stat, dof, p in scores:
+    for j, stat, dof, log_p in scores:
         assert np.isclose(stat, want[j], rtol=1e-9)
         assert dof == (len(np.unique(X[:, j] / 2)) - 1) * (len(np.unique(y)) - 1)
-        assert 0.0 <= p <= 1.0
+        assert 0.0 <= np.exp(log_p) <= 1.0
     chosen = sorted(j for j, _, _, _ in sorted(scores, key=lambda s: (s[3], s[0]))[:2])
     rows = {r.point_id: r.selected for r in models.chi_square_select(spark, sf001).collect()}
     for pid, x in zip(ids, X):
@@ -209,3 +209,11 @@ def test_svd_left_factor(spark, sf001, tmp_path):
         assert np.isclose(abs(v @ Vt[i]), 1.0, atol=1e-8)
         col = np.array([u[p][i] for p in ids])
         assert np.isclose(abs(col @ U[:, i]), 1.0, atol=1e-6)
+
+
+def test_features_with_extremely_small_p_values_are_told_apart(spark):
+    assert stats.chi2_log_sf(9000.0, 5) < stats.chi2_log_sf(2000.0, 5) < -900
+    # The second feature says more about the label than the first, the third nothing.
+    rows = [(k, k % 2, [2.0 * (k % 2 if k % 20 else 1), 2.0 * (k % 2), 2.0 * (k % 3)]) for k in range(6000)]
+    scores = models.chi_square_scores(spark.createDataFrame(rows, "point_id long, label int, features array<double>"))
+    assert sorted(scores, key=lambda s: s[3])[0][0] == 1 and scores[0][3] > scores[1][3]

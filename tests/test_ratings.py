@@ -73,3 +73,17 @@ def test_movie_recommend_laws_and_reports(spark, sf001, tmp_path):
     best = [g for g in grid if g.best][0]
     base = spark.read.parquet(f"{out}/baseline").first()
     assert abs(base.gain_pct - (base.baseline_rmse - best.test_rmse) / base.baseline_rmse * 100) < 1e-9
+
+
+def test_films_for_a_new_user(spark, sf0001, tmp_path):
+    out = str(tmp_path / "new_user")
+    found = factors.personal_film_recommend(spark, sf0001, out=out).orderBy("rank").collect()
+    rated = {film for film, rating in factors.NEW_USER_RATINGS if rating > 0}
+    assert [r["rank"] for r in found] == list(range(1, 11)) and not rated & {r.movie_id for r in found}
+    assert all(a.score >= b.score and a.title for a, b in zip(found, found[1:]))
+    sizes = {r.split: r.ratings for r in spark.read.parquet(f"{out}/sizes").collect()}
+    before = dict(ratings.ratings_split_modulo(spark, sf0001).groupBy("split").count().collect())
+    assert sizes == {**before, "train": before["train"] + len(rated)}
+    assert spark.read.parquet(f"{out}/grid").count() == 8 and spark.read.parquet(f"{out}/baseline").first().gain_pct is not None
+    with pytest.raises(ValueError):
+        factors.personal_film_recommend(spark, sf0001, [(1, 0), (2, -1)])

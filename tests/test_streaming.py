@@ -5,7 +5,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from kestrel.session import run_folder
+from kestrel.sources.tables import read_table
 from kestrel.streaming import jobs
+from kestrel.streaming import metrics as M
 from kestrel.streaming.replay import time_pieces
 from kestrel.streaming.runner import StreamJob
 from tests.conftest import land, land_in_time_order, rows_of, sql_rows
@@ -26,6 +29,8 @@ CASES = [
     (jobs.stream_sliding_count, jobs.STREAM_SLIDING_COUNT_SQL),
     (jobs.stream_record_count, jobs.STREAM_RECORD_COUNT_SQL),
     (jobs.stream_top_k, jobs.STREAM_TOP_K_SQL),
+    (jobs.stream_top_field, jobs.STREAM_TOP_FIELD_SQL),
+    (jobs.forum_channel_uv, jobs.FORUM_CHANNEL_UV_SQL),
     (jobs.stream_trending_tags, jobs.STREAM_TRENDING_TAGS_SQL),
     (jobs.stream_blocklist_count, jobs.STREAM_BLOCKLIST_COUNT_SQL),
     (jobs.stream_running_count, jobs.STREAM_RUNNING_COUNT_SQL),
@@ -156,3 +161,22 @@ def test_a_batch_opens_no_more_files_on_an_old_stream(spark):
     assert max(opened[25:]) <= max(opened[:25])
     assert {r.key: r.n for r in job.state("totals", ["key"], 45).collect()} == {k % 7: k for k in range(38, 45)}
     assert sorted(r.n for r in job.read_days("days", "day", [14, 99]).collect()) == [42, 43, 44]
+
+
+def test_fields_of_lines(spark):
+    lines = [" a", "a b", "a  b", "a ", "a b c   ", "", "  ", "x|y||z||"]
+    rows = spark.createDataFrame([(None, line) for line in lines], "received timestamp, line string")
+    values = lambda *which: [r.value for r in M.field_values(rows, *which).collect()]
+    assert values(" ", 1) == ["a", "b", "", "b"]
+    assert values("|", 2)[-1:] == [""] and values("|", 3) == ["z"] and values("||", 1) == ["z"]
+
+
+def test_each_batch_reports_all_words_so_far(spark, sf0001):
+    folder, root = run_folder(spark, "landing"), run_folder(spark, "running")
+    lines = read_table(spark, sf0001, "log_lines")
+    land(time_pieces(lines, "received", 3), f"{folder}/log_lines.parquet")
+    final = jobs.stream_running_count(spark, folder, max_files_per_trigger=1, root=root)
+    reports = spark.read.parquet(f"{root}/reports").groupBy("batch_id").agg({"word": "count", "total": "sum"}).orderBy("batch_id").collect()
+    assert len(reports) == 3 and all(a[1] < b[1] and a[2] < b[2] for a, b in zip(reports, reports[1:]))
+    last = spark.read.parquet(f"{root}/reports").where("batch_id = 2").select("word", "total")
+    assert rows_of(last) == rows_of(final) == sql_rows(sf0001, jobs.STREAM_RUNNING_COUNT_SQL)
