@@ -1,8 +1,8 @@
 """Prepares a text corpus for training a language model.
 
 Each stage takes the documents that the one before it kept. The results are
-written as Parquet between stages, so a stage that fails can be run again by
-itself. The last stage returns token ids instead of documents.
+written as Parquet between stages, so a lost executor costs none of the work of
+earlier stages. The last stage returns token ids instead of documents.
 """
 
 from __future__ import annotations
