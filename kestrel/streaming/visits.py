@@ -99,6 +99,29 @@ def visit_sessions(spark: SparkSession, folder: str, pause_seconds: int = PAUSE_
     return found
 
 
+def online_at(visits: DataFrame) -> DataFrame:
+    """How many of ``visits`` are going on at each time at which one starts or ends, both times included.
+
+    Starts and ends are added up in order of time: within each minute, and over
+    the minutes before, of which each has one row.
+    """
+    edge = F.explode(F.array(F.struct(F.col("visit_start").alias("moment"), F.lit(1).alias("started"), F.lit(0).alias("ended")),
+                             F.struct(F.col("visit_end").alias("moment"), F.lit(0).alias("started"), F.lit(1).alias("ended"))))
+    moments = (visits.select(edge.alias("e")).groupBy("e.moment").agg(F.sum("e.started").alias("started"), F.sum("e.ended").alias("ended"))
+               .withColumn("minute", F.date_trunc("minute", "moment")))
+    earlier = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = (moments.groupBy("minute").agg(F.sum(F.col("started") - F.col("ended")).alias("change"))
+               .select("minute", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before")))
+    so_far = F.sum(F.col("started") - F.col("ended")).over(Window.partitionBy("minute").orderBy("moment"))
+    return (moments.withColumn("so_far", so_far).join(minutes, "minute")
+            .select("moment", "started", "ended", (F.col("before") + F.col("so_far") + F.col("ended")).alias("visitors")))
+
+
+def visitors_online(spark: SparkSession, folder: str, pause_seconds: int = PAUSE_SECONDS, **kw) -> DataFrame:
+    """Signed-in users on the site at each time at which a visit starts or ends."""
+    return online_at(visit_sessions(spark, folder, pause_seconds, **kw))
+
+
 VISIT_SESSIONS_SQL = """
 WITH v AS (SELECT DISTINCT view_id, user_id, ts, url FROM page_views WHERE user_id IS NOT NULL),
      g AS (SELECT *, CASE WHEN epoch_us(ts) - epoch_us(lag(ts) OVER w) <= 1800000000 THEN 0 ELSE 1 END AS begins
@@ -108,3 +131,11 @@ SELECT user_id, min(ts) AS visit_start, max(ts) AS visit_end, count(*) AS views,
        arg_min(url, (ts, view_id)) AS entry_url, arg_max(url, (ts, view_id)) AS exit_url, count(*) = 1 AS bounce
 FROM n GROUP BY user_id, visit
 """
+
+VISITORS_ONLINE_SQL = f"""
+WITH s AS ({VISIT_SESSIONS_SQL}),
+     m AS (SELECT visit_start AS moment FROM s UNION SELECT visit_end FROM s)
+SELECT moment, count(*) FILTER (WHERE visit_start = moment) AS started, count(*) FILTER (WHERE visit_end = moment) AS ended,
+       count(*) AS visitors
+FROM m JOIN s ON s.visit_start <= m.moment AND m.moment <= s.visit_end GROUP BY moment
+"""

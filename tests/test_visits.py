@@ -14,7 +14,8 @@ START = dt.datetime(2024, 5, 1, 23, 0)
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-@pytest.mark.parametrize("run, sql", [(vi.visit_sessions, vi.VISIT_SESSIONS_SQL), (at.ad_visit_attribution, at.AD_VISIT_ATTRIBUTION_SQL),
+@pytest.mark.parametrize("run, sql", [(vi.visit_sessions, vi.VISIT_SESSIONS_SQL), (vi.visitors_online, vi.VISITORS_ONLINE_SQL),
+                                      (at.ad_visit_attribution, at.AD_VISIT_ATTRIBUTION_SQL),
                                       (at.ad_click_audit, at.AD_CLICK_AUDIT_SQL)])
 def test_equals_sql(spark, request, folder, run, sql):
     folder = request.getfixturevalue(folder)
