@@ -19,11 +19,3 @@ def exists(spark: SparkSession, path: str) -> bool:
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
-
-
-def list_subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly under ``path``; [] if it does not exist."""
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
