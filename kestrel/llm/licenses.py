@@ -45,6 +45,24 @@ TEMPLATES = {
         "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
         "option) any later version.",
     ],
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version.",
+    ],
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version.",
+    ],
+    "LGPL-2.1": [
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your "
+        "option) any later version.",
+    ],
     "BSD": [
         "Released under the BSD License.",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
@@ -65,9 +83,18 @@ TEMPLATES = {
                      "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0.",
+                     "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0.",
+                        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."],
+    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0.",
+                        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
 
+# A passage with these words, or right after them, says that the licence does not hold.
+DENIAL = r"(?i)(\bnot|\bnever|n['’]t|\bno longer)\s+(yet\s+|currently\s+|being\s+|be\s+)?(licensed|released|under)\b"
+
 
 def word_pairs(text: Column) -> Column:
     """The pairs of neighbouring words, in lower case and without punctuation."""
@@ -129,7 +156,9 @@ def find_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     """The licences named in each text of ``docs`` (``doc_id``, ``text``).
 
     Returns one row per document and licence: the best score, the number of
-    passages that match, and the wording of the best one. Null and empty
+    passages that match, and the wording of the best one. Related licences
+    have nearly the same notices; the closest wording names the licence. Notices
+    that are denied ("is not licensed under") do not count. Null and empty
     texts, and texts without a notice, give no row. Rows that share a
     ``doc_id`` count as one document. Other columns are ignored.
 
@@ -146,7 +175,9 @@ def find_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     parts = F.split(F.regexp_replace("text", r"^[^\p{L}\p{N}]+", ""), r"(?<![\p{L}\p{N}])(?=[\p{L}\p{N}])")
     named = (texts.join(found, "text_key").select("doc_id", parts.alias("parts"), "runs")
              .select("doc_id", F.expr("""inline(transform(runs, r -> named_struct('license', r.license, 'score', r.score,
-                 'passage', trim(array_join(slice(parts, r.first + 1, r.last - r.first + 2), '')))))""")))
+                 'before', array_join(slice(parts, greatest(r.first - 1, 1), least(r.first, 2)), ''),
+                 'passage', trim(array_join(slice(parts, r.first + 1, r.last - r.first + 2), '')))))"""))
+             .where(~F.concat("before", "passage").rlike(DENIAL)))
     return (named.groupBy("doc_id", "license")
             .agg(F.max("score").alias("score"), F.count("*").alias("n_passages"),
                  F.max_by("passage", F.struct("score", "passage")).alias("passage")))

@@ -68,34 +68,54 @@ def explicit_rule(host: Column, path: Column, rules: Sequence[Rule] = RULES) ->
     return choice
 
 
+def merged_tokens(baskets: DataFrame) -> DataFrame:
+    """Tokens that occur in exactly the same rows of ``baskets`` (``tokens``), together in one row.
+
+    Returns ``item``, the first of them by name, and all ``alternatives``.
+    """
+    where_found = [F.count("*"), F.sum(F.xxhash64("tokens").cast("decimal(38,0)")), F.sum(F.xxhash64(F.lit(1), "tokens").cast("decimal(38,0)"))]
+    marks = baskets.select("tokens", F.explode("tokens").alias("token")).groupBy("token").agg(F.struct(*where_found).alias("places"))
+    return marks.groupBy("places").agg(F.array_sort(F.collect_set("token")).alias("alternatives")).select(
+        F.col("alternatives")[0].alias("item"), "alternatives")
+
+
 def learn_token_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Token combinations that mark unwanted pages, mined from ``tokens`` and ``unwanted``.
 
     A combination is kept if it is frequent among the labelled URLs, if most
-    of them are unwanted, and if no part of it is a rule by itself.
+    of them are unwanted, and if no part of it is a rule by itself. Tokens
+    that always occur together are mined as one item, as the number of
+    combinations would double with each of them. A rule's ``tokens`` name the
+    first of them, and its ``alternatives`` all, of which a URL needs one.
     """
-    baskets = labelled.select(F.when(F.col("unwanted"), F.array_append("tokens", F.lit(UNWANTED)))
-                              .otherwise(F.col("tokens")).alias("items"))
+    merged = stored(merged_tokens(labelled), "url_items")
+    others = merged.select(F.explode(F.slice("alternatives", 2, F.size("alternatives"))).alias("token"))
+    numbered = labelled.select("unwanted", "tokens", F.xxhash64("tokens").alias("url_id"))
+    distinct = numbered.dropDuplicates(["url_id"]).select("url_id", F.explode("tokens").alias("token"))
+    items = distinct.join(others, "token", "left_anti").groupBy("url_id").agg(F.collect_list("token").alias("items"))
+    kept = F.coalesce("items", F.array().cast("array<string>"))
+    baskets = numbered.join(items, "url_id", "left").select(F.when(F.col("unwanted"), F.array_append(kept, F.lit(UNWANTED))).otherwise(kept).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     found = (model.associationRules.where(F.element_at("consequent", 1) == UNWANTED)
-             .select(F.array_sort("antecedent").alias("tokens"), "confidence"))
-    smaller = found.select(F.col("tokens").alias("part"), F.explode("tokens").alias("token"))
-    covered = (found.withColumn("token", F.explode("tokens")).join(smaller, "token")
-               .where((F.size("part") < F.size("tokens")) & (F.size(F.array_except("part", "tokens")) == 0))
-               .select("tokens").distinct())
-    return found.join(covered, "tokens", "left_anti")
+             .select(F.array_sort("antecedent").alias("items"), "confidence"))
+    smaller = found.select(F.col("items").alias("part"), F.explode("items").alias("item"))
+    covered = (found.withColumn("item", F.explode("items")).join(smaller, "item")
+               .where((F.size("part") < F.size("items")) & (F.size(F.array_except("part", "items")) == 0))
+               .select("items").distinct())
+    return (found.join(covered, "items", "left_anti").withColumn("item", F.explode("items")).join(merged, "item")
+            .groupBy("items", "confidence").agg(F.collect_list("alternatives").alias("alternatives")).withColumnRenamed("items", "tokens"))
 
 
 def matching_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The ``url_id`` of each row of ``urls`` whose ``tokens`` hold a whole rule.
 
     Works as an inverted index: URLs and rules meet on single tokens, and a
-    rule fits once all of its tokens have met.
+    rule fits once each of its entries has met one.
     """
-    index = rules.select(F.xxhash64("tokens").alias("rule_id"), F.size("tokens").alias("needed"),
-                         F.explode("tokens").alias("token"))
+    index = (rules.select(F.xxhash64("tokens").alias("rule_id"), F.size("tokens").alias("needed"), F.posexplode("alternatives").alias("entry", "any_of"))
+             .select("rule_id", "needed", "entry", F.explode("any_of").alias("token")))
     return (urls.select("url_id", F.explode("tokens").alias("token")).join(index, "token")
-            .groupBy("url_id", "rule_id", "needed").count().where(F.col("count") == F.col("needed"))
+            .groupBy("url_id", "rule_id", "needed").agg(F.count_distinct("entry").alias("met")).where("met = needed")
             .select("url_id").distinct())
 
 

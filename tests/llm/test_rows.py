@@ -91,3 +91,12 @@ def test_a_rule_may_need_many_tokens(spark):
     rows = [(tokens, True)] * 8 + [([t for t in tokens if t != left_out], False) for left_out in tokens for _ in range(8)]
     rules = learn_token_rules(spark.createDataFrame(rows, "tokens array<string>, unwanted boolean"), 0.1, 0.6)
     assert [r.tokens for r in rules.collect()] == [tokens]
+
+
+def test_tokens_that_always_occur_together_are_one_item(spark):
+    together = [f"t{k:02}" for k in range(40)]
+    rows = [(together, True)] * 5 + [(["c", "d"], True)] * 5 + [(["c"], False), (["d"], False)] * 5 + [([], False)] * 5
+    rules = learn_token_rules(spark.createDataFrame(rows, "tokens array<string>, unwanted boolean"), 0.1, 0.6)
+    assert sorted((r.tokens, sorted(r.alternatives)) for r in rules.collect()) == [(["c", "d"], [["c"], ["d"]]), (["t00"], [together])]
+    urls = spark.createDataFrame([(1, ["t07", "x"]), (2, ["c"]), (3, ["d", "c"]), (4, together)], "url_id long, tokens array<string>")
+    assert sorted(r.url_id for r in matching_rules(urls, rules).collect()) == [1, 3, 4]

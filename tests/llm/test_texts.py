@@ -5,6 +5,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import groupby
 
 import sentencepiece
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pytest
 
 from kestrel.llm import decontamination, quality
 from kestrel.llm.decontamination import ItemIndex, drop_leaked_texts, find_leaks, split_item
-from kestrel.llm.licenses import find_licenses
+from kestrel.llm.licenses import TEMPLATES, find_licenses
 from kestrel.llm.sentencepiece import MODEL_FILE, PieceCodec, decode_ids, encode_texts, read_model
 from kestrel.llm.toxicity import build_automaton, fold, toxic_weight, toxicity_scores
 
@@ -119,6 +120,51 @@ int knobs;"""
     assert found[0, "GPL-3.0"].passage.startswith("This program is free software: you can redistribute it and/or modify\n * it")
 
 
+def test_related_and_denied_licences(spark):
+    notice = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by "
+              "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    expected = {notice.format("program", ""): "GPL-3.0", notice.format("program", "Affero "): "AGPL-3.0", notice.format("library", "Lesser "): "LGPL-3.0",
+                notice.format("program", "Lesser "): "LGPL-3.0", "All pictures are licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+                "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.": "CC-BY-NC-ND-4.0",
+                "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "This project is not licensed under the terms of the MIT license.": None,
+                "The code is not licensed under the terms of the MIT license.": None, "It isn't released under the MIT License.": None,
+                "You may not copy it. Released under the MIT License.": "MIT"}
+    docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(expected)], DOCS)
+    found = {(r.doc_id, r.license) for r in find_licenses(docs).collect()}
+    assert found == {(k, name) for k, name in enumerate(expected.values()) if name}
+
+
+def best_licence_by_hand(text):
+    """The highest score of any run of word pairs for any wording, and the licences that reach it."""
+    pairs_of = lambda t: list(zip(words := re.findall(r"[^\W_]+", t.lower()), words[1:]))
+    pairs, scores = pairs_of(text), {}
+    for name, wordings in TEMPLATES.items():
+        for known in (set(pairs_of(w)) for w in wordings):
+            for start in range(len(pairs)):
+                both, others = set(), 0
+                for pair in pairs[start:]:
+                    both, others = (both | {pair}, others) if pair in known else (both, others + 1)
+                    scores[name] = max(scores.get(name, 0), 2 * len(both) / (len(known) + len(both) + others))
+    top = max(scores.values(), default=0)
+    return top, {name for name, score in scores.items() if score == top}
+
+
+def test_best_licence_equals_every_run_compared(spark):
+    pick = random.Random(8)
+    texts = []
+    for wording in (w for wordings in TEMPLATES.values() for w in wordings):
+        words = prose(pick, 5).split() + wording.split() + prose(pick, 5).split()
+        for _ in range(pick.randint(0, 5)):
+            words[pick.randrange(len(words))] = pick.choice(["software", "license", "the", "4.0", ""])
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], DOCS)
+    found = {k: max((r.score, r.license) for r in rows) for k, rows in groupby(sorted(find_licenses(docs).collect(), key=lambda r: r.doc_id), lambda r: r.doc_id)}
+    for k, text in enumerate(texts):
+        score, names = best_licence_by_hand(text)
+        assert (k in found) == (score >= 0.8), text
+        assert k not in found or (abs(found[k][0] - score) < 1e-9 and found[k][1] in names), text
+
+
 def test_pieces_equal_the_tokenizer_library():
     codec = PieceCodec(read_model())
     library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
