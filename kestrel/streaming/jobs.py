@@ -26,6 +26,7 @@ from kestrel.sources.sinks import latest_per_key
 from kestrel.sources.tables import read_table
 from kestrel.streaming import metrics as M
 from kestrel.streaming.runner import StreamJob, run_batches, stream_table
+from kestrel.streaming.windows import bucket_seconds, expand_buckets
 
 W = M.W
 
@@ -389,7 +390,9 @@ def stream_count_per_record(spark: SparkSession, folder: str, seed=DEFAULT_SEED,
 
 # --- ranked windows emitted when closed ------------------------------------
 
-DAY_US = 86_400_000_000
+DAY_SECONDS = 86_400
+DAY_US = DAY_SECONDS * 1_000_000
+RANKED_ROWS = 250_000  # counts per window that a task ranks, about
 
 
 def _end_day():
@@ -397,28 +400,35 @@ def _end_day():
 
 
 def ranked_window_job(spark: SparkSession, folder: str, source: str, name: str,
-                      prep: Callable[[DataFrame], DataFrame],
-                      partial: Callable[[DataFrame], DataFrame], group: Sequence[str],
+                      prep: Callable[[DataFrame], DataFrame], length: int, step: int, group: Sequence[str],
                       key: str, count: str, k: int, time_col: str,
                       lateness_seconds: float = 0.0, max_files_per_trigger: int | None = None,
                       root: str | None = None) -> DataFrame:
     """Top ``k`` keys per (window, group), written when each window closes.
 
-    Partials are partitioned by the day of the window end, so each batch
-    opens only the days holding windows it closes or updates, however old the
-    stream is. Returns each window's latest ranked rows with the
-    time they were written.
+    Rows are counted once per time bucket and copied into the windows that
+    hold the bucket only when those are ranked. The counts are partitioned by
+    day, so each batch opens only the days of the windows it closes or
+    updates, however old the stream is. Returns each window's latest ranked
+    rows with the time they were written.
     """
     job = StreamJob(spark, name, root)
-    group = list(group)
-    late_us = int(lateness_seconds * 1_000_000)
-    floor = -(1 << 62)
+    group, width = list(group), bucket_seconds(length, step)
+    late_us, length_us = int(lateness_seconds * 1_000_000), length * 1_000_000
+    end_us = F.unix_micros("window_end")
 
-    def emit(parts: DataFrame, windows: DataFrame, batch_id: int) -> None:
-        chosen = parts.join(windows, W, "left_semi")
-        ranked = M.ranked_finish(chosen, group, key, count, k).withColumn(
-            "inserted_at", F.current_timestamp())
-        job.write(ranked, "ranked", batch_id)
+    def counted(rows: DataFrame) -> DataFrame:
+        return M.bucket_sums(rows.where(F.col(time_col).isNotNull()), time_col, width, [*group, key],
+                             {count: F.count("*"), "max_us": F.max(F.unix_micros(time_col))})
+
+    def ranked(windows: DataFrame, tasks: int = 1) -> DataFrame:
+        return (M.ranked_finish(windows.repartition(tasks, *W, *group), W + group, key, count, k)
+                .withColumn("inserted_at", F.current_timestamp()))
+
+    def emit(counts: DataFrame, chosen: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+        # The number of tasks follows the rows, so that one task's memory does not.
+        tasks = 1 + counts.count() * length // step // RANKED_ROWS
+        job.write(ranked(chosen(expand_buckets(counts, "bucket", width, length, step)), tasks), "ranked", batch_id)
 
     def latest(batch_id: int) -> int | None:
         """The latest event time up to a batch."""
@@ -427,56 +437,54 @@ def ranked_window_job(spark: SparkSession, folder: str, source: str, name: str,
         return None if row is None else row.max_us
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = prep(batch).persist()
-        mine = partial(batch).withColumn("end_day", _end_day()).persist()
-        job.write_by_day(mine, "partials", batch_id, "end_day")
+        day = F.floor(F.col("bucket") * width / F.lit(DAY_SECONDS)).cast("bigint")
+        mine = counted(prep(batch)).withColumn("day", day).persist()
+        job.write_by_day(mine.drop("max_us"), "counts", batch_id, "day")
         before = latest(batch_id - 1)
-        now = max((t for t in (before, batch.agg(F.max(F.unix_micros(time_col))).first()[0]) if t is not None), default=None)
+        first_day, newest = mine.agg(F.min("day"), F.max("max_us")).first()
+        now = max((t for t in (before, newest) if t is not None), default=None)
         job.write(spark.createDataFrame([(now,)], "max_us bigint"), "clock", batch_id)
-        batch.unpersist()
-        if now is None:
-            mine.unpersist()
-            return
-        wm, lo = now - late_us, floor if before is None else before - late_us
-        touched_days = [r.end_day for r in mine.where(F.unix_micros("window_end") <= wm)
-                         .select("end_day").distinct().collect()]
-        first_day = mine.agg(F.min("end_day")).first()[0] if before is None else lo // DAY_US
-        days = {*touched_days, *range(wm // DAY_US if first_day is None else first_day, wm // DAY_US + 1)}
-        parts = job.read_days("partials", "end_day", sorted(days))
-        if parts is None:
-            mine.unpersist()
-            return
-        parts = parts.where(F.col("batch_id") <= batch_id)
-        end_us = F.unix_micros("window_end")
-        newly = parts.where((end_us <= wm) & (end_us > F.lit(lo)))
-        touched = mine.where(end_us <= wm)
-        windows = newly.select(*W).unionByName(touched.select(*W)).distinct()
-        emit(parts, windows, batch_id)
+        if now is not None:
+            close(mine, batch_id, first_day, before, now - late_us)
         mine.unpersist()
 
+    def close(mine: DataFrame, batch_id: int, first_day: int, before: int | None, wm: int) -> None:
+        """Write the windows that ended since the clock stood at ``before``, and earlier ones with late rows."""
+        if before is None:
+            days, chosen = range(first_day, wm // DAY_US + 1), lambda windows: windows.where(end_us <= wm)
+        else:
+            lo = before - late_us
+            late = mine.where((F.col("bucket") + 1) * width * 1_000_000 <= lo)
+            around = -(-length // DAY_SECONDS)
+            days = {*range((lo - length_us) // DAY_US, wm // DAY_US + 1),
+                    *(r.day + d for r in late.select("day").distinct().collect() for d in range(-around, around + 1))}
+            changed = expand_buckets(late, "bucket", width, length, step).select(*W).where(end_us <= lo).distinct()
+
+            def chosen(windows: DataFrame) -> DataFrame:
+                return (windows.where((end_us > lo) & (end_us <= wm))
+                        .unionByName(windows.where(end_us <= lo).join(changed, W, "left_semi")))
+        counts = job.read_days("counts", "day", sorted(days))
+        if counts is not None:
+            emit(counts.where(F.col("batch_id") <= batch_id), chosen, batch_id)
+
     stream = stream_table(spark, folder, source, max_files_per_trigger)
     run_batches(stream, job, process)
-    parts = job.read("partials")
-    if parts is None:
-        empty = M.ranked_finish(partial(prep(read_table(spark, folder, source).limit(0))),
-                                group, key, count, k)
-        return empty.withColumn("inserted_at", F.current_timestamp())
+    counts = job.read("counts")
+    if counts is None:
+        return ranked(expand_buckets(counted(prep(read_table(spark, folder, source).limit(0))), "bucket", width, length, step))
     last = int(job.read("clock").agg(F.max("batch_id")).first()[0])
     wm = latest(last) - late_us
-    still_open = parts.where(F.col("end_day") >= F.lit(wm // DAY_US))
-    open_windows = still_open.where(F.unix_micros("window_end") > F.lit(wm)).select(*W).distinct()
-    emit(still_open, open_windows, last + 1)
-    ranked = job.read("ranked")
-    latest = ranked.groupBy(*group).agg(F.max("batch_id").alias("batch_id"))
-    return join_on(ranked, latest, group + ["batch_id"], "left_semi", null_safe=True).drop("batch_id")
+    emit(counts.where(F.col("day") >= (wm - length_us) // DAY_US), lambda windows: windows.where(end_us > wm), last + 1)
+    out = job.read("ranked")
+    newest = out.groupBy(*W, *group).agg(F.max("batch_id").alias("batch_id"))
+    return join_on(out, newest, [*W, *group, "batch_id"], "left_semi", null_safe=True).drop("batch_id")
 
 
 def stream_category_top_n(spark: SparkSession, folder: str, k: int = 3,
                           lateness_seconds: float = 0.0, **kw) -> DataFrame:
     """Top three ads per province in each 60-second window every 20 seconds, by click time."""
     out = ranked_window_job(spark, folder, "adclick_log", "stream_category_top_n",
-                            lambda df: df, lambda b: M.clicks_per_province_ad_partial(b, 60, 20),
-                            W + ["province"], "ad_id", "clicks", k, "ts", lateness_seconds, **kw)
+                            lambda df: df, 60, 20, ["province"], "ad_id", "clicks", k, "ts", lateness_seconds, **kw)
     return out.select(*W, "province", "rank", "ad_id", "clicks")
 
 
@@ -484,10 +492,8 @@ def stream_top_search_terms(spark: SparkSession, folder: str, k: int = 3,
                             lateness_seconds: float = 0.0, **kw) -> DataFrame:
     """Top three search queries per 60-second window every 10 seconds, with insert time."""
     out = ranked_window_job(spark, folder, "log_lines", "stream_top_search_terms",
-                            lambda df: M.search_queries(_searches(df)),
-                            lambda b: M.line_counts_partial(b, 60, 10, key="query").withColumnRenamed(
-                                "n", "searches"),
-                            W, "query", "searches", k, "received", lateness_seconds, **kw)
+                            lambda df: M.search_queries(_searches(df)), 60, 10, [], "query", "searches", k, "received",
+                            lateness_seconds, **kw)
     return out.select(*W, "rank", "query", "searches", "inserted_at")
 
 

@@ -32,6 +32,12 @@ def _count(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def bucket_sums(df: DataFrame, ts: str, width: int, keys: Sequence[str], measures: dict) -> DataFrame:
+    """Additive measures per (``bucket``, keys), for buckets of ``width`` seconds."""
+    return (df.groupBy(bucket_index(ts, width).alias("bucket"), *keys)
+            .agg(*[agg.alias(name) for name, agg in measures.items()]))
+
+
 def windowed_sums(df: DataFrame, ts: str, length: int, step: int | None, keys: Sequence[str],
                   measures: dict) -> DataFrame:
     """Additive measures per (window, keys), pre-aggregated per time bucket.
@@ -42,9 +48,8 @@ def windowed_sums(df: DataFrame, ts: str, length: int, step: int | None, keys: S
     the windows that contain them.
     """
     width = bucket_seconds(length, step)
-    pre = (df.groupBy(bucket_index(ts, width).alias("__b"), *keys)
-           .agg(*[agg.alias(name) for name, agg in measures.items()]))
-    return sum_by(expand_buckets(pre, "__b", width, length, step), W + list(keys), list(measures))
+    pre = bucket_sums(df, ts, width, keys, measures)
+    return sum_by(expand_buckets(pre, "bucket", width, length, step), W + list(keys), list(measures))
 
 
 def windowed_distinct(df: DataFrame, ts: str, length: int, step: int | None,
@@ -265,7 +270,3 @@ def trending_finish(parts: DataFrame, k: int = 10) -> DataFrame:
                              [F.col("n").desc(), F.col("word").asc()], k)
     return (ranked.join(distinct, ["length_s", *W])
             .select("length_s", *W, F.col("rank").cast("int"), "word", "n", "distinct"))
-
-
-def clicks_per_province_ad_partial(clicks: DataFrame, length: int = 60, step: int = 20) -> DataFrame:
-    return windowed_sums(clicks, "ts", length, step, ["province", "ad_id"], {"clicks": F.count("*")})

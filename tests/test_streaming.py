@@ -130,6 +130,18 @@ def test_late_rows_still_count(spark, sf001, tmp_path):
         assert rows_of(streamed) == rows_of(fn(spark, sf001))
 
 
+def test_ranked_windows_count_each_click_once_and_share_out_the_ranking(spark, sf001, tmp_path, monkeypatch):
+    from kestrel.sources.sinks import read_batches
+    monkeypatch.setattr(jobs, "RANKED_ROWS", 5000)
+    root = str(tmp_path / "ranked")
+    ranked = jobs.stream_category_top_n(spark, sf001, root=root)
+    assert rows_of(ranked) == sql_rows(sf001, jobs.STREAM_CATEGORY_TOP_N_SQL)
+    clicks = spark.read.parquet(f"{sf001}/adclick_log.parquet").count()
+    counts = read_batches(spark, f"{root}/counts")
+    assert counts.agg(F.sum("clicks")).first()[0] == clicks  # not once for each of three windows
+    assert len(read_batches(spark, f"{root}/ranked").where("batch_id = 0").inputFiles()) > 3 * counts.count() // 5000 // 2
+
+
 def test_count_per_record_with_snapshots(spark, sf001, landed):
     many = jobs.stream_count_per_record(spark, landed, max_files_per_trigger=1, snapshot_every=2)
     assert rows_of(many) == sql_rows(sf001, jobs.STREAM_COUNT_PER_RECORD_SQL)
