@@ -123,5 +123,9 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str], order: str = "batch_
     many batches costs one row per task, not one row per batch.
     """
     others = [c for c in changes.columns if c not in keys]
+    values = [c for c in others if c != order]
+    if len(values) == 1 and order in others:  # plain columns are aggregated by hash, structs only after a sort
+        return (changes.groupBy(*keys).agg(F.max_by(values[0], order).alias(values[0]), F.max(order).alias(order))
+                .select(*keys, *others))
     agg = changes.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(order)).alias("__v"))
     return agg.select(*keys, "__v.*")

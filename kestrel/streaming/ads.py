@@ -103,13 +103,13 @@ class AdClickJob:
         held = self.job.read_batch("pending", batch_id - 1)
         if held is not None:
             rows = rows.unionByName(held.select(*A.CLICK_COLUMNS))
-        rows = rows.withColumn("__interval", A.arrival_batch("arrived")).persist(StorageLevel.MEMORY_AND_DISK)
-        last = rows.agg(F.max("__interval")).first()[0]
+        last = rows.agg(F.max(A.arrival_batch("arrived"))).first()[0]
         self.job.write(spark.createDataFrame([(int(batch_id),)], "epoch bigint"), "epochs", batch_id)
         if last is not None:
-            self.job.write(rows.where(F.col("__interval") == last).drop("__interval"), "pending", batch_id)
-            self._process_rows(rows.where(F.col("__interval") < last).drop("__interval"), batch_id, self.job)
-        rows.unpersist()
+            # Compared as a plain time, which lets the scan skip what arrived earlier.
+            begin = A.batch_start(F.lit(last).cast("bigint"))
+            self.job.write(rows.where(F.col("arrived") >= begin), "pending", batch_id)
+            self._process_rows(rows.where(F.col("arrived") < begin), batch_id, self.job)
 
     def flush(self) -> None:
         """Process the rows still held after the last micro-batch (end of a finite replay).
@@ -144,7 +144,7 @@ class AdClickJob:
             kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
             return kept[-1]
 
-        clicks = keep(batch.where(F.col("user_id").isNotNull()))
+        clicks = keep(batch.where(F.col("user_id").isNotNull()).select("arrived", *A.CLICK_FIELDS))
         banned = read_table(spark, self.folder, "ad_blacklist").select("user_id")
         earlier = self.job.state("bans", ["user_id"], batch_id)
         if earlier is not None:

@@ -16,5 +16,7 @@ def time_pieces(df: DataFrame, time_col: str, pieces: int = 4, align_seconds: in
     lo, hi = df.agg(F.min(b), F.max(b)).first()
     step = max(1, -(-(hi - lo + 1) // pieces))
     bounds = [lo + i * step for i in range(pieces)] + [hi + 1]
-    return [df.where((b >= bounds[i]) & (b < bounds[i + 1])).drop(*drop) for i in range(pieces)]
+    # Compared as plain times, so that a piece's scan can skip the other pieces.
+    times = [F.timestamp_micros(F.lit(bound * unit)) for bound in bounds]
+    return [df.where((F.col(time_col) >= times[i]) & (F.col(time_col) < times[i + 1])).drop(*drop) for i in range(pieces)]
 

@@ -3,9 +3,12 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.plans import ads
+from kestrel.sources.sinks import latest_per_key
 from kestrel.streaming import ads as stream_ads
+from kestrel.streaming.replay import time_pieces
 from tests.conftest import land_in_time_order, rows_of, sql_rows
 
 
@@ -120,3 +123,11 @@ def test_replay_without_rows_replaces_the_batch(spark, tmp_path):
     write_batch(rows, str(tmp_path / "t"), 1, ["day"])
     write_batch(rows.where("n > 5"), str(tmp_path / "t"), 1, ["day"])
     assert sorted((r.batch_id, r.n) for r in read_batches(spark, str(tmp_path / "t")).collect()) == [(0, 1), (0, 2)]
+
+
+def test_replay_skips_other_pieces_and_merges_without_sorting(spark, sf001):
+    clicks = spark.read.parquet(f"{sf001}/adclick_log.parquet")
+    piece = time_pieces(clicks, "arrived", 4, 7)[1]
+    assert "GreaterThanOrEqual(arrived," in piece._jdf.queryExecution().toString()
+    changes = clicks.select("user_id", "ad_id", F.lit(1).alias("n"), F.lit(0).alias("batch_id"))
+    assert "SortAggregate" not in latest_per_key(changes, ["user_id", "ad_id"])._jdf.queryExecution().toString()
