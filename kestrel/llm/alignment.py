@@ -5,8 +5,10 @@ a SentencePiece model with byte fallback. Both report where in the text a token
 lies. Where a character has several tokens, or only bytes, these spans are too
 coarse, and the bytes of the tokens themselves say where each ends.
 
-No token of either kind joins a letter to a following sign, digit or blank, so
-texts are cut there into short segments, and frequent ones are aligned once.
+No token of either kind joins a letter to a following sign, digit or blank, or
+a sign or digit to the blank before a word. So texts are cut there into short
+segments, and frequent ones are aligned once: a word is the same segment after
+a comma as after another word.
 
 How often two tokens meet in the whole corpus is counted in blocks of
 documents. A block sends each pair of ids once, with its number of links, and
@@ -41,7 +43,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 BLOCK_BYTES = 8 << 20  # text per block of documents; a longer text is a block of its own
 PART_BYTES = 1 << 18  # text whose new segments are aligned together
 REMEMBERED_SEGMENTS = 200_000
-SEGMENT = regex.compile(r"\P{L}*\p{L}+|\P{L}+")
+# The model takes its sign for a blank, where a text has it, for a blank too.
+SEGMENT = regex.compile(rf" \p{{L}}+|\P{{L}}*[^\p{{L}} {BLANK}](?= \p{{L}})|\P{{L}}*\p{{L}}+|\P{{L}}+")
 
 
 class Aligned(NamedTuple):
@@ -60,14 +63,10 @@ class Aligned(NamedTuple):
         return self.ends[(self.a_ends[self.a_of] == self.ends) & (self.b_ends[self.b_of] == self.ends)]
 
 
-class Counted(NamedTuple):
-    """What documents need to know of a segment: numbers of tokens and groups, the groups as text, the pairs of its links."""
-
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    pairs: bytes  # a's id in the upper and b's in the lower half of 64 bits
+# What documents need to know of a segment: the numbers of its tokens of both kinds and of its groups, the groups as text, and
+# the pairs of its links, with a's id in the upper and b's in the lower half of 64 bits. Python's garbage collector
+# passes over plain tuples of such values, but not over named ones.
+Counted = tuple[int, int, int, str, bytes]
 
 
 def refined(ends: np.ndarray, coarse: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -102,8 +101,8 @@ class SpanAligner:
         self.second_bytes = [bytes([int(p[3:5], 16)]) if is_byte[i] else p.replace(BLANK, " ").encode() for i, p in enumerate(pieces)]
         self.second_sizes, self.is_byte = np.array([len(b) for b in self.second_bytes]), np.array(is_byte)
         named = {i for i in ids if is_byte[i] or self.second.is_control(i) or self.second.is_unknown(i)}
-        if any(regex.search(r"\p{L}\P{L}", p) for i, p in enumerate(pieces) if i not in named):
-            raise ValueError("the model has pieces that go on after a word")
+        if any(regex.search(rf"\p{{L}}\P{{L}}|[^{BLANK}]{BLANK}", p) for i, p in enumerate(pieces) if i not in named):
+            raise ValueError("the model has pieces that go on after a word or sign")
         self.names = np.array([str(i) for i in range(max(len(self.first_bytes), len(pieces)))], object)
         self.known: dict[str, Counted | None] = {}
         self.older: dict[str, Counted | None] = {}
@@ -128,7 +127,7 @@ class SpanAligner:
         return Aligned(a, b, a_ends, b_ends, ends, np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends))
 
     def count(self, segments: list[str]) -> None:
-        """Take segments into ``known``; all but the last end in a letter."""
+        """Take segments into ``known``; each but the last ends in a letter or stands before a blank and a letter."""
         found = self.align("".join(segments))
         if found is None:
             if len(segments) > 1:
@@ -150,19 +149,21 @@ class SpanAligner:
         groups = "".join(words.tolist()).split("\n")
         pairs = (found.a[found.a_of] << 32 | found.b[found.b_of]).tobytes()
         ends = (8 * np.searchsorted(found.ends, last, "right")).tolist()
-        self.known.update(zip(segments, map(Counted, *numbers, groups, (pairs[x:y] for x, y in zip([0, *ends], ends)))))
+        self.known.update(zip(segments, zip(*numbers, groups, (pairs[x:y] for x, y in zip([0, *ends], ends)))))
 
     def learn(self, segments: list[str]) -> None:
         """Take segments of any kind into ``known``, from those of before if they have them."""
         old = self.older.keys() & segments
         self.known.update((segment, self.older[segment]) for segment in old)
         segments = [s for s in segments if s not in old]
-        words = [s for s in segments if s[-1].isalpha()]
+        words, signs, blanks = [], [], []
+        for s in segments:
+            (words if s[-1].isalpha() else blanks if s[-1] in (" ", BLANK) else signs).append(s)
+        words += chain.from_iterable((s, " a") for s in signs)
         for k in range(0, len(words), 5000):
             self.count(words[k:k + 5000])
-        for segment in segments:
-            if not segment[-1].isalpha():
-                self.count([segment])
+        for segment in blanks:
+            self.count([segment])
 
 
 @lru_cache(1)
@@ -248,10 +249,10 @@ class Block:
             found = known[segment]
             if found is None:
                 self.broken.add(len(self.segments))
-                found = Counted(0, 0, 0, "", b"")
+                found = 0, 0, 0, "", b""
             self.places[segment] = len(self.segments)
             self.segments.append(found)
-            self.texts.append(found.groups)
+            self.texts.append(found[3])
         for segment in missing:
             if len(segment) > 100:
                 del known[segment]
@@ -268,7 +269,7 @@ class Block:
         """One row per document, and one with the block's pairs and the links of its segments."""
         if not self.keys:
             return
-        n_links = np.array([len(s.pairs) // 8 for s in self.segments], np.int64)
+        n_links = np.array([len(s[4]) // 8 for s in self.segments], np.int64)
         sums = [np.array([s[k] for s in self.segments], np.int64) for k in range(3)] + [n_links]
         ends = np.cumsum([0, *map(len, self.documents)])
         places = np.concatenate(self.documents)
@@ -280,7 +281,7 @@ class Block:
              pa.nulls(n, pa.list_(pa.int32())), pa.nulls(n, pa.list_(pa.int64())), pa.nulls(n, pa.list_(pa.int64()))], BLOCK_COLUMNS)
 
         used = np.bincount(places, minlength=len(self.segments))
-        pairs, place = np.unique(np.frombuffer(b"".join(s.pairs for s in self.segments), np.int64), return_inverse=True)
+        pairs, place = np.unique(np.frombuffer(b"".join(s[4] for s in self.segments), np.int64), return_inverse=True)
         links = np.bincount(place, np.repeat(used, n_links), len(pairs)).astype(np.int64)
         one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values))
         yield pa.RecordBatch.from_arrays(

@@ -86,3 +86,7 @@ def test_repeated_rows_and_no_documents(spark):
     assert sorted((r.doc_id for r in found), key=str) == [1, 1, None]
     assert {r.count_sum for r in found if r.doc_id == 1} == {2 * r.n_links for r in found if r.doc_id == 1}
     assert alignment.alignment_report(spark.createDataFrame([], DOCS), *arguments).count() == 0
+
+
+def test_a_word_is_one_segment_after_words_and_signs():
+    assert alignment.segments_of("one two, two\n two 12 two  two. ") == [" one", " two", ",", " two", "\n", " two", " 12", " two", "  two", ". "]
