@@ -15,11 +15,13 @@ from kestrel.llm.quality import keep_good_texts
 from kestrel.llm.repeats import drop_repeats
 from kestrel.llm.sentencepiece import encode_texts, read_model
 from kestrel.llm.storage import stored
+from kestrel.session import limit_text_batches
 from kestrel.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that pass the quality rules."""
+    """Keep documents that pass the quality rules. Texts travel in small batches from here on."""
+    limit_text_batches(spark)
     return keep_good_texts(docs)
 
 

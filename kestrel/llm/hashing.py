@@ -74,6 +74,8 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         last = max(first + 1, int(np.searchsorted(where, where[first] + BLOCK_BYTES, "right")) - 1)
         yield first, data[where[first]:where[last]], where[first:last + 1] - where[first]
         first = last
+    # Workers live on between tasks, and Arrow would keep the memory of earlier batches for itself.
+    pa.default_memory_pool().release_unused()
 
 
 def word_hashes(data: np.ndarray, where: np.ndarray, lower: bool = True,

@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,7 @@ FRAGMENT_BITS = 3  # the global order is cut into 2**3 fragments
 # shingles are on it changes the work, never the result.
 FREQUENT_TEXTS = 20
 MAX_FREQUENT = 1_000_000
+COUNTED_TEXTS = 10_000  # texts whose shingles are counted together
 SKETCH_PARTS = [f"bits_{k}" for k in range(16)]  # 64 bits each
 SKETCH_TYPE = f"struct<{', '.join(f'{part}: long' for part in SKETCH_PARTS)}>"
 
@@ -111,16 +113,21 @@ def describe_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that several different texts of a batch have, with their number."""
-    for batch in batches:
-        found = []
-        for _, shingle, first, set_id in shingle_sets(batch.column("text")):
-            chosen = different_sets(first, set_id)
-            found.append(shingle[positions(first, chosen, np.diff(first)[chosen])])
+    """Shingles that several different texts of a task have, with their number; ``COUNTED_TEXTS`` or more are counted at a time."""
+    found, waiting = [], 0
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            for _, shingle, first, set_id in shingle_sets(batch.column("text")):
+                chosen = different_sets(first, set_id)
+                found.append(shingle[positions(first, chosen, np.diff(first)[chosen])])
+            waiting += len(batch)
+            if waiting < COUNTED_TEXTS:
+                continue
         # A range of hashes at a time, which keeps the sorted copies small.
         for k in range(8 if found else 0):
             shingle, texts = np.unique(np.concatenate([part[part >> np.uint64(61) == k] for part in found]), return_counts=True)
             yield pa.RecordBatch.from_arrays([_long(shingle[texts > 1]), _long(texts[texts > 1])], ["shingle", "texts"])
+        found, waiting = [], 0
 
 
 def frequent_shingles(texts: DataFrame) -> np.ndarray:

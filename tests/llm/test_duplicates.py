@@ -6,12 +6,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from kestrel.llm import repeats
+from kestrel.llm import near_duplicates, repeats
 from kestrel.llm.components import connected_components
 from kestrel.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups, set_sketches
 from kestrel.llm.sharding import deal_into_shards
+from kestrel.session import limit_text_batches
 
 DOCS = "doc_id long, text string, shingle string, set_id int"
 
@@ -156,3 +158,22 @@ def test_other_columns_may_have_any_names(spark):
     others = [n for n in names if n not in ("shard", "slot")]
     assert dealt.columns == ["doc_id", "text", *others, "shard", "slot"]
     assert all([r[n] for n in others] == [rows[r.doc_id][2 + names.index(n)] for n in others] for r in dealt.collect())
+
+
+def test_shingles_are_counted_across_batches():
+    text = pa.RecordBatch.from_pydict({"text": ["one two three four five six"]})
+    other = pa.RecordBatch.from_pydict({"text": ["zero one two three four five"]})
+    found = [row for part in near_duplicates.count_shingles(iter([text, other])) for row in part.to_pylist()]
+    assert [row["texts"] for row in found] == [2]
+
+
+def test_long_texts_travel_in_small_batches(spark):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    try:
+        limit_text_batches(spark)
+        texts = spark.range(0, 40, 1, 1).selectExpr("repeat('x', 1000000) AS text")
+        sizes = texts.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches), "size long").collect()
+    finally:
+        spark.conf.set(key, before)
+    assert sum(row.size for row in sizes) >= 40_000_000 and max(row.size for row in sizes) < 6_000_000
